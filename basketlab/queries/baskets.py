@@ -104,5 +104,5 @@ SELECT row_number() OVER (ORDER BY pair_count DESC, product_a, product_b)::INT A
 FROM line_pairs
 LEFT JOIN products a ON a.product_id = product_a
 LEFT JOIN products b ON b.product_id = product_b
-QUALIFY position <= 15
+ORDER BY 1 LIMIT 15
 """

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from basketlab.functions.numeric import zero_if_null
 from basketlab.operators.features import LAST_ORDER_NUMBER, REORDER_COUNT, user_product_history
 from basketlab.plans.staging import materialize, scratch_scope
 from basketlab.schemas import PAIR_KEYS, USER_PRODUCT_HISTORY
@@ -32,19 +33,19 @@ class StoredHistory:
         """Fold in new lines, writing only their pairs. Return false for a batch merged before."""
         if self._table.has(batch_name):
             return False
-        with scratch_scope(self._table.spark):
-            news = materialize(user_product_history(lines, orders))
-            earlier = self._table.rows_for(news).drop("change")
-            merged = (
-                news.unionByName(earlier)
-                .groupBy(*PAIR_KEYS)
-                .agg(
-                    F.sum(REORDER_COUNT).alias(REORDER_COUNT),
-                    F.max(LAST_ORDER_NUMBER).alias(LAST_ORDER_NUMBER),
-                    F.when(F.count("*") == 1, "inserted").otherwise("updated").alias("change"),
-                )
+        spark, stored = self._table.spark, F.col("stored")
+        merged = {
+            REORDER_COUNT: F.col(REORDER_COUNT) + zero_if_null(stored[REORDER_COUNT]),
+            LAST_ORDER_NUMBER: F.greatest(LAST_ORDER_NUMBER, stored[LAST_ORDER_NUMBER]),
+            "change": F.when(stored.isNull(), "inserted").otherwise("updated"),
+        }
+        with scratch_scope(spark):
+            news = materialize(user_product_history(lines, orders), spark)
+            earlier = self._table.rows_for(news).select(
+                *PAIR_KEYS, F.struct(REORDER_COUNT, LAST_ORDER_NUMBER).alias("stored")
             )
-            return self._table.upsert(merged, batch_name)
+            changed = news.join(earlier, PAIR_KEYS, "left").withColumns(merged)
+            return self._table.upsert(changed, batch_name)
 
     def read(self) -> DataFrame:
         """The current history, equal to one rebuilt from all lines."""

@@ -109,7 +109,7 @@ def compare_recipes(
     recipes: Sequence[Recipe] = (FULL, HOLDOUT),
     hold_out_every: int = 5,
 ) -> DataFrame:
-    """Judge recipes on the same unseen customers; store the ``comparison`` and the best ``model``.
+    """Try recipes on the same unseen customers; store the ``comparison`` and the best ``model``.
 
     Customers whose id is a multiple of ``hold_out_every`` validate and all others train. The
     highest ROC AUC wins, and the earlier recipe where that does not decide.
@@ -121,14 +121,14 @@ def compare_recipes(
         F.count_if(~held_out), F.count_if(held_out), F.count_if(held_out & (F.col(LABEL) == 1))
     ).first()
 
-    def judge(recipe: Recipe) -> _Trial:
+    def try_out(recipe: Recipe) -> _Trial:
         path = f"{output_folder}/candidates/{recipe.name}"
         model = ReorderModel.fit(training.where(~held_out), recipe, path)
         scored = materialize(model.predict(training.where(held_out)).select(LABEL, "probability"))
         area, loss = metrics.roc_auc(scored).first(), metrics.log_loss(scored).first()
         return _Trial(recipe.name, model, area.roc_auc, loss.log_loss)
 
-    trials = map_concurrently(spark, judge, recipes)
+    trials = map_concurrently(spark, try_out, recipes)
     best = max(trials, key=lambda trial: trial.roc_auc or 0.0)
     best.model.save(f"{output_folder}/model")
     rows = [(t.recipe, *counts, t.roc_auc, t.log_loss, t is best) for t in trials]

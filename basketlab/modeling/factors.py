@@ -9,16 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.draws import DEFAULT_SEED
-from basketlab.plans.concurrent import map_concurrently
-from basketlab.plans.ordered import in_slices, with_running_total
+from basketlab.plans.ordered import with_running_totals
 from basketlab.plans.ranking import top_rows_per_group
-from basketlab.plans.sizing import spread, task_count
+from basketlab.plans.sizing import learning_tasks, spread
 from basketlab.plans.staging import enable_checkpoints, materialize
 
 BLOCK_SIZE = 2048
 
-_CELLS_PER_TASK = 5_000_000
-
 
 def factorize(
     cells: DataFrame, rank: int, passes: int = 10, seed: int = DEFAULT_SEED
@@ -26,30 +23,21 @@ def factorize(
     """Vectors for the rows and for the columns of a matrix, by ALS for implicit feedback.
 
     ``cells`` has a row id, a column id and a positive strength, and should be a stored table.
-    Each result has the id column and ``vector``. MLlib needs 32-bit ids, so the ids are numbered
-    first; they may be of any size, but there can be no more than 2^31 on a side.
+    Each result has the id column and ``vector``. Ids may be of any size, but MLlib allows no
+    more than 2^31 of them on a side.
     """
-    spark = cells.sparkSession
     row_id, column_id, strength = cells.columns
     cell_count = cells.count()
     if cell_count == 0:
         no_vector = F.lit(None).cast("array<float>").alias("vector")
         return cells.select(row_id, no_vector), cells.select(column_id, no_vector)
 
-    row_numbers, column_numbers = map_concurrently(
-        spark, lambda name: _numbered(cells, name), [row_id, column_id]
-    )
-    numbered = cells.join(row_numbers.withColumnRenamed("id", "user"), row_id).join(
-        column_numbers.withColumnRenamed("id", "item"), column_id
-    )
-    enable_checkpoints(spark)
+    rows, columns = _Codes(cells, row_id), _Codes(cells, column_id)
+    enable_checkpoints(cells.sparkSession)
     learner = ALS(rank=rank, maxIter=passes, implicitPrefs=True, ratingCol=strength, seed=seed)
-    model = learner.setNumBlocks(task_count(spark, cell_count, _CELLS_PER_TASK)).fit(numbered)
-    vector = F.col("features").alias("vector")
-    return (
-        materialize(model.userFactors.join(row_numbers, "id").select(row_id, vector)),
-        materialize(model.itemFactors.join(column_numbers, "id").select(column_id, vector)),
-    )
+    learner.setNumBlocks(learning_tasks(cells.sparkSession, cell_count))
+    model = learner.fit(columns.encode(rows.encode(cells, "user"), "item"))
+    return rows.vectors(model.userFactors), columns.vectors(model.itemFactors)
 
 
 def best_matches(
@@ -115,10 +103,27 @@ def best_matches(
     return top_rows_per_group(finalists, ["seeker_id"], [F.desc("score"), "offer_id"], k)
 
 
-def _numbered(cells: DataFrame, name: str) -> DataFrame:
-    ids = in_slices(cells.select(name).distinct().withColumn("one", F.lit(1)), [], [name])
-    numbered = with_running_total(ids, [], [name], "one", "id")
-    return materialize(numbered.select(name, "id"))
+class _Codes:
+    """32-bit codes for the ids of one side: the ids themselves if they fit, else their ranks."""
+
+    def __init__(self, cells: DataFrame, name: str) -> None:
+        self._name = name
+        self._ranks = None
+        if cells.where(F.col(name).try_cast("int").isNull()).count():
+            ids = cells.select(name).distinct().withColumn("id", F.lit(1))
+            self._ranks = materialize(with_running_totals(ids, [], [name], ["id"]))
+
+    def encode(self, cells: DataFrame, code_name: str) -> DataFrame:
+        if self._ranks is None:
+            return cells.withColumn(code_name, F.col(self._name))
+        return cells.join(self._ranks.withColumnRenamed("id", code_name), self._name)
+
+    def vectors(self, factors: DataFrame) -> DataFrame:
+        if self._ranks is None:
+            decoded = factors.withColumn(self._name, F.col("id").cast("long"))
+        else:
+            decoded = factors.join(self._ranks, "id")
+        return materialize(decoded.select(self._name, F.col("features").alias("vector")))
 
 
 def _block_counts(side: DataFrame, role: str, block_size: int) -> DataFrame:

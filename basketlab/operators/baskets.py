@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.operators.distributions import Distribution
-from basketlab.plans.joins import join_summary
+from basketlab.plans.staging import materialize
 
 MAX_SIZE_BINS = 50
 
+# The most lines of one order that are ever gathered into a list as they are.
+MAX_BLOCK = 512
+
 
 def basket_lines(lines: DataFrame) -> DataFrame:
     """``order_id`` and ``product_id`` of the lines that name a product."""
@@ -44,29 +47,47 @@ def basket_size_density(
     return sizes.density(_bin_count(sizes, max_bins), points)
 
 
+def split_by_length(lines: DataFrame, max_lines: int) -> tuple[DataFrame, DataFrame | None]:
+    """The lines of orders with up to ``max_lines`` lines, and those of longer orders, if any."""
+    long_orders = _orders_with(lines, F.col("count") > max_lines)
+    if long_orders.isEmpty():
+        return lines, None
+    return (
+        lines.join(long_orders, "order_id", "left_anti"),
+        lines.join(long_orders, "order_id", "left_semi"),
+    )
+
+
 def multi_item_lines(lines: DataFrame) -> DataFrame:
     """The lines of orders that have at least two lines."""
-    single_line_orders = lines.groupBy("order_id").count().where(F.col("count") == 1)
-    return join_summary(lines, single_line_orders.select("order_id"), "order_id", "left_anti")
+    return lines.join(_orders_with(lines, F.col("count") == 1), "order_id", "left_anti")
 
 
-def multi_item_baskets(lines: DataFrame, min_items: int = 2) -> DataFrame:
+def multi_item_baskets(
+    lines: DataFrame, min_items: int = 2, max_block: int = MAX_BLOCK
+) -> DataFrame:
     """Per order with ``min_items`` products or more, their ids in ascending order, repeats kept.
 
-    Repeats travel as counts and are spelled out only in the result row. That row is as large as
-    the basket, which is why no other operator builds on this one.
+    The repeats of a long order travel as counts and are spelled out only in its result row. That
+    row is as large as the basket, which is why no other operator builds on this one.
     """
-    quantities = basket_lines(lines).groupBy("order_id", "product_id").count()
-    items = F.sort_array(F.collect_list(F.struct("product_id", "count")))
-    repeated = F.transform(
-        "items", lambda item: F.array_repeat(item["product_id"], item["count"].cast("int"))
-    )
-    return (
-        quantities.groupBy("order_id")
-        .agg(items.alias("items"), F.sum("count").alias("basket_size"))
-        .where(F.col("basket_size") >= min_items)
-        .select("order_id", F.flatten(repeated).alias("product_ids"))
+    short, long = split_by_length(basket_lines(lines), max_block)
+    listed = short.groupBy("order_id").agg(
+        F.sort_array(F.collect_list("product_id")).alias("product_ids")
     )
+    if long is not None:
+        repeats = F.transform(
+            F.sort_array(F.collect_list(F.struct("product_id", "count"))),
+            lambda item: F.array_repeat(item["product_id"], item["count"].cast("int")),
+        )
+        quantities = long.groupBy("order_id", "product_id").count()
+        spelled_out = quantities.groupBy("order_id").agg(F.flatten(repeats).alias("product_ids"))
+        listed = listed.unionByName(spelled_out)
+    return listed.where(F.size("product_ids") >= min_items)
+
+
+def _orders_with(lines: DataFrame, line_count_test: Column) -> DataFrame:
+    return materialize(lines.groupBy("order_id").count().where(line_count_test).select("order_id"))
 
 
 def _bin_count(sizes: Distribution, max_bins: int) -> int:

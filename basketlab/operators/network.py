@@ -54,7 +54,7 @@ def copurchase_centrality(lines: DataFrame, steps: int = 20, damping: float = 0.
     ranks = nodes.withColumn("centrality", F.lit(1 / node_count))
     for step in range(1, steps + 1):
         senders = ranks.withColumnRenamed("product_id", "other_id")
-        received = join_summary(edges, senders, "other_id")
+        received = join_summary(edges, senders, "other_id", counted_rows=node_count)
         ranks = received.groupBy("product_id").agg(strength, centrality)
         if step % _STEPS_PER_PLAN == 0:
             ranks = materialize(ranks)

@@ -6,8 +6,8 @@ stored nor shuffled, only their partial counts.
 
 * An order of up to ``max_block`` lines is one block.
 * A longer order is first reduced to one row per product, which absorbs repeats however many they
-  are. Its products are then dealt into tiles, and every two tiles form a block in a task of
-  their own. It is counted in full, but never held in one place.
+  are. Its products are then dealt into tiles, every two tiles form a block, and the blocks are
+  spread over tasks. It is counted in full, but never held in one place.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.operators.baskets import basket_lines
+from basketlab.operators.baskets import MAX_BLOCK, basket_lines, split_by_length
 from basketlab.operators.products import REPORT_LENGTH
 from basketlab.plans.joins import join_summary
 from basketlab.plans.ranking import top_rows
@@ -23,30 +23,58 @@ from basketlab.plans.sizing import task_count
 from basketlab.plans.staging import materialize
 
 PAIR = ["product_a", "product_b"]
-MAX_BLOCK = 512
-FIRST_SHORTLIST = 256
 
 _PAIRS_PER_TASK = 20_000_000
 
 
-def product_pair_counts(lines: DataFrame, max_block: int = MAX_BLOCK) -> DataFrame:
+def product_pair_counts(
+    lines: DataFrame, counted: DataFrame | None = None, max_block: int = MAX_BLOCK
+) -> DataFrame:
     """``pair_count`` of every two lines of one order, with ``product_a <= product_b``.
 
-    Repeats are lines of their own: products 1, 1, 2 give (1, 1) once and (1, 2) twice.
+    Repeats are lines of their own: products 1, 1, 2 give (1, 1) once and (1, 2) twice. Given the
+    lines of the same orders that were ``counted`` earlier, the result is what ``lines`` add.
     """
-    return _count_pairs(basket_lines(lines), max_block, as_sets=False)
+    items = basket_lines(lines).withColumn("is_old", F.lit(False))
+    if counted is not None:
+        items = items.unionByName(basket_lines(counted).withColumn("is_old", F.lit(True)))
+    short, long = split_by_length(items, max_block)
+    is_old = F.col("is_old")
+
+    new = F.collect_list(F.when(~is_old, F.col("product_id")))
+    old = F.collect_list(F.when(is_old, F.col("product_id")))
+    parts = _within_blocks(
+        short.groupBy("order_id").agg(new.alias("leaders"), F.concat(new, old).alias("block")),
+        with_itself=False,
+    )
+    if long is not None:
+        quantities = long.groupBy("order_id", "product_id").agg(
+            F.count("*").alias("lines"), F.count_if(is_old).alias("old_lines")
+        )
+        gained = _line_pairs("lines") - _line_pairs("old_lines")
+        parts = parts.unionByName(_between_tiles(quantities, gained, max_block))
+    return parts.groupBy(*PAIR).agg(F.sum("weight").alias("pair_count"))
 
 
 def shared_basket_counts(lines: DataFrame, at_least: int, max_block: int = MAX_BLOCK) -> DataFrame:
-    """The baskets that hold both ``product_a <= product_b``, where there are ``at_least`` so many.
+    """The ``baskets`` that hold both ``product_a <= product_b``, if there are ``at_least`` so many.
 
     Repeats change nothing here. The row of a product with itself gives its number of baskets.
     """
     items = basket_lines(lines)
     if at_least > 1:
         items = items.join(common_products(items, at_least), "product_id", "left_semi")
-    counts = _count_pairs(items, max_block, as_sets=True)
-    return counts.where(F.col("pair_count") >= at_least).withColumnRenamed("pair_count", "baskets")
+    short, long = split_by_length(items, max_block)
+
+    block = F.collect_set("product_id")
+    parts = _within_blocks(
+        short.groupBy("order_id").agg(block.alias("leaders"), block.alias("block")),
+        with_itself=True,
+    )
+    if long is not None:
+        parts = parts.unionByName(_between_tiles(long.distinct(), F.lit(1), max_block))
+    counts = parts.groupBy(*PAIR).agg(F.sum("weight").alias("baskets"))
+    return counts.where(F.col("baskets") >= at_least)
 
 
 def common_products(lines: DataFrame, at_least: int) -> DataFrame:
@@ -55,18 +83,15 @@ def common_products(lines: DataFrame, at_least: int) -> DataFrame:
     return materialize(counts.where(F.col("line_count") >= at_least))
 
 
-def top_product_pairs(
-    lines: DataFrame, products: DataFrame, k: int = REPORT_LENGTH
-) -> DataFrame:
+def top_product_pairs(lines: DataFrame, products: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
     """The ``k`` highest of :func:`product_pair_counts` with both names, null where unknown."""
     best = top_rows(product_pair_counts(lines), [F.desc("pair_count"), *PAIR], k)
-    for side in "ab":
-        names = products.select(
-            F.col("product_id").alias(f"product_{side}"),
-            F.col("product_name").alias(f"name_{side}"),
-        )
-        best = best.join(names, f"product_{side}", "left")
-    return best.select("position", *PAIR, "name_a", "name_b", "pair_count")
+    names = products.select("product_id", "product_name")
+    return (
+        best.join(names.toDF("product_a", "name_a"), "product_a", "left")
+        .join(names.toDF("product_b", "name_b"), "product_b", "left")
+        .select("position", *PAIR, "name_a", "name_b", "pair_count")
+    )
 
 
 def both_directions(pairs: DataFrame) -> DataFrame:
@@ -79,65 +104,50 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.where(a != b).select(F.inline(directions), "*").drop(*PAIR)
 
 
-def _count_pairs(items: DataFrame, max_block: int, as_sets: bool) -> DataFrame:
-    sizes = items.groupBy("order_id").count()
-    long_orders = materialize(sizes.where(F.col("count") > max_block).select("order_id"))
-    parts = _short_order_blocks(items.join(long_orders, "order_id", "left_anti"), as_sets)
-    if not long_orders.isEmpty():
-        long_items = items.join(long_orders, "order_id", "left_semi")
-        parts = parts.unionByName(_long_order_blocks(long_items, max_block, as_sets))
-    return parts.groupBy(*PAIR).agg(F.sum("weight").alias("pair_count"))
-
-
-def _short_order_blocks(items: DataFrame, as_sets: bool) -> DataFrame:
-    collect = F.collect_set if as_sets else F.collect_list
-    blocks = items.groupBy("order_id").agg(F.sort_array(collect("product_id")).alias("block"))
-    first_partner = F.col("index") + (1 if as_sets else 2)
-    return blocks.select("block", F.posexplode("block").alias("index", "product_a")).select(
-        "product_a",
-        F.explode(F.slice("block", first_partner, F.size("block"))).alias("product_b"),
-        F.lit(1).cast("long").alias("weight"),
+def _within_blocks(blocks: DataFrame, with_itself: bool) -> DataFrame:
+    """Pair each of the ``leaders``, with which a ``block`` begins, with the entries after it."""
+    first_partner = F.col("index") + (1 if with_itself else 2)
+    return (
+        blocks.select("block", F.posexplode("leaders").alias("index", "a"))
+        .select("a", F.explode(F.slice("block", first_partner, F.size("block"))).alias("b"))
+        .select(*_weighted_pair(F.col("a"), F.col("b"), F.lit(1)))
     )
 
 
-def _long_order_blocks(items: DataFrame, max_block: int, as_sets: bool) -> DataFrame:
-    quantities = materialize(items.groupBy("order_id", "product_id").count())
-    widths = quantities.groupBy("order_id").agg(F.count("*").alias("width"))
+def _between_tiles(entries: DataFrame, weight: Column, tile_size: int) -> DataFrame:
+    """Pair the ``entries``, one per order and product. ``weight`` sees two of them as a and b."""
+    entries = materialize(entries).withColumn("entry", F.struct("*"))
+    widths = entries.groupBy("order_id").agg(F.count("*").alias("width"))
     work = widths.agg(F.sum(F.pow("width", 2)) / 2).first()[0]
-    tasks = task_count(items.sparkSession, work, _PAIRS_PER_TASK)
+    tasks = task_count(entries.sparkSession, work, _PAIRS_PER_TASK)
 
-    tile, last_tile = F.col("tile"), F.ceil(F.col("width") / max_block) - 1
-    tiled = join_summary(quantities, widths, "order_id").withColumn(
-        "tile", F.pmod(F.xxhash64("product_id"), last_tile + 1)
-    )
-    block = ["order_id", "row_tile", "column_tile"]
-    rows = tiled.select(
-        "order_id",
-        tile.alias("row_tile"),
-        F.explode(F.sequence(tile, last_tile)).alias("column_tile"),
-        F.struct("product_id", "count").alias("row"),
-    )
-    columns = tiled.select(
-        "order_id",
-        F.explode(F.sequence(F.lit(0), tile)).alias("row_tile"),
-        tile.alias("column_tile"),
-        F.struct("product_id", "count").alias("column"),
-    )
-    a, b = F.col("row.product_id"), F.col("column.product_id")
-    weight = F.lit(1) if as_sets else _line_pairs(a == b, F.col("row.count"), F.col("column.count"))
+    last_tile = F.ceil(F.col("width") / tile_size) - 1
+    tile = F.pmod(F.xxhash64("product_id"), last_tile + 1)
+    tiled = join_summary(entries, widths, "order_id")
+    block = ["order_id", "tile_a", "tile_b"]
+    rows = tiled.select("order_id", tile, F.explode(F.sequence(tile, last_tile)), "entry")
+    columns = tiled.select("order_id", F.explode(F.sequence(F.lit(0), tile)), tile, "entry")
+
+    a, b = F.col("a.product_id"), F.col("b.product_id")
     return (
-        rows.repartition(tasks, *block)
-        .join(columns.repartition(tasks, *block).hint("merge"), block)
-        .where((F.col("row_tile") != F.col("column_tile")) | (a <= b))
-        .select(
-            F.least(a, b).alias("product_a"),
-            F.greatest(a, b).alias("product_b"),
-            weight.cast("long").alias("weight"),
-        )
-        .where(F.col("weight") > 0)
+        rows.toDF(*block, "a")
+        .repartition(tasks, *block)
+        .join(columns.toDF(*block, "b").repartition(tasks, *block).hint("merge"), block)
+        .where(((F.col("tile_a") != F.col("tile_b")) | (a <= b)) & (weight > 0))
+        .select(*_weighted_pair(a, b, weight))
     )
 
 
-def _line_pairs(same_product: Column, lines_a: Column, lines_b: Column) -> Column:
-    among_themselves = F.shiftright(lines_a * (lines_a - 1), 1)
-    return F.when(same_product, among_themselves).otherwise(lines_a * lines_b)
+def _line_pairs(quantity: str) -> Column:
+    """The pairs of lines that the entries a and b form, which may be one and the same product."""
+    of_a, of_b = F.col("a")[quantity], F.col("b")[quantity]
+    same_product = F.col("a.product_id") == F.col("b.product_id")
+    return F.when(same_product, F.shiftright(of_a * (of_a - 1), 1)).otherwise(of_a * of_b)
+
+
+def _weighted_pair(a: Column, b: Column, weight: Column) -> list[Column]:
+    return [
+        F.least(a, b).alias("product_a"),
+        F.greatest(a, b).alias("product_b"),
+        weight.cast("long").alias("weight"),
+    ]

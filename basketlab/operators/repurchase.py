@@ -2,52 +2,77 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.numeric import finite_or_null
 from basketlab.operators.baskets import basket_lines
 from basketlab.operators.orders import GAP
 from basketlab.plans.medians import aggregate_with_median
-from basketlab.plans.ordered import SLICE, in_slices, with_previous_value, with_running_total
+from basketlab.plans.ordered import with_running_totals
 from basketlab.plans.staging import materialize
 from basketlab.schemas import PAIR_KEYS
 
+ORDERS_PER_STRETCH = 4096
+
 
 def order_days(orders: DataFrame) -> DataFrame:
-    """Each order's ``day`` on its customer's own clock: the sum of the gaps up to it.
+    """Each order's ``place`` in its customer's sequence and its ``day`` on the customer's clock.
 
-    Missing gaps count as 0. The result keeps the slices of ``basketlab.plans.ordered``.
+    The day is the sum of the gaps up to the order. Missing gaps count as 0.
     """
     sequence = ["order_number", "order_id"]
-    gaps = orders.select("user_id", *sequence, finite_or_null(F.col(GAP)).alias("gap"))
-    sliced = in_slices(gaps, ["user_id"], sequence)
-    dated = with_running_total(sliced, ["user_id"], sequence, "gap", "day")
-    return dated.select("user_id", SLICE, *sequence, "day")
+    steps = orders.select(
+        "user_id", *sequence, F.lit(1).alias("place"), finite_or_null(F.col(GAP)).alias("day")
+    )
+    return with_running_totals(steps, ["user_id"], sequence, ["place", "day"]).drop("order_number")
 
 
-def repurchase_intervals(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def repurchase_intervals(
+    lines: DataFrame, orders: DataFrame, orders_per_stretch: int = ORDERS_PER_STRETCH
+) -> DataFrame:
     """Per product, the days between one customer's consecutive orders that hold it."""
-    purchases = materialize(
-        basket_lines(lines)
-        .distinct()
-        .join(order_days(orders), "order_id")
-        .select(*PAIR_KEYS, SLICE, F.struct("order_number", "order_id", "day").alias("order"))
+    tallies = materialize(
+        _intervals(lines, orders, orders_per_stretch)
+        .groupBy("product_id", "days")
+        .agg(F.count("*").alias("times"), F.count_if("is_first").alias("buyers"))
     )
-    intervals = materialize(
-        with_previous_value(purchases, PAIR_KEYS, "order", "previous")
-        .where(F.col("previous").isNotNull())
-        .select(*PAIR_KEYS, (F.col("order.day") - F.col("previous.day")).alias("days"))
-    )
-    days = aggregate_with_median(
-        intervals,
+    return aggregate_with_median(
+        tallies,
         "product_id",
         "days",
         "median_days",
-        F.count("*").alias("interval_count"),
-        F.avg("days").alias("avg_days"),
+        F.sum("times").alias("interval_count"),
+        F.sum("buyers").alias("repeat_buyers"),
+        (F.sum(F.col("days") * F.col("times")) / F.sum("times")).alias("avg_days"),
+        weight="times",
     )
-    buyers = intervals.groupBy("product_id").agg(F.count_distinct("user_id").alias("repeat_buyers"))
-    return days.join(buyers, "product_id").select(
-        "product_id", "interval_count", "repeat_buyers", "avg_days", "median_days"
+
+
+def _intervals(lines: DataFrame, orders: DataFrame, orders_per_stretch: int) -> DataFrame:
+    """A row per repurchase: ``product_id``, ``days``, and whether it ``is_first`` of its buyer.
+
+    Purchases are listed per stretch of a customer's orders, which bounds the lists however many
+    orders there are. Each list then continues from the last day of the one before.
+    """
+    stretch = F.floor(F.col("place") / orders_per_stretch).alias("stretch")
+    bought_on = F.sort_array(F.collect_set(F.struct("place", "day")))["day"]
+    in_sequence = Window.partitionBy(*PAIR_KEYS).orderBy("stretch")
+    carried = F.lag(F.element_at("bought_on", -1)).over(in_sequence)
+    purchases_before = F.sum(F.size("bought_on")).over(in_sequence) - F.size("bought_on")
+    previous_day = F.coalesce(F.get("bought_on", F.col("index") - 1), "carried")
+    repeat_no = F.col("before") + F.col("index")
+    return (
+        basket_lines(lines)
+        .join(materialize(order_days(orders)), "order_id")
+        .groupBy(*PAIR_KEYS, stretch)
+        .agg(bought_on.alias("bought_on"))
+        .withColumns({"carried": carried, "before": purchases_before})
+        .select("*", F.posexplode("bought_on").alias("index", "day"))
+        .where(repeat_no > 0)
+        .select(
+            "product_id",
+            (F.col("day") - previous_day).alias("days"),
+            (repeat_no == 1).alias("is_first"),
+        )
     )

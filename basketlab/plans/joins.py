@@ -6,16 +6,26 @@ from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 500_000
 
 
 def join_summary(
-    rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner"
+    rows: DataFrame,
+    summary: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    counted_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table that was just grouped by the join key, tolerating hot keys.
+    """Join ``rows`` to a narrow table that was just grouped by the join key, tolerating hot keys.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
-    shuffle. A fresh aggregate would be joined where it lies, so it is moved first.
+    shuffle. A fresh aggregate would be joined where it lies, so it is moved first. If the caller
+    has ``counted_rows`` of the summary and they are few, it is broadcast instead.
     """
+    if counted_rows is not None and counted_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(summary), on, how)
     return rows.join(summary.hint("rebalance"), on, how)
 
 

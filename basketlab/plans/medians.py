@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.plans.joins import join_summary
-from basketlab.plans.ordered import in_slices, with_running_total
+from basketlab.plans.ordered import with_running_totals
 
 MAX_COUNTERS = 100_000
 
@@ -17,30 +17,31 @@ def aggregate_with_median(
     value: str,
     name: str,
     *aggregates: Column,
+    weight: str | None = None,
     max_counters: int = MAX_COUNTERS,
 ) -> DataFrame:
     """``rows.groupBy(key).agg(*aggregates)`` and, as ``name``, the exact median of ``value``.
 
+    A row counts once, or as many times as its ``weight`` column says.
+
     Spark's median keeps one counter per distinct value and merges them before the shuffle, so a
     hot key costs nothing as long as the values are few, as whole days are. That is checked with a
     scan of the column; finer values are ranked across tasks instead.
     """
-    distinct_values = rows.agg(F.approx_count_distinct(value)).first()[0]
-    if distinct_values <= max_counters:
-        return rows.groupBy(key).agg(*aggregates, F.median(value).alias(name))
-    medians = _ranked_medians(rows, key, value, name)
-    return rows.groupBy(key).agg(*aggregates).join(medians, key, "left")
-
-
-def _ranked_medians(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    tallies = rows.where(F.col(value).isNotNull()).groupBy(key, value).count()
-    sliced = in_slices(tallies, [key], [value])
-    sizes = sliced.groupBy(key).agg(F.sum("count").alias("size"))
-    ranked = with_running_total(sliced, [key], [value], "count", "last_rank")
-    at_or_below = F.col("last_rank")
-    below = at_or_below - F.col("count")
+    times = F.col(weight) if weight else F.lit(1)
+    groups = rows.groupBy(key)
+    if rows.select(value).distinct().count() <= max_counters:
+        return groups.agg(*aggregates, F.percentile(value, 0.5, times).alias(name))
+    return groups.agg(*aggregates).join(_ranked_medians(rows, key, value, times, name), key, "left")
+
+
+def _ranked_medians(rows: DataFrame, key: str, value: str, times: Column, name: str) -> DataFrame:
+    known = rows.where(F.col(value).isNotNull())
+    sizes = known.groupBy(key).agg(F.sum(times).alias("size"))
+    tallies = known.groupBy(key, value).agg(F.sum(times).alias("here"), F.sum(times).alias("up_to"))
+    at_or_below, below = F.col("up_to"), F.col("up_to") - F.col("here")
     return (
-        join_summary(ranked, sizes, key)
+        join_summary(with_running_totals(tallies, [key], [value], ["up_to"]), sizes, key)
         .where(F.col("size").between(2 * below, 2 * at_or_below))
         .groupBy(key)
         .agg(F.avg(value).alias(name))

@@ -1,9 +1,4 @@
-"""Running totals and previous values over sequences too long for one task.
-
-A plain window sends a whole group to one task. Here the sorted rows are cut into slices of about
-equal size, however the groups are distributed. Windows run inside a slice, and one summary row per
-group and slice carries the state across the cuts.
-"""
+"""Running totals over sequences too long for one task."""
 
 from __future__ import annotations
 
@@ -15,59 +10,38 @@ from pyspark.sql import functions as F
 from basketlab.functions.numeric import zero_if_null
 from basketlab.plans.staging import materialize
 
-SLICE = "slice_no"
-
 
-def in_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add a :data:`SLICE` number that never falls along ``order`` within a group of ``keys``.
-
-    The keys must not be null, and with ``order`` they must identify a row. The cuts come from a
-    sample, so the result is stored: every later step must see the same ones.
-    """
-    ranges = rows.repartitionByRange(*keys, *order)
-    return materialize(ranges.withColumn(SLICE, F.spark_partition_id()))
-
-
-def with_running_total(
-    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], amounts: Sequence[str]
 ) -> DataFrame:
-    """Add ``name``: the group's sum of ``value`` up to and including the row."""
-    earlier_slices = (
-        Window.partitionBy(*keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(F.sum(value).alias("slice_total"))
-        .select(*keys, SLICE, F.sum("slice_total").over(earlier_slices).alias("carried"))
-        .where(F.col("carried").isNotNull())
-    )
-    up_to_here = (
-        Window.partitionBy(*keys, SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    )
-    return (
-        sliced.join(carried, [*keys, SLICE], "left")
-        .withColumn(name, zero_if_null("carried") + zero_if_null(F.sum(value).over(up_to_here)))
-        .drop("carried")
-    )
+    """Replace each of ``amounts`` by its sum over the group's rows up to and including this one.
 
+    The ``keys`` of a group must not be null, and with ``order`` they must identify a row.
 
-def with_previous_value(
-    sliced: DataFrame, keys: Sequence[str], value: str, name: str
-) -> DataFrame:
-    """Add ``name``: the ``value`` of the row before, null for the first row of a group.
-
-    Rows follow each other by slice and, within a slice, by ``value``, which must not be null.
+    A plain window would send a whole group to one task. Here the sorted rows are cut into slices
+    of about equal size, however large a group is. Windows run inside a slice, and one row per cut
+    carries the totals across. The cuts come from a sample, so the sliced rows are stored.
     """
+    sliced = materialize(
+        rows.repartitionByRange(*keys, *order).withColumn("slice", F.spark_partition_id())
+    )
+    earlier = Window.partitionBy(*keys).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        sliced.groupBy(*keys, SLICE)
-        .agg(F.max(value).alias("slice_end"))
-        .withColumn("carried", F.lag("slice_end").over(Window.partitionBy(*keys).orderBy(SLICE)))
-        .where(F.col("carried").isNotNull())
-        .drop("slice_end")
+        sliced.groupBy(*keys, "slice")
+        .agg(*[F.sum(name).alias(name) for name in amounts])
+        .select(
+            *keys,
+            "slice",
+            F.count("*").over(earlier).alias("slices_before"),
+            F.struct([F.sum(name).over(earlier).alias(name) for name in amounts]).alias("carried"),
+        )
+        .where(F.col("slices_before") > 0)
     )
-    within_slice = F.lag(value).over(Window.partitionBy(*keys, SLICE).orderBy(value))
-    return (
-        sliced.join(carried, [*keys, SLICE], "left")
-        .withColumn(name, F.coalesce(within_slice, "carried"))
-        .drop("carried")
+    so_far = (
+        Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     )
+    totals = {
+        name: zero_if_null(F.col("carried")[name]) + zero_if_null(F.sum(name).over(so_far))
+        for name in amounts
+    }
+    return sliced.join(carried, [*keys, "slice"], "left").withColumns(totals).select(rows.columns)

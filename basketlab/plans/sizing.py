@@ -7,6 +7,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+_FEWEST_ROWS_PER_LEARNER = 25_000
+_MOST_ROWS_PER_LEARNER = 2_000_000
+
 
 def task_count(spark: SparkSession, work: float, work_per_task: int) -> int:
     """Enough tasks to use every core and to give none more than ``work_per_task``."""
@@ -23,20 +26,17 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
 
 
-def arrange_for_learning(
-    rows: DataFrame,
-    keys: Sequence[str],
-    row_count: int,
-    fewest_per_task: int = 10_000,
-    most_per_task: int = 2_000_000,
-) -> DataFrame:
+def learning_tasks(spark: SparkSession, row_count: int) -> int:
+    """Tasks for an iterative learner. Its many stages are short, so few rows get few tasks."""
+    worthwhile = max(1, math.ceil(row_count / _FEWEST_ROWS_PER_LEARNER))
+    return min(task_count(spark, row_count, _MOST_ROWS_PER_LEARNER), worthwhile)
+
+
+def arrange_for_learning(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Spread rows evenly by their unique ``keys``, in an order that the input's does not affect.
 
-    MLlib samples by position in a partition, so this makes a seeded fit repeatable. Learners run
-    hundreds of short stages, so a small input gets fewer tasks than there are cores.
+    MLlib samples by position in a partition, so this makes a seeded fit repeatable on a cluster
+    of a given size.
     """
-    tasks = min(
-        task_count(rows.sparkSession, row_count, most_per_task),
-        max(1, math.ceil(row_count / fewest_per_task)),
-    )
+    tasks = learning_tasks(rows.sparkSession, row_count)
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)

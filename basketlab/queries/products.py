@@ -24,7 +24,7 @@ FROM products LEFT JOIN aisles USING (aisle_id) LEFT JOIN departments USING (dep
 def purchase_details(spark: SparkSession, folder: str) -> DataFrame:
     """Every past order line with its customer, timing, product and categories."""
     tables = GroceryTables(spark, folder)
-    catalog = product_catalog(spark, folder)
+    catalog = purchases.product_catalog(tables.products, tables.aisles, tables.departments)
     return purchases.purchase_details(tables.prior_lines, tables.orders, catalog)
 
 

@@ -36,6 +36,7 @@ def cross_sell_suggestions(
     owned = lines_with_users(listed, orders).select(PAIR_KEYS).distinct()
     candidates = (
         spread(owned, "user_id")
+        .sortWithinPartitions("user_id")
         .join(votes, "product_id")
         .groupBy("user_id", F.col("other_id").alias("product_id"))
         .agg(F.sum("baskets").alias("score"), F.bool_or(F.col("baskets").isNull()).alias("owned"))

@@ -1,4 +1,4 @@
-"""Judge recommendations by what their users really bought next."""
+"""Measure recommendations against what their users really bought next."""
 
 from __future__ import annotations
 

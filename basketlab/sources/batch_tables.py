@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketlab.functions.numeric import zero_if_null
 from basketlab.plans.joins import stack
 from basketlab.plans.ranking import top_rows_per_group
 from basketlab.schemas import conform
@@ -113,19 +114,28 @@ class KeyedTable(_BatchFolder):
             self._write(self.read(), len(batches) + 1, _SNAPSHOT, batch_name)
         return True
 
+    def add(self, amounts: DataFrame, batch_name: str) -> bool:
+        """Upsert the sums of the current values and ``amounts``, which has one row per key."""
+        values = [name for name in self.schema.names if name not in self.keys]
+        current = self.read().select(*self.keys, F.struct(values).alias("current"))
+        sums = {name: F.col(name) + zero_if_null(F.col("current")[name]) for name in values}
+        return self.upsert(amounts.join(current, self.keys, "left").withColumns(sums), batch_name)
+
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merge(_from_last_snapshot(self._batches()))
+        live = _from_last_snapshot(self._batches())
+        if len(live) <= 1:
+            return self._scan(*live)
+        snapshot, *change_sets = live
+        untouched = self._scan(snapshot).join(self._scan(*change_sets), self.keys, "left_anti")
+        return self._newest(self._versions(change_sets)).unionByName(untouched)
 
     def rows_for(self, others: DataFrame) -> DataFrame:
         """The current rows whose keys occur in ``others``, which should be a stored table."""
-        return self.read().join(others, self.keys, "left_semi")
-
-    def add(self, amounts: DataFrame, batch_name: str) -> bool:
-        """Upsert the sums of the current values and ``amounts``, which should be stored."""
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        totals = amounts.unionByName(self.rows_for(amounts)).groupBy(*self.keys).agg(*sums)
-        return self.upsert(totals, batch_name)
+        live = _from_last_snapshot(self._batches())
+        if len(live) <= 1:
+            return self._scan(*live).join(others, self.keys, "left_semi")
+        return self._newest(self._versions(live).join(others, self.keys, "left_semi"))
 
     def superseded_folders(self) -> list[str]:
         """Folders that new reads no longer use, for a retention policy to expire."""
@@ -133,17 +143,14 @@ class KeyedTable(_BatchFolder):
         live = _from_last_snapshot(batches)
         return [batch.path for batch in batches if batch not in live]
 
-    def _merge(self, live: Sequence[_Batch]) -> DataFrame:
-        if len(live) <= 1:
-            return self._scan(*live)
-        snapshot, *change_sets = live
-        changes = stack(
-            self._scan(batch).withColumn("age", F.lit(age))
-            for age, batch in enumerate(reversed(change_sets))
+    def _versions(self, batches: Sequence[_Batch]) -> DataFrame:
+        return stack(
+            self._scan(batch).withColumn("_age", F.lit(age))
+            for age, batch in enumerate(reversed(batches))
         )
-        untouched = self._scan(snapshot).join(changes, self.keys, "left_anti")
-        newest = top_rows_per_group(changes, self.keys, ["age"], 1)
-        return untouched.unionByName(newest.select(self.schema.names)).select(self.schema.names)
+
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return top_rows_per_group(versions, self.keys, ["_age"], 1).select(self.schema.names)
 
 
 def _from_last_snapshot(batches: Sequence[_Batch]) -> Sequence[_Batch]:

@@ -5,20 +5,23 @@ Text survives a write and a read unchanged, except that the empty string comes b
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DoubleType,
-    FractionalType,
+    FloatType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
 )
 
 from basketlab.functions.numeric import nan_to_null
-from basketlab.schemas import require_columns
+from basketlab.schemas import require_columns, schema_of
 
 # Spellings that may be inferred as numbers. A leading zero marks a code, such as '0042'.
 _WHOLE_NUMBER = r"\A(?:0|-?[1-9][0-9]*)\z"
@@ -38,42 +41,40 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def read_csv_text(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, single_line: bool = False) -> DataFrame:
     """Every column as text. Files of one folder whose headers disagree fail the read.
 
-    A file whose fields may hold ``line_breaks`` is read by one task; any other is split.
+    Spark cannot split a file whose records span lines. Unless the caller knows them to be
+    ``single_line``, a quick parallel scan looks for such records, so that only a table that has
+    them is read with one task per file.
     """
     return spark.read.csv(
         path,
         header=True,
         escape='"',
-        multiLine=line_breaks,
+        multiLine=not single_line and _has_line_breaks(spark, path),
         enforceSchema=False,
         mode="FAILFAST",
     )
 
 
-def read_csv_typed(
-    spark: SparkSession, path: str, schema: StructType, line_breaks: bool | None = None
-) -> DataFrame:
-    """The schema's columns, found by name wherever they stand in the file.
-
-    Line breaks inside fields are expected if the schema has a text column, unless stated.
-    """
-    if line_breaks is None:
-        line_breaks = any(isinstance(field.dataType, StringType) for field in schema)
-    return bind_types(read_csv_text(spark, path, line_breaks), schema, path)
+def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The schema's columns, found by name wherever they stand in the file."""
+    only_numbers = all(isinstance(field.dataType, NumericType) for field in schema)
+    return bind_types(read_csv_text(spark, path, single_line=only_numbers), schema, path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
-    """Every column as BIGINT, DOUBLE or text: the first of them that fits all of its values.
+def read_csv_inferred(
+    spark: SparkSession, path: str, declared: Mapping[str, DataType] | None = None
+) -> DataFrame:
+    """Every column with its ``declared`` type, or the first of BIGINT, DOUBLE and text that fits.
 
     Unlike ``inferSchema``, this never takes zero-padded or overlong codes for numbers.
     """
-    text = read_csv_text(spark, path, line_breaks)
-    fits = text.agg(*[_fitting_types(_column(name)) for name in text.columns]).first()
-    fields = [StructField(name, _narrowest_type(*fit)) for name, fit in zip(text.columns, fits)]
-    return bind_types(text, StructType(fields), path)
+    text = read_csv_text(spark, path)
+    misfits = text.agg(*[_misfit_counts(_column(name)) for name in text.columns]).first()
+    inferred = {name: _narrowest_type(*counts) for name, counts in zip(text.columns, misfits)}
+    return bind_types(text, schema_of(**{**inferred, **(declared or {})}), path)
 
 
 def bind_types(text: DataFrame, schema: StructType, what: str) -> DataFrame:
@@ -82,19 +83,27 @@ def bind_types(text: DataFrame, schema: StructType, what: str) -> DataFrame:
     return text.select([_converted(field, what).alias(field.name) for field in schema])
 
 
+def _has_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes."""
+    quotes = F.regexp_count("value", F.lit('"'))
+    quoting = spark.read.text(path).where(F.col("value").contains('"'))
+    return quoting.where(quotes % 2 == 1).count() > 0
+
+
 def _converted(field: StructField, what: str) -> Column:
     text = F.nullif(_column(field.name), F.lit(""))
     if isinstance(field.dataType, StringType):
         return text
-    value = text.try_cast(field.dataType)
-    complaint = f"{what}: {field.name} must be {field.dataType.simpleString()}, but holds "
-    ill_typed = value.isNull() & (text != "NaN")
-    if isinstance(field.dataType, FractionalType):
-        value = nan_to_null(value).cast(field.dataType)
-    return F.when(ill_typed, F.raise_error(F.concat(F.lit(complaint), text))).otherwise(value)
+    complaint = F.lit(f"{what}: {field.name} must be {field.dataType.simpleString()}, but holds ")
+    refusal = F.when(text != "NaN", F.raise_error(F.concat(complaint, text)))
+    value = F.coalesce(text.try_cast(field.dataType), refusal)
+    if isinstance(field.dataType, (FloatType, DoubleType)):
+        return nan_to_null(value).cast(field.dataType)
+    return value
 
 
-def _fitting_types(text: Column) -> Column:
+def _misfit_counts(text: Column) -> Column:
+    """Aggregate: how many values are not whole numbers, and how many are no numbers at all."""
     missing = text.isNull() | (text == "")
     whole = text.rlike(_WHOLE_NUMBER) & text.try_cast("long").isNotNull()
     return F.array(F.count_if(~missing & ~whole), F.count_if(~missing & ~text.rlike(_REAL_NUMBER)))

@@ -33,7 +33,8 @@ class FeatureStore:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table and return its rows as read back from the files."""
         if self.file_format == "parquet":
-            return store_table(rows, self.path(name))
+            # Sorted files let a lookup of one user skip most row groups.
+            return store_table(rows.sortWithinPartitions(rows.columns[0]), self.path(name))
         write_csv(rows, self.path(name))
         return self.spark.read.csv(
             self.path(name), rows.schema, header=True, enforceSchema=False, mode="FAILFAST"
@@ -46,7 +47,7 @@ class FeatureStore:
         """
         path, is_csv = self.path(name), self.file_format == "csv"
         if is_csv:
-            stored = read_csv_text(self.spark, path, line_breaks=False)
+            stored = read_csv_text(self.spark, path, single_line=True)
         else:
             stored = self.spark.read.parquet(path)
         stored = with_current_names(stored)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.operators.features import MEDIAN_GAP, user_aggregates, user_product_history
+from basketlab.jobs.history import StoredHistory
+from basketlab.operators.features import MEDIAN_GAP, user_aggregates
 from basketlab.operators.orders import GAP, known_orders
 from basketlab.operators.products import product_sales, product_stats
-from basketlab.schemas import PAIR_KEYS, USER_FEATURES
-from basketlab.streaming.runtime import Destination, LiveTable, upsert_changes
+from basketlab.schemas import USER_FEATURES
+from basketlab.streaming.runtime import Destination, LiveTable, start_stream, upsert_changes
 
 
 def maintain_product_stats(lines: DataFrame, destination: Destination) -> LiveTable:
@@ -20,8 +21,19 @@ def maintain_product_stats(lines: DataFrame, destination: Destination) -> LiveTa
 def maintain_user_product_history(
     lines: DataFrame, orders: DataFrame, destination: Destination
 ) -> LiveTable:
-    """Keep the history current from a stream of lines whose ``orders`` are already stored."""
-    return upsert_changes(user_product_history(lines, orders), PAIR_KEYS, destination)
+    """Keep the history current from a stream of lines whose ``orders`` are already stored.
+
+    The history is too large to hold a second time as stream state, so batches are merged into the
+    :class:`StoredHistory` in the destination's table folder. That may be started from a history
+    built in batch.
+    """
+    history = StoredHistory(lines.sparkSession, destination.table_folder)
+
+    def apply_batch(arrived: DataFrame, batch_name: str) -> bool:
+        return history.merge(arrived, orders, batch_name)
+
+    query = start_stream(lines, "append", apply_batch, destination)
+    return LiveTable(query, lambda: history.read().drop("change"))
 
 
 def maintain_user_features(orders: DataFrame, destination: Destination) -> LiveTable:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from basketlab.operators.baskets import basket_lines
@@ -21,28 +20,18 @@ def maintain_pair_counts(lines: DataFrame, destination: Destination) -> LiveTabl
 
     Any order may get another line at any time, so past lines are kept. They lie in a two-column
     table and not in keyed state, where one task would have to hold all of a long order. A batch
-    scans that table for its own orders and adds the pairs that they have gained.
+    scans that table for its own orders and adds only the pairs that they have gained.
     """
     spark, items = lines.sparkSession, basket_lines(lines)
     counts = KeyedTable(spark, destination.table_folder, _PAIR_COUNTS, PAIR)
     seen = AppendTable(spark, f"{destination.folder}/seen_lines", items.schema)
 
-    def apply_batch(rows: DataFrame, batch_name: str) -> bool:
-        # The lines are recorded last, so that a batch that is run again never meets itself.
-        arrived = materialize(rows, spark)
+    def apply_batch(arrived: DataFrame, batch_name: str) -> bool:
         if not counts.has(batch_name):
-            counts.add(materialize(_gained_pairs(arrived, seen.read())), batch_name)
+            its_orders = materialize(arrived.select("order_id").distinct(), spark)
+            counted = materialize(seen.read().join(its_orders, "order_id", "left_semi"))
+            counts.add(product_pair_counts(arrived, counted), batch_name)
+        # The lines are recorded last, so that a batch that is run again never meets itself.
         return seen.append(arrived, batch_name)
 
-    return LiveTable(start_stream(items, "append", apply_batch, destination), counts)
-
-
-def _gained_pairs(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """The pairs of the orders that got new lines, less the pairs that they had before."""
-    touched = materialize(arrived.select("order_id").distinct())
-    earlier = materialize(seen.join(touched, "order_id", "left_semi"))
-    now = product_pair_counts(earlier.unionByName(arrived))
-    if earlier.isEmpty():
-        return now
-    before = product_pair_counts(earlier)
-    return now.unionByName(before.withColumn("pair_count", -F.col("pair_count")))
+    return LiveTable(start_stream(items, "append", apply_batch, destination), counts.read)

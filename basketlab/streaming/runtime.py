@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketlab.plans.staging import scratch_scope
 from basketlab.schemas import INPUT_TABLES
-from basketlab.sources.batch_tables import AppendTable, KeyedTable
+from basketlab.sources.batch_tables import KeyedTable
 
 # State grows with the keys, so it lives on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -42,15 +42,15 @@ class Destination:
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A running stream and the table that it maintains, which can be read at any time."""
+    """A running stream, and a function to ``read`` the table that it maintains at any time."""
 
     query: StreamingQuery
-    table: KeyedTable | AppendTable
+    read: Callable[[], DataFrame]
 
     def result(self) -> DataFrame:
         """Wait until the stream ends and return the table."""
         self.query.awaitTermination()
-        return self.table.read()
+        return self.read()
 
 
 def read_arrivals(
@@ -64,7 +64,7 @@ def read_arrivals(
 def upsert_changes(aggregate: DataFrame, keys: list[str], destination: Destination) -> LiveTable:
     """Run a streaming aggregation and, after each batch, upsert the rows that it changed."""
     table = KeyedTable(aggregate.sparkSession, destination.table_folder, aggregate.schema, keys)
-    return LiveTable(start_stream(aggregate, "update", table.upsert, destination), table)
+    return LiveTable(start_stream(aggregate, "update", table.upsert, destination), table.read)
 
 
 def start_stream(

@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import SparkSession
 
+from basketlab.jobs.training import prepare_scoring
+from basketlab.modeling.classifier import FULL, Recipe
 from basketlab.session import build_session
+from basketlab.sources.feature_store import FeatureStore
 from basketlab.sources.tables import GroceryTables
 from tests import shops
 
@@ -20,7 +24,6 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
-            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -91,3 +94,17 @@ def odd(spark: SparkSession, odd_folder: str) -> GroceryTables:
 @pytest.fixture(scope="session")
 def medium(spark: SparkSession, medium_folder: str) -> GroceryTables:
     return GroceryTables(spark, medium_folder)
+
+
+@pytest.fixture(scope="session")
+def short_recipe() -> Recipe:
+    """A few trees, for tests of what happens around a model."""
+    return replace(FULL, trees=3)
+
+
+@pytest.fixture(scope="session")
+def odd_scoring(
+    odd: GroceryTables, short_recipe: Recipe, tmp_path_factory: pytest.TempPathFactory
+) -> tuple[FeatureStore, str]:
+    """The odd shop's stored features and the path of a model trained on them."""
+    return prepare_scoring(odd, str(tmp_path_factory.mktemp("scoring")), short_recipe)

@@ -21,6 +21,9 @@ MEASURES = (
     "user_reorder_rate_prior",
 )
 
+# Learning ends when no center moves by more deviations than this.
+_SETTLED_SHIFT = 0.005
+
 
 def shopping_measures(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The :data:`MEASURES` of every customer, 0 where undefined."""
@@ -31,15 +34,20 @@ def shopping_measures(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def segment_customers(
     measures: DataFrame, segments: int = 6, max_passes: int = 50, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Add ``segment``, from 0. Every measure weighs the same: it is scaled to deviation 1."""
+    """Add ``segment``, from 0. Every measure weighs the same: it is scaled to deviation 1.
+
+    Fewer segments are used only if there are fewer different customers.
+    """
     measures = materialize(measures)
-    customers = measures.count()
-    if customers == 0:
+    position = _standardized(measures)
+    k = measures.select(position).distinct().limit(segments).count()
+    if k < 2:
         return measures.withColumn("segment", F.lit(0))
-    points = measures.withColumn("features", array_to_vector(_standardized(measures)))
-    learner = KMeans(k=segments, maxIter=max_passes, tol=0.005, seed=seed, predictionCol="segment")
-    model = learner.fit(arrange_for_learning(points, ["user_id"], customers))
-    return model.transform(points).drop("features")
+    # MLlib fails unless its seeding finds k centers. Each seeding step finds at least one more.
+    learner = KMeans(k=k, initSteps=k, maxIter=max_passes, tol=_SETTLED_SHIFT, seed=seed)
+    points = measures.withColumn("features", array_to_vector(position))
+    model = learner.fit(arrange_for_learning(points, ["user_id"], measures.count()))
+    return model.transform(points).select(*measures.columns, F.col("prediction").alias("segment"))
 
 
 def _standardized(measures: DataFrame) -> Column:

@@ -5,7 +5,6 @@ import math
 from collections import Counter
 
 import pytest
-from pyspark.sql import functions as F
 
 from basketlab.operators import baskets, customers, estimates, pairs, sampling
 from basketlab.queries import estimates as queries

@@ -28,10 +28,10 @@ def label_history(history: DataFrame, orders: DataFrame, train_lines: DataFrame)
     It is null for a user without a train order, whose next purchases are unknown.
     """
     train_orders = orders.where(F.col("eval_set") == TRAIN)
-    judged = users_with_order(orders, TRAIN).withColumn("miss", F.lit(0))
+    labelled = users_with_order(orders, TRAIN).withColumn("miss", F.lit(0))
     bought = lines_with_users(train_lines, train_orders).select(PAIR_KEYS).distinct()
     with_hits = history.join(bought.withColumn("hit", F.lit(1)), PAIR_KEYS, "left")
-    return join_summary(with_hits, judged, "user_id", "left").select(
+    return join_summary(with_hits, labelled, "user_id", "left").select(
         *history.columns, F.coalesce("hit", "miss").alias(LABEL)
     )
 

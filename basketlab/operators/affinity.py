@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlab.operators.baskets import count_baskets
 from basketlab.operators.pairs import both_directions, shared_basket_counts
+from basketlab.operators.purchases import lines_with_products
 from basketlab.plans.ranking import top_rows_per_group
 from basketlab.plans.staging import materialize
 
@@ -57,8 +58,7 @@ def bought_together_lists(
     lines: DataFrame, products: DataFrame, k: int = 5, more_than: int = CHANCE_BASKETS
 ) -> DataFrame:
     """Each catalog product's ``k`` closest companions by the Jaccard similarity of baskets."""
-    listed = lines.join(products, "product_id", "left_semi")
-    companions = product_affinities(listed, more_than).select(
+    companions = product_affinities(lines_with_products(lines, products), more_than).select(
         "product_id",
         F.col("other_id").alias("companion_id"),
         F.col("baskets").alias("shared_baskets"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.operators.distributions import Distribution
+from basketlab.plans.joins import join_lookup
 from basketlab.plans.staging import materialize
 
 MAX_SIZE_BINS = 50
@@ -53,14 +54,14 @@ def split_by_length(lines: DataFrame, max_lines: int) -> tuple[DataFrame, DataFr
     if long_orders.isEmpty():
         return lines, None
     return (
-        lines.join(long_orders, "order_id", "left_anti"),
-        lines.join(long_orders, "order_id", "left_semi"),
+        join_lookup(lines, long_orders, "order_id", "left_anti"),
+        join_lookup(lines, long_orders, "order_id", "left_semi"),
     )
 
 
 def multi_item_lines(lines: DataFrame) -> DataFrame:
     """The lines of orders that have at least two lines."""
-    return lines.join(_orders_with(lines, F.col("count") == 1), "order_id", "left_anti")
+    return join_lookup(lines, _orders_with(lines, F.col("count") == 1), "order_id", "left_anti")
 
 
 def multi_item_baskets(

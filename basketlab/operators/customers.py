@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlab.operators.orders import GAP, gap_days
 from basketlab.operators.products import line_totals, named_departments, pooled_reorder_rate
-from basketlab.operators.purchases import lines_with_users
+from basketlab.operators.purchases import lines_with_products, lines_with_users
 from basketlab.plans.medians import aggregate_with_median
 from basketlab.plans.ranking import top_rows_per_group
 
@@ -53,7 +53,7 @@ def purchase_volume(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Per customer with lines: their number, lines per order that has any, and the mean flag."""
     per_order = lines.groupBy("order_id").agg(*line_totals())
     return (
-        lines_with_users(per_order, orders)
+        per_order.join(orders, "order_id")
         .groupBy("user_id")
         .agg(
             F.sum("line_count").alias("total_items_purchased_prior"),
@@ -100,7 +100,7 @@ def favorite_aisles(
     lines: DataFrame, orders: DataFrame, products: DataFrame, aisles: DataFrame, k: int = 3
 ) -> DataFrame:
     """Each customer's ``k`` most shopped aisles, with their share of the customer's lines."""
-    shelved = lines.join(products.where(F.col("aisle_id").isNotNull()), "product_id")
+    shelved = lines_with_products(lines, products, "aisle_id").where(F.col("aisle_id").isNotNull())
     all_aisles = F.sum("line_count").over(Window.partitionBy("user_id"))
     per_aisle = (
         lines_with_users(shelved, orders)

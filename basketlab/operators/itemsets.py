@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlab.operators.affinity import CHANCE_BASKETS
 from basketlab.operators.baskets import basket_lines, count_baskets
 from basketlab.operators.pairs import common_products
-from basketlab.plans.joins import join_summary, stack
+from basketlab.plans.joins import join_lookup, join_summary, stack
 from basketlab.plans.staging import materialize
 
 
@@ -51,8 +51,7 @@ def _baskets_of_common_products(lines: DataFrame, at_least: int) -> DataFrame:
     """
     by_rarity = F.sort_array(F.collect_set(F.struct("line_count", "product_id")))["product_id"]
     return materialize(
-        basket_lines(lines)
-        .join(common_products(lines, at_least), "product_id")
+        join_lookup(basket_lines(lines), common_products(lines, at_least), "product_id")
         .groupBy("order_id")
         .agg(by_rarity.alias("tail"))
         .select(F.array().cast("array<bigint>").alias("prefix"), "tail", F.lit(1).alias("baskets"))

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.numeric import finite_or_null, nan_to_null
 from basketlab.operators.distributions import Distribution
+from basketlab.plans.joins import join_lookup
+from basketlab.plans.staging import materialize
 
 GAP = "days_since_prior_order"
 NO_GAP = -1.0
@@ -33,6 +35,12 @@ def users_with_order(orders: DataFrame, *eval_sets: str) -> DataFrame:
     return orders.where(F.col("eval_set").isin(*eval_sets)).select("user_id").distinct()
 
 
+def orders_of(users: DataFrame, orders: DataFrame) -> DataFrame:
+    """All orders of the users who occur in ``users``."""
+    wanted = materialize(users.select("user_id").distinct())
+    return join_lookup(orders, wanted, "user_id", "left_semi")
+
+
 def mark_first_orders(orders: DataFrame) -> DataFrame:
     """Add a gap column that holds -1 where the gap is missing, as it is on first orders."""
     filled = F.coalesce(gap_days(), F.lit(NO_GAP))

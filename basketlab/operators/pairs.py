@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketlab.operators.baskets import MAX_BLOCK, basket_lines, split_by_length
 from basketlab.operators.products import REPORT_LENGTH
-from basketlab.plans.joins import join_summary
+from basketlab.plans.joins import join_lookup, join_summary
 from basketlab.plans.ranking import top_rows
 from basketlab.plans.sizing import task_count
 from basketlab.plans.staging import materialize
@@ -63,7 +63,7 @@ def shared_basket_counts(lines: DataFrame, at_least: int, max_block: int = MAX_B
     """
     items = basket_lines(lines)
     if at_least > 1:
-        items = items.join(common_products(items, at_least), "product_id", "left_semi")
+        items = join_lookup(items, common_products(items, at_least), "product_id", "left_semi")
     short, long = split_by_length(items, max_block)
 
     block = F.collect_set("product_id")

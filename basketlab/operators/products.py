@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.numeric import sum_or_zero
-from basketlab.operators.purchases import lines_with_users
+from basketlab.operators.purchases import lines_with_products, lines_with_users
 from basketlab.plans.ranking import numbered_report, top_rows
 
 REPORT_LENGTH = 15
@@ -156,7 +156,8 @@ def department_demand_by_time(
     """Lines and orders of each department in each hour of the week, and that hour's share."""
     hour_of_week = ["order_dow", "order_hour_of_day"]
     per_order = (
-        lines.join(products.where(F.col("department_id").isNotNull()), "product_id")
+        lines_with_products(lines, products, "department_id")
+        .where(F.col("department_id").isNotNull())
         .groupBy("order_id", "department_id")
         .count()
     )

@@ -1,14 +1,12 @@
-"""Joins that put order lines into context: who bought, when, and from which shelf.
-
-Lines meet a table with a unique key in each of them, so an oversized order or a best seller is a
-skewed join partition, which adaptive execution splits.
-"""
+"""Joins that put order lines into context: who bought, when, and from which shelf."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
 from basketlab.operators.orders import GAP, gap_days
+from basketlab.plans.joins import join_lookup
+from basketlab.plans.staging import materialize
 from basketlab.schemas import ORDER_LINES, ORDERS, PRODUCTS
 
 CATALOG_COLUMNS = [*PRODUCTS.names, "aisle", "department"]
@@ -22,14 +20,17 @@ def product_catalog(products: DataFrame, aisles: DataFrame, departments: DataFra
 
 def lines_with_users(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``user_id`` and ``order_number``. With ``how="left"`` lines of unknown orders stay."""
-    return lines.join(orders.select("order_id", "user_id", "order_number"), "order_id", how)
+    return join_lookup(lines, orders.select("order_id", "user_id", "order_number"), "order_id", how)
+
+
+def lines_with_products(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
+    """The lines whose product is in ``products``, with the named columns of it."""
+    how = "inner" if columns else "left_semi"
+    return join_lookup(lines, products.select("product_id", *columns), "product_id", how)
 
 
 def purchase_details(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every line of a known order with that order's columns and its product's, if it has one."""
-    columns = dict.fromkeys([*ORDERS.names, *ORDER_LINES.names, *CATALOG_COLUMNS])
-    return (
-        lines.join(orders.withColumn(GAP, gap_days()), "order_id")
-        .join(catalog, "product_id", "left")
-        .select(*columns)
-    )
+    timed = join_lookup(lines, orders.withColumn(GAP, gap_days()), "order_id")
+    detailed = join_lookup(timed, materialize(catalog), "product_id", "left", keys_from=lines)
+    return detailed.select(*dict.fromkeys([*ORDERS.names, *ORDER_LINES.names, *CATALOG_COLUMNS]))

@@ -11,7 +11,8 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 from basketlab.functions.numeric import sum_or_zero
 from basketlab.operators.orders import gap_days
 from basketlab.operators.purchases import lines_with_users
-from basketlab.plans.joins import join_summary, stack
+from basketlab.plans.joins import join_lookup, stack
+from basketlab.plans.staging import materialize
 from basketlab.schemas import PAIR_KEYS
 
 # Referring table, id column, and the table in which that id should exist.
@@ -58,11 +59,12 @@ def dangling_ids(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def reorder_flag_audit(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Lines whose ``reordered`` flag is missing or contradicts the customer's earlier orders."""
-    purchases = lines_with_users(lines.where(F.col("product_id").isNotNull()), orders)
+    named = lines.where(F.col("product_id").isNotNull()).drop("add_to_cart_order")
+    purchases = materialize(lines_with_users(named, orders))
     first_bought = purchases.groupBy(*PAIR_KEYS).agg(F.min("order_number").alias("first_number"))
     expected = (F.col("order_number") > F.col("first_number")).cast("int")
     return (
-        join_summary(purchases, first_bought, PAIR_KEYS)
+        join_lookup(purchases, first_bought, PAIR_KEYS)
         .withColumn("expected_flag", expected)
         .where(~F.col("reordered").eqNullSafe(F.col("expected_flag")))
         .select("order_id", "user_id", "order_number", "product_id", "reordered", "expected_flag")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlab.functions.numeric import finite_or_null
 from basketlab.operators.baskets import basket_lines
 from basketlab.operators.orders import GAP
+from basketlab.plans.joins import join_lookup
 from basketlab.plans.medians import aggregate_with_median
 from basketlab.plans.ordered import with_running_totals
 from basketlab.plans.staging import materialize
@@ -63,8 +64,7 @@ def _intervals(lines: DataFrame, orders: DataFrame, orders_per_stretch: int) ->
     previous_day = F.coalesce(F.get("bought_on", F.col("index") - 1), "carried")
     repeat_no = F.col("before") + F.col("index")
     return (
-        basket_lines(lines)
-        .join(materialize(order_days(orders)), "order_id")
+        join_lookup(basket_lines(lines), materialize(order_days(orders)), "order_id")
         .groupBy(*PAIR_KEYS, stretch)
         .agg(bought_on.alias("bought_on"))
         .withColumns({"carried": carried, "before": purchases_before})

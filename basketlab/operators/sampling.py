@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketlab.functions.draws import DEFAULT_SEED, uniform
 from basketlab.operators.baskets import basket_sizes
 from basketlab.plans.exact_draw import among_drawn
+from basketlab.plans.joins import join_lookup
 from basketlab.plans.staging import materialize
 from basketlab.schemas import ORDER_LINES
 
@@ -36,4 +37,4 @@ def draw_baskets(
     """The lines of ``at_most`` multi-item baskets drawn uniformly, or of all if there are fewer."""
     eligible = materialize(basket_sizes(lines).where(F.col("basket_size") >= 2).select("order_id"))
     drawn = eligible.where(among_drawn(eligible, ["order_id"], at_most, "basket draw", seed))
-    return lines.join(materialize(drawn), "order_id", "left_semi")
+    return join_lookup(lines, materialize(drawn), "order_id", "left_semi")

@@ -1,5 +1,5 @@
 """Plan shapes shared by the operators, each safe when one key holds much of a table.
 
 No table is assumed to be small. A join side is broadcast only after Spark has compared its size
-with ``spark.sql.autoBroadcastJoinThreshold``, or after its rows were counted.
+with ``spark.sql.autoBroadcastJoinThreshold``, or if its rows were counted or have a bound.
 """

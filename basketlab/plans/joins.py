@@ -1,15 +1,48 @@
-"""Ways of combining tables."""
+"""Joins in which many rows meet one row per key, although a few keys may hold most of them."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketlab.plans.sizing import shuffle_width
+
 MAX_BROADCAST_ROWS = 500_000
 
+_SAMPLE_RATE = 0.002
+_FEWEST_SAMPLED_ROWS = 10
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | list[str],
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """Join ``rows`` to a ``lookup`` with one row per integer key; any join but a right or full one.
+
+    Unless the lookup is small enough for Spark to broadcast, a sample shows which keys would fill
+    a task by themselves. Their rows are joined where they lie, to a broadcast of just those keys,
+    and only the others are shuffled. Adaptive execution goes by compressed bytes, in which a mass
+    of similar rows looks harmless.
+
+    The sample is taken from ``rows``, or from ``keys_from`` if that has the same keys and is
+    cheaper to read. It affects only the plan, never the result.
+    """
+    keys = [on] if isinstance(on, str) else on
+    fingerprint = F.xxhash64(*[F.col(key).cast("long") for key in keys])
+    source = rows if keys_from is None else keys_from
+    hot = [] if _fits_broadcast(lookup) else _hot_values(source, fingerprint)
+    if not hot:
+        return rows.join(lookup, on, how)
+    is_hot = fingerprint.isin(hot)
+    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
+    return rows.where(~is_hot).join(lookup, on, how).unionByName(in_place)
+
 
 def join_summary(
     rows: DataFrame,
@@ -18,7 +51,7 @@ def join_summary(
     how: str = "inner",
     counted_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a narrow table that was just grouped by the join key, tolerating hot keys.
+    """Join ``rows`` that are not worth sampling to a narrow table just grouped by the join key.
 
     Adaptive execution splits a hot key over many tasks only if both sides come straight from a
     shuffle. A fresh aggregate would be joined where it lies, so it is moved first. If the caller
@@ -32,3 +65,20 @@ def join_summary(
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of several tables that have the same column names."""
     return reduce(DataFrame.unionByName, tables)
+
+
+def _fits_broadcast(table: DataFrame) -> bool:
+    """Whether the size that ``explain("cost")`` shows is within the session's threshold."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
+def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+    """The values that hold half a task's share of the rows, so at most two per task."""
+    most = 2 * shuffle_width(rows.sparkSession)
+    counts = rows.sample(_SAMPLE_RATE, seed=0).select(value.alias("value")).rollup("value").count()
+    largest = counts.where(F.col("count") >= _FEWEST_SAMPLED_ROWS).orderBy(F.desc("count"))
+    sampled = dict(largest.take(most + 1))
+    total = sampled.pop(None, 0)
+    return [value for value, count in sampled.items() if count * most >= total]

@@ -16,14 +16,18 @@ def task_count(spark: SparkSession, work: float, work_per_task: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(work / work_per_task))
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, but at least one per core."""
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by ``keys`` at the session's full width, ahead of a step that multiplies rows.
 
     The count is explicit because adaptive execution would merge partitions that look small.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(configured, spark.sparkContext.defaultParallelism), *keys)
+    return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
 def learning_tasks(spark: SparkSession, row_count: int) -> int:

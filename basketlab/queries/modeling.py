@@ -11,9 +11,8 @@ from basketlab.jobs import training
 from basketlab.modeling import metrics, training_sets
 from basketlab.modeling.baseline import RecencyRule
 from basketlab.operators.features import user_features, user_order_counts, user_product_history
-from basketlab.operators.orders import TRAIN, users_with_order
+from basketlab.operators.orders import TRAIN, orders_of, users_with_order
 from basketlab.operators.products import product_reorder_rate, product_sales
-from basketlab.plans.joins import join_summary
 from basketlab.plans.staging import new_work_folder
 from basketlab.queries.sql_parts import LABELLED_HISTORY, PRODUCT_RATES, USER_FEATURES
 from basketlab.schemas import PAIR_KEYS
@@ -186,8 +185,7 @@ def predict_test_user_reorders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _labelled_pairs(tables: GroceryTables) -> DataFrame:
-    judged = users_with_order(tables.orders, TRAIN)
-    their_orders = join_summary(tables.orders, judged, "user_id", "left_semi")
+    their_orders = orders_of(users_with_order(tables.orders, TRAIN), tables.orders)
     return user_product_history(tables.prior_lines, their_orders).select(PAIR_KEYS)
 
 

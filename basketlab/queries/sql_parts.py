@@ -58,15 +58,13 @@ BASKET_SIZES = """sizes AS (
     SELECT order_id, count(product_id) AS basket_size FROM prior_lines GROUP BY ALL
 )"""
 
-LINE_PAIRS = """numbered_lines AS MATERIALIZED (
-    SELECT order_id, product_id, row_number() OVER () AS line
-    FROM prior_lines WHERE product_id IS NOT NULL
+LINE_PAIRS = """quantities AS (
+    SELECT order_id, product_id, count(*) AS n FROM prior_lines GROUP BY ALL
 ), line_pairs AS (
-    SELECT least(a.product_id, b.product_id) AS product_a,
-        greatest(a.product_id, b.product_id) AS product_b,
-        count(*) AS pair_count
-    FROM numbered_lines a JOIN numbered_lines b ON a.order_id = b.order_id AND a.line < b.line
-    GROUP BY ALL
+    SELECT a.product_id AS product_a, b.product_id AS product_b,
+        sum(if(a.product_id = b.product_id, a.n * (a.n - 1) // 2, a.n * b.n))::BIGINT AS pair_count
+    FROM quantities a JOIN quantities b ON a.order_id = b.order_id AND a.product_id <= b.product_id
+    GROUP BY ALL HAVING pair_count > 0
 )"""
 
 SHARED_BASKETS = """items AS (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlab.functions.draws import DEFAULT_SEED
 from basketlab.modeling.factors import best_matches, factorize
 from basketlab.operators.pairs import both_directions, shared_basket_counts
-from basketlab.operators.purchases import lines_with_users
+from basketlab.operators.purchases import lines_with_products, lines_with_users
 from basketlab.plans.ranking import top_rows_per_group
 from basketlab.plans.sizing import spread
 from basketlab.plans.staging import materialize
@@ -22,7 +22,7 @@ def cross_sell_suggestions(
 
     Each owned product votes for its closest ``neighbors`` with the baskets that they share.
     """
-    listed = lines.join(products, "product_id", "left_semi")
+    listed = lines_with_products(lines, products)
     closest = top_rows_per_group(
         both_directions(shared_basket_counts(listed, at_least=1)),
         ["product_id"],
@@ -60,7 +60,7 @@ def taste_recommendations(
     A product that nobody has bought scores 0 for everyone.
     """
     purchases = materialize(
-        lines_with_users(lines.join(products, "product_id", "left_semi"), orders)
+        lines_with_users(lines_with_products(lines, products), orders)
         .groupBy(*PAIR_KEYS)
         .agg(F.log1p(F.count("*")).alias("strength"))
     )

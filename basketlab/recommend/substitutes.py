@@ -9,6 +9,7 @@ from basketlab.functions.draws import DEFAULT_SEED
 from basketlab.functions.numeric import zero_if_null
 from basketlab.modeling.factors import best_matches, factorize
 from basketlab.operators.affinity import product_affinities, strongly_linked
+from basketlab.operators.purchases import lines_with_products
 from basketlab.plans.staging import materialize
 
 
@@ -22,7 +23,7 @@ def substitute_products(
     bought together keep the same company too, but complete rather than replace each other, so
     they are passed over. A product without a department or without any company gets no row.
     """
-    affinities = product_affinities(lines.join(products, "product_id", "left_semi"), more_than=0)
+    affinities = product_affinities(lines_with_products(lines, products), more_than=0)
     vectors, _ = factorize(materialize(_company(affinities)), rank, seed=seed)
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
     pools = products.select("product_id", F.col("department_id").alias("pool")).dropna()

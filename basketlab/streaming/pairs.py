@@ -7,6 +7,7 @@ from pyspark.sql.types import LongType
 
 from basketlab.operators.baskets import basket_lines
 from basketlab.operators.pairs import PAIR, product_pair_counts
+from basketlab.plans.joins import join_lookup
 from basketlab.plans.staging import materialize
 from basketlab.schemas import schema_of
 from basketlab.sources.batch_tables import AppendTable, KeyedTable
@@ -29,7 +30,7 @@ def maintain_pair_counts(lines: DataFrame, destination: Destination) -> LiveTabl
     def apply_batch(arrived: DataFrame, batch_name: str) -> bool:
         if not counts.has(batch_name):
             its_orders = materialize(arrived.select("order_id").distinct(), spark)
-            counted = materialize(seen.read().join(its_orders, "order_id", "left_semi"))
+            counted = materialize(join_lookup(seen.read(), its_orders, "order_id", "left_semi"))
             counts.add(product_pair_counts(arrived, counted), batch_name)
         # The lines are recorded last, so that a batch that is run again never meets itself.
         return seen.append(arrived, batch_name)

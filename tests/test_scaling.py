@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketlab.operators import baskets, features, products, purchases, quality
-from basketlab.plans.joins import MAX_BROADCAST_ROWS, join_summary
+from basketlab.plans.joins import MAX_BROADCAST_ROWS, join_lookup, join_summary
 from basketlab.plans.staging import materialize
 from basketlab.queries import customers, modeling, recommendations
+from tests.compare import assert_same_table
 
 
 def executed_plan(table):
@@ -16,11 +17,12 @@ def executed_plan(table):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Nothing is small enough to broadcast, and kilobytes count as a skewed partition."""
+    """No table is broadcast, no files share a task, and kilobytes count as a skewed partition."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.shuffle.partitions": "32",
+            "spark.sql.files.maxPartitionBytes": "4m",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
         }
@@ -48,19 +50,28 @@ def many_orders(spark):
     return materialize(spark.range(5000).withColumns(columns))
 
 
-def test_a_hot_order_is_split_when_lines_meet_orders(as_if_large, hot_lines, many_orders):
-    assert "skew=true" in executed_plan(features.user_product_history(hot_lines, many_orders))
+def largest_task_share(table):
+    sizes = [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
 
 
-def test_a_hot_order_is_split_when_lines_meet_their_own_counts(as_if_large, hot_lines):
-    lone_line = hot_lines.limit(1).withColumn("order_id", F.lit(-1).cast("long"))
-    lines = materialize(hot_lines.unionByName(lone_line))
-    assert "skew=true" in executed_plan(baskets.multi_item_lines(lines))
+def test_no_task_gets_all_lines_of_a_hot_order(as_if_large, configure, hot_lines, many_orders):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    assert largest_task_share(hot_lines.join(many_orders, "order_id")) > 1 / 3
+    assert largest_task_share(purchases.lines_with_users(hot_lines, many_orders)) < 0.1
+    assert largest_task_share(baskets.multi_item_lines(hot_lines)) < 0.1
+    assert largest_task_share(quality.reorder_flag_audit(hot_lines, many_orders)) < 0.1
 
 
-def test_a_hot_pair_is_split_in_the_flag_audit(as_if_large, hot_lines, many_orders):
-    plan = executed_plan(quality.reorder_flag_audit(hot_lines, many_orders))
-    assert "SortMergeJoin(skew=true) [user_id" in plan
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_splitting_off_hot_keys_changes_no_row(as_if_large, hot_lines, many_orders, how):
+    order_id = F.col("order_id")
+    hot_null_or_unknown = F.when(order_id < 3000, order_id).when(order_id < 4000, -1).cast("int")
+    lines = hot_lines.withColumn("order_id", hot_null_or_unknown)
+    orders = many_orders.where("order_id % 7 != 1")
+    joined = join_lookup(lines, orders, "order_id", how)
+    assert "BroadcastHashJoin" in executed_plan(joined)
+    assert_same_table(joined, lines.join(orders, "order_id", how))
 
 
 def test_a_summary_is_broadcast_only_if_its_rows_were_counted_and_few(as_if_large, hot_lines):

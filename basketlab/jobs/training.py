@@ -68,7 +68,7 @@ def prepare_scoring(
     store = FeatureStore(tables.spark, f"{output_folder}/features", "parquet")
     model_path = f"{output_folder}/model"
     export_model_features(tables, store)
-    train_model(assemble_training_set(tables, store), model_path, recipe)
+    ReorderModel.fit(materialize(assemble_training_set(tables, store)), recipe, model_path)
     return store, model_path
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.draws import DEFAULT_SEED
 from basketlab.functions.numeric import finite_or_null, zero_if_null
+from basketlab.operators.baskets import basket_lines
 from basketlab.operators.orders import TRAIN, users_with_order
 from basketlab.operators.purchases import lines_with_users
 from basketlab.plans.exact_draw import among_drawn
@@ -22,15 +23,20 @@ from basketlab.sources.feature_store import with_current_names
 TRAINING_SPLIT, VALIDATION_SPLIT = "train", "validation"
 
 
+def next_purchases(train_lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The distinct users and products of the train orders."""
+    train_orders = orders.where(F.col("eval_set") == TRAIN)
+    return lines_with_users(basket_lines(train_lines), train_orders).select(PAIR_KEYS).distinct()
+
+
 def label_history(history: DataFrame, orders: DataFrame, train_lines: DataFrame) -> DataFrame:
     """Add the label: 1 if the product is in one of the user's train orders, 0 if it is not.
 
     It is null for a user without a train order, whose next purchases are unknown.
     """
-    train_orders = orders.where(F.col("eval_set") == TRAIN)
     labelled = users_with_order(orders, TRAIN).withColumn("miss", F.lit(0))
-    bought = lines_with_users(train_lines, train_orders).select(PAIR_KEYS).distinct()
-    with_hits = history.join(bought.withColumn("hit", F.lit(1)), PAIR_KEYS, "left")
+    bought = next_purchases(train_lines, orders).withColumn("hit", F.lit(1))
+    with_hits = history.join(bought, PAIR_KEYS, "left")
     return join_summary(with_hits, labelled, "user_id", "left").select(
         *history.columns, F.coalesce("hit", "miss").alias(LABEL)
     )

@@ -41,12 +41,12 @@ def product_pair_counts(
     short, long = split_by_length(items, max_block)
     is_old = F.col("is_old")
 
-    new = F.collect_list(F.when(~is_old, F.col("product_id")))
-    old = F.collect_list(F.when(is_old, F.col("product_id")))
-    parts = _within_blocks(
-        short.groupBy("order_id").agg(new.alias("leaders"), F.concat(new, old).alias("block")),
-        with_itself=False,
+    blocks = short.groupBy("order_id").agg(
+        F.collect_list(F.when(~is_old, F.col("product_id"))).alias("new"),
+        F.collect_list(F.when(is_old, F.col("product_id"))).alias("old"),
     )
+    blocks = blocks.withColumn("block", F.concat("new", "old"))
+    parts = _within_blocks(blocks, leaders="new", with_itself=False)
     if long is not None:
         quantities = long.groupBy("order_id", "product_id").agg(
             F.count("*").alias("lines"), F.count_if(is_old).alias("old_lines")
@@ -66,11 +66,8 @@ def shared_basket_counts(lines: DataFrame, at_least: int, max_block: int = MAX_B
         items = join_lookup(items, common_products(items, at_least), "product_id", "left_semi")
     short, long = split_by_length(items, max_block)
 
-    block = F.collect_set("product_id")
-    parts = _within_blocks(
-        short.groupBy("order_id").agg(block.alias("leaders"), block.alias("block")),
-        with_itself=True,
-    )
+    blocks = short.groupBy("order_id").agg(F.collect_set("product_id").alias("block"))
+    parts = _within_blocks(blocks, leaders="block", with_itself=True)
     if long is not None:
         parts = parts.unionByName(_between_tiles(long.distinct(), F.lit(1), max_block))
     counts = parts.groupBy(*PAIR).agg(F.sum("weight").alias("baskets"))
@@ -104,11 +101,11 @@ def both_directions(pairs: DataFrame) -> DataFrame:
     return pairs.where(a != b).select(F.inline(directions), "*").drop(*PAIR)
 
 
-def _within_blocks(blocks: DataFrame, with_itself: bool) -> DataFrame:
+def _within_blocks(blocks: DataFrame, leaders: str, with_itself: bool) -> DataFrame:
     """Pair each of the ``leaders``, with which a ``block`` begins, with the entries after it."""
     first_partner = F.col("index") + (1 if with_itself else 2)
     return (
-        blocks.select("block", F.posexplode("leaders").alias("index", "a"))
+        blocks.select("block", F.posexplode(leaders).alias("index", "a"))
         .select("a", F.explode(F.slice("block", first_partner, F.size("block"))).alias("b"))
         .select(*_weighted_pair(F.col("a"), F.col("b"), F.lit(1)))
     )

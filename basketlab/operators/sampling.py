@@ -6,24 +6,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.draws import DEFAULT_SEED, uniform
-from basketlab.operators.baskets import basket_sizes
+from basketlab.operators.baskets import MAX_BLOCK, basket_sizes, split_by_length
 from basketlab.plans.exact_draw import among_drawn
 from basketlab.plans.joins import join_lookup
+from basketlab.plans.sizing import spread
 from basketlab.plans.staging import materialize
-from basketlab.schemas import ORDER_LINES
 
 LINE_SAMPLE_RATE = 0.05
 MAX_SAMPLED_BASKETS = 50_000
 
+_COPIES_PER_CHUNK = 65_536
+
 
 def sample_lines(
     lines: DataFrame, rate: float = LINE_SAMPLE_RATE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Keep each line with probability ``rate``, as a filter on the scan.
+    """Keep each line with probability ``rate``. Baskets are thinned, not kept whole.
 
-    Baskets are thinned, not kept whole. Exact copies of a line stay or go together.
+    A line is drawn by its values, so no line of an ordinary order has to be shuffled; its few
+    exact copies share one draw. In a long order copies could be numerous enough to tilt the whole
+    sample, so there they are numbered and drawn one by one.
     """
-    return lines.where(uniform("line sample", ORDER_LINES.names, seed) < rate)
+    short, long = split_by_length(lines, MAX_BLOCK)
+    sample = short.where(uniform("line sample", lines.columns, seed) < rate)
+    if long is None:
+        return sample
+    draw = uniform("line sample", [*lines.columns, "copy_no"], seed)
+    return sample.unionByName(_numbered_copies(long).where(draw < rate).drop("copy_no"))
 
 
 def sample_orders(lines: DataFrame, rate: float, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -38,3 +47,13 @@ def draw_baskets(
     eligible = materialize(basket_sizes(lines).where(F.col("basket_size") >= 2).select("order_id"))
     drawn = eligible.where(among_drawn(eligible, ["order_id"], at_most, "basket draw", seed))
     return join_lookup(lines, materialize(drawn), "order_id", "left_semi")
+
+
+def _numbered_copies(lines: DataFrame) -> DataFrame:
+    """Add ``copy_no`` to equal rows. They are counted, then unfolded in chunks by many tasks."""
+    firsts = F.sequence(F.lit(1), "count", F.lit(_COPIES_PER_CHUNK))
+    chunks = lines.groupBy(*lines.columns).count().withColumn("first", F.explode(firsts))
+    last = F.least("count", F.col("first") + _COPIES_PER_CHUNK - 1)
+    return spread(chunks, *lines.columns, "first").select(
+        *lines.columns, F.explode(F.sequence("first", last)).alias("copy_no")
+    )

@@ -41,7 +41,7 @@ def enable_checkpoints(spark: SparkSession) -> None:
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
     """A location in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/basketlab/{purpose}-{uuid.uuid4().hex}"
+    return f"{_work_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -64,10 +64,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     Results must be written elsewhere before then.
     """
-    folder = new_work_folder(spark, "scratch")
-    token = _scope_folder.set(folder)
-    try:
-        yield
-    finally:
-        _scope_folder.reset(token)
-        StoragePath(spark, folder).remove()
+    with StoragePath(spark, _work_root(spark)).temporary_subfolder() as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
+
+
+def _work_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/basketlab"

@@ -29,9 +29,7 @@ _RULE_SCORES = f"""{LABELLED_HISTORY}, {USER_FEATURES}, scored AS (
 
 def label_history(spark: SparkSession, folder: str) -> DataFrame:
     """The whole history with the label, which is null for users without a train order."""
-    tables = GroceryTables(spark, folder)
-    history = user_product_history(tables.prior_lines, tables.orders)
-    return training_sets.label_history(history, tables.orders, tables.train_lines)
+    return _labelled_history(GroceryTables(spark, folder))
 
 
 LABEL_HISTORY_SQL = f"WITH {LABELLED_HISTORY} SELECT * FROM labelled_history"
@@ -41,7 +39,7 @@ def training_set_full(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled pairs with eight history, user and product features, null where missing."""
     tables = GroceryTables(spark, folder)
     return training_sets.training_set_full(
-        label_history(spark, folder),
+        _labelled_history(tables),
         user_features(tables.orders),
         product_reorder_rate(product_sales(tables.prior_lines)),
     )
@@ -59,8 +57,9 @@ WHERE reordered IS NOT NULL
 
 def training_set_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled pairs with seven history and user features, 0 where missing."""
-    users = user_features(GroceryTables(spark, folder).orders)
-    return training_sets.training_set_holdout(label_history(spark, folder), users)
+    tables = GroceryTables(spark, folder)
+    users = user_features(tables.orders)
+    return training_sets.training_set_holdout(_labelled_history(tables), users)
 
 
 TRAINING_SET_HOLDOUT_SQL = f"""
@@ -184,20 +183,27 @@ def predict_test_user_reorders(spark: SparkSession, folder: str) -> DataFrame:
     return training.predict_withheld_orders(tables.orders, store, model_path, output_path)
 
 
+def _labelled_history(tables: GroceryTables) -> DataFrame:
+    history = user_product_history(tables.prior_lines, tables.orders)
+    return training_sets.label_history(history, tables.orders, tables.train_lines)
+
+
 def _labelled_pairs(tables: GroceryTables) -> DataFrame:
     their_orders = orders_of(users_with_order(tables.orders, TRAIN), tables.orders)
     return user_product_history(tables.prior_lines, their_orders).select(PAIR_KEYS)
 
 
 def _scored_by_rule(spark: SparkSession, folder: str) -> DataFrame:
-    counts = user_order_counts(GroceryTables(spark, folder).orders)
-    pairs = training_sets.training_set_holdout(label_history(spark, folder), counts)
+    tables = GroceryTables(spark, folder)
+    counts = user_order_counts(tables.orders)
+    pairs = training_sets.training_set_holdout(_labelled_history(tables), counts)
     return RecencyRule().predict(pairs)
 
 
 def _evaluation(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    tables = GroceryTables(spark, folder)
     return training.train_and_evaluate(
-        label_history(spark, folder),
-        user_features(GroceryTables(spark, folder).orders),
+        _labelled_history(tables),
+        user_features(tables.orders),
         new_work_folder(spark, "evaluation"),
     )

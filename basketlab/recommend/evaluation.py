@@ -6,18 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.numeric import sum_or_zero
-from basketlab.operators.baskets import basket_lines
-from basketlab.operators.orders import TRAIN
-from basketlab.operators.purchases import lines_with_users
 from basketlab.schemas import PAIR_KEYS
 
 
-def next_purchases(train_lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """The distinct users and products of the train orders."""
-    train_orders = orders.where(F.col("eval_set") == TRAIN)
-    return lines_with_users(basket_lines(train_lines), train_orders).select(PAIR_KEYS).distinct()
-
-
 def mark_pairs(rows: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
     """Add the flag ``name``: whether the row's user and product are among distinct ``pairs``."""
     marked = rows.join(pairs.select(*PAIR_KEYS, F.lit(True).alias(name)), PAIR_KEYS, "left")

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
 
 from basketlab.functions.numeric import nan_to_null
 from basketlab.schemas import require_columns, schema_of
+from basketlab.sources.paths import StoragePath
 
 # Spellings that may be inferred as numbers. A leading zero marks a code, such as '0042'.
 _WHOLE_NUMBER = r"\A(?:0|-?[1-9][0-9]*)\z"
@@ -30,6 +31,7 @@ _REAL_NUMBER = r"\A(?:NaN|-?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]+)?(?:[eE][-+]?[0-9]
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files in place of an earlier one; missing values are empty fields."""
+    StoragePath(rows.sparkSession, path).require_replaceable()
     rows.write.csv(
         path,
         mode="overwrite",

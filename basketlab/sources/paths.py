@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# How the entries of a table or model that Spark wrote begin.
+_OUTPUT_ENTRIES = ("part-", "_", "metadata", "stages")
+
 
 class StoragePath:
     """A path on any file system that the session can reach: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._name = path
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
@@ -26,6 +34,19 @@ class StoragePath:
         """Create an empty marker file, failing if it exists."""
         self._files.create(self._path, False).close()
 
-    def remove(self) -> None:
-        """Remove a scratch folder that this run created, with all it holds."""
-        self._files.delete(self._path, True)
+    def require_replaceable(self) -> None:
+        """Raise unless the path is free or holds an earlier output, so a typo destroys nothing."""
+        foreign = [name for name in self.children() if not name.startswith(_OUTPUT_ENTRIES)]
+        if foreign:
+            raise FileExistsError(f"{self._name} is not an earlier output: it holds {foreign[0]}")
+
+    @contextmanager
+    def temporary_subfolder(self) -> Iterator[str]:
+        """Make a new subfolder, and remove it with all that it holds when the block ends."""
+        suffix = f"/scratch-{uuid.uuid4().hex}"
+        made_here = self._path.suffix(suffix)
+        self._files.mkdirs(made_here)
+        try:
+            yield self._name + suffix
+        finally:
+            self._files.delete(made_here, True)

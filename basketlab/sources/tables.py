@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketlab.schemas import INPUT_TABLES, SOURCE_TABLES, conform
+from basketlab.sources.paths import StoragePath
 
 logger = logging.getLogger(__name__)
 
@@ -23,6 +24,7 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def store_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a job's output as Parquet in place of an earlier one, and return what was stored."""
+    StoragePath(rows.sparkSession, path).require_replaceable()
     rows.write.parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

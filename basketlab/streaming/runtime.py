@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from basketlab.plans.staging import scratch_scope
 from basketlab.schemas import INPUT_TABLES
+from basketlab.session import session_settings
 from basketlab.sources.batch_tables import KeyedTable
 
-# State grows with the keys, so it lives on disk and only its changes are checkpointed.
+# State grows with the keys, so unless the session says otherwise it lives on disk and only its
+# changes are checkpointed. A stream copies the settings when it starts.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -28,11 +30,13 @@ class Destination:
     """The shared folder in which a stream keeps its table and its progress.
 
     A stream started again on the same folder resumes. With an ``interval`` such as "1 minute" it
-    runs until it is stopped; without one it works off what has arrived and ends.
+    runs until it is stopped; without one it works off what has arrived and ends. The first
+    start fixes the number of ``partitions`` for good; by default it is the session's.
     """
 
     folder: str
     interval: str | None = None
+    partitions: int | None = None
 
     @property
     def table_folder(self) -> str:
@@ -61,6 +65,21 @@ def read_arrivals(
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
+def first_sights(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. Needs the update mode.
+
+    Unlike ``dropDuplicates`` an aggregation merges copies before the shuffle, so that a flood of
+    retries does not land on one task. In a stream, ``current_timestamp`` is the batch's time.
+    """
+    return (
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 def upsert_changes(aggregate: DataFrame, keys: list[str], destination: Destination) -> LiveTable:
     """Run a streaming aggregation and, after each batch, upsert the rows that it changed."""
     table = KeyedTable(aggregate.sparkSession, destination.table_folder, aggregate.schema, keys)
@@ -94,18 +113,8 @@ def start_stream(
         .option("checkpointLocation", f"{destination.folder}/progress")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    with _defaults(spark, STATE_SETTINGS):
+    settings = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    if destination.partitions:
+        settings["spark.sql.shuffle.partitions"] = str(destination.partitions)
+    with session_settings(spark, settings):
         return writer.start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a while the settings that the session leaves open. A stream copies them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from dataclasses import replace
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from basketlab.jobs.training import prepare_scoring
 from basketlab.modeling.classifier import FULL, Recipe
-from basketlab.session import build_session
+from basketlab.session import build_session, session_settings
 from basketlab.sources.feature_store import FeatureStore
 from basketlab.sources.tables import GroceryTables
 from tests import shops
@@ -35,19 +36,8 @@ def spark() -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for the length of one test."""
-    before: dict[str, str | None] = {}
-
-    def apply(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield apply
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as active:
+        yield lambda settings: active.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture

@@ -7,10 +7,10 @@ import numpy as np
 import pytest
 
 from basketlab.modeling.factors import best_matches
+from basketlab.modeling.training_sets import next_purchases
 from basketlab.operators.purchases import lines_with_users
 from basketlab.queries import affinity
 from basketlab.queries.recommendations import latent_taste_recommendations
-from basketlab.recommend.evaluation import next_purchases
 from basketlab.recommend.substitutes import substitute_products
 from basketlab.schemas import PRODUCTS
 from basketlab.sources.tables import GroceryTables

@@ -5,9 +5,11 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from basketlab.operators import baskets, customers, estimates, pairs, sampling
 from basketlab.queries import estimates as queries
+from basketlab.schemas import ORDER_LINES
 from tests.compare import rows_of, run_sql
 
 
@@ -22,6 +24,14 @@ def test_the_line_sample_is_a_repeatable_twentieth(spark, medium, medium_folder)
             assert abs(kept[value] - lines / 20) <= math.sqrt(lines)
 
 
+def test_a_mass_of_exact_copies_is_thinned_like_any_other_lines(spark):
+    copies = spark.range(200_000).select([F.lit(1).alias(name) for name in ORDER_LINES.names])
+    assert sampling.sample_lines(copies, rate=1.0).count() == 200_000
+    kept = sampling.sample_lines(copies).count()
+    assert kept == sampling.sample_lines(copies.repartition(7)).count()
+    assert kept == pytest.approx(10_000, abs=math.sqrt(200_000))
+
+
 def test_drawn_baskets_are_whole_and_typical(medium):
     everything = dict(rows_of(baskets.multi_item_baskets(medium.prior_lines)))
     drawn = rows_of(baskets.multi_item_baskets(sampling.draw_baskets(medium.prior_lines, 5000)))

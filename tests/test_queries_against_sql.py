@@ -6,6 +6,7 @@ import pkgutil
 import pytest
 
 from basketlab import queries
+from basketlab.plans.concurrent import map_concurrently
 from tests.compare import assert_same_table, run_sql
 
 
@@ -18,8 +19,12 @@ def queries_with_sql():
                 yield pytest.param(query, statement, id=query.__name__)
 
 
-@pytest.mark.parametrize("shop", ["small", "odd", "empty"])
 @pytest.mark.parametrize("query, statement", list(queries_with_sql()))
-def test_query_equals_its_sql(spark, request, query, statement, shop):
-    folder = request.getfixturevalue(f"{shop}_folder")
-    assert_same_table(query(spark, folder), run_sql(statement, folder))
+def test_query_equals_its_sql(spark, small_folder, odd_folder, empty_folder, query, statement):
+    def compare(folder):
+        try:
+            assert_same_table(query(spark, folder), run_sql(statement, folder))
+        except AssertionError as difference:
+            raise AssertionError(f"on {folder}: {difference}") from None
+
+    map_concurrently(spark, compare, [small_folder, odd_folder, empty_folder])

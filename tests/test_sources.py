@@ -12,7 +12,7 @@ from basketlab.schemas import ORDER_LINES, ORDERS, PRODUCTS, USER_PRODUCT_HISTOR
 from basketlab.sources.batch_tables import AppendTable, KeyedTable
 from basketlab.sources.csv_files import read_csv_inferred, read_csv_typed, write_csv
 from basketlab.sources.feature_store import FORMATS, FeatureStore
-from basketlab.sources.tables import GroceryTables
+from basketlab.sources.tables import GroceryTables, store_table
 from tests.compare import assert_same_table, rows_of
 
 AMOUNTS = schema_of(key=LongType(), amount=LongType())
@@ -105,6 +105,14 @@ def test_a_table_without_a_column_is_refused(spark, tiny, tmp_path):
         GroceryTables(spark, str(tmp_path)).require("grocery_orders")
 
 
+@pytest.mark.parametrize("write", [write_csv, store_table])
+def test_a_folder_that_is_no_earlier_output_is_never_replaced(tiny, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("keep me")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        write(tiny.products, str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 @pytest.mark.parametrize("file_format", FORMATS)
 def test_feature_tables_are_replaced_and_keep_every_bit(spark, tmp_path, file_format):
     store = FeatureStore(spark, str(tmp_path), file_format)

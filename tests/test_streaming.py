@@ -66,7 +66,8 @@ def test_pair_counts(replay, odd):
     assert_same_table(found, product_pair_counts(odd.prior_lines))
 
 
-def test_traffic(replay, odd, odd_scoring):
+def test_traffic(replay, odd, odd_scoring, configure):
+    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
     known_users = odd_scoring[0].read("user_features")
     known = {row.user_id for row in known_users.collect()}
     hours = defaultdict(list)

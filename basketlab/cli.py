@@ -102,7 +102,7 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     tables, store = _inputs(spark, args)
     history, users = training.labelled_history(tables, store), store.read("user_features")
     stored = training.train_and_evaluate(history, users, args.output, _sized(HOLDOUT, args))
-    return stored["class_report"]
+    return stored["class_report"].orderBy("report_row")
 
 
 def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -127,10 +127,10 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the best and worst products of some users, one JSON line each."""
-    recommender = _recommender(spark, args)
-    for user_id in args.users:
-        top, bottom = recommender.lookup(user_id)
-        print(json.dumps({"user_id": user_id, "top": top, "bottom": bottom}, ensure_ascii=False))
+    asked = spark.createDataFrame([(user_id,) for user_id in args.users], "user_id long")
+    for row in sorted(_recommender(spark, args).answer(asked).collect(), key=lambda r: r.user_id):
+        lists = {"user_id": row.user_id, "top": row.top_names, "bottom": row.bottom_names}
+        print(json.dumps(lists, ensure_ascii=False))
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -145,7 +145,7 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Go from the tables to stored recommendations, resuming an earlier start."""
     return recommendations.run_end_to_end(
         spark, args.tables, args.output, args.stop_after, _sized(FULL, args)
-    )
+    ).orderBy("stage_no")
 
 
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {

@@ -31,3 +31,9 @@ def sum_or_zero(value: Column | str) -> Column:
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     """The quotient, 0 where it is undefined."""
     return zero_if_null(F.try_divide(numerator, denominator))
+
+
+def dot_product(a: Column | str, b: Column | str) -> Column:
+    """The dot product of two arrays of equal length."""
+    terms = F.zip_with(a, b, lambda x, y: x * y)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)

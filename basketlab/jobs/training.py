@@ -55,10 +55,11 @@ def assemble_training_set(tables: GroceryTables, store: FeatureStore) -> DataFra
 
 
 def train_model(training: DataFrame, model_path: str, recipe: Recipe = FULL) -> DataFrame:
-    """Fit on every labelled pair, save the model, and return the pairs as the saved one scores."""
+    """Fit on every labelled pair and save the model; return the pairs as it scores them."""
     training = materialize(training)
-    model = ReorderModel.fit(training, recipe, model_path)
-    return model.predict(training).select(*PAIR_KEYS, LABEL, *_PREDICTION)
+    ReorderModel.fit(training, recipe, model_path)
+    reloaded = ReorderModel(training.sparkSession, model_path)
+    return reloaded.predict(training).select(*PAIR_KEYS, LABEL, *_PREDICTION)
 
 
 def prepare_scoring(

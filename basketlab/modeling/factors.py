@@ -2,42 +2,61 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.functions.draws import DEFAULT_SEED
-from basketlab.plans.ordered import with_running_totals
+from basketlab.functions.draws import DEFAULT_SEED, uniform
+from basketlab.functions.numeric import dot_product
+from basketlab.plans.joins import join_lookup, join_summary
 from basketlab.plans.ranking import top_rows_per_group
-from basketlab.plans.sizing import learning_tasks, spread
-from basketlab.plans.staging import enable_checkpoints, materialize
+from basketlab.plans.sizing import spread
+from basketlab.plans.staging import materialize
 
+RANK = 16
 BLOCK_SIZE = 2048
 
+_NEGLIGIBLE_SHARE = 1e-12
+
 
 def factorize(
-    cells: DataFrame, rank: int, passes: int = 10, seed: int = DEFAULT_SEED
+    cells: DataFrame, rank: int = RANK, passes: int = 3, seed: int = DEFAULT_SEED
 ) -> tuple[DataFrame, DataFrame]:
-    """Vectors for the rows and for the columns of a matrix, by ALS for implicit feedback.
+    """Vectors for the rows and for the columns of a matrix, by a truncated SVD.
 
     ``cells`` has a row id, a column id and a positive strength, and should be a stored table.
-    Each result has the id column and ``vector``. Ids may be of any size, but MLlib allows no
-    more than 2^31 of them on a side.
+    Each result has the id column and ``vector``. Every row weighs the same however many cells it
+    has, and the column vectors carry the singular values.
+
+    The method is the randomized subspace iteration of Halko, Martinsson and Tropp, "Finding
+    Structure with Randomness" (2011). It needs only joins and sums that combine before the
+    shuffle, whereas ALS gathers all cells of a column, say a best seller's buyers, in one task.
     """
     row_id, column_id, strength = cells.columns
-    cell_count = cells.count()
-    if cell_count == 0:
-        no_vector = F.lit(None).cast("array<float>").alias("vector")
-        return cells.select(row_id, no_vector), cells.select(column_id, no_vector)
 
-    rows, columns = _Codes(cells, row_id), _Codes(cells, column_id)
-    enable_checkpoints(cells.sparkSession)
-    learner = ALS(rank=rank, maxIter=passes, implicitPrefs=True, ratingCol=strength, seed=seed)
-    learner.setNumBlocks(learning_tasks(cells.sparkSession, cell_count))
-    model = learner.fit(columns.encode(rows.encode(cells, "user"), "item"))
-    return rows.vectors(model.userFactors), columns.vectors(model.itemFactors)
+    def row_vectors(basis: DataFrame) -> DataFrame:
+        squared_length = F.sum(F.col(strength) ** 2)
+        vector = F.array([total / squared_length for total in _weighted_sums(strength, rank)])
+        return join_lookup(cells, basis, column_id).groupBy(row_id).agg(vector.alias("vector"))
+
+    random_start = F.transform(
+        F.sequence(F.lit(1), F.lit(rank)),
+        lambda axis: uniform("first basis", [column_id, axis], seed) - 0.5,
+    )
+    basis = materialize(cells.select(column_id).distinct().withColumn("vector", random_start))
+    for _ in range(passes):
+        stretched = materialize(
+            cells.join(row_vectors(basis), row_id)
+            .groupBy(column_id)
+            .agg(F.array(_weighted_sums(strength, rank)).alias("vector"))
+        )
+        to_orthonormal, singular_values = _principal_axes(stretched, rank)
+        basis = _transformed(stretched, to_orthonormal)
+    column_vectors = _transformed(stretched, to_orthonormal * singular_values)
+    return materialize(row_vectors(basis)), column_vectors
 
 
 def best_matches(
@@ -52,24 +71,26 @@ def best_matches(
     Both sides of a pool are dealt into blocks of about ``block_size``. A task multiplies one
     block by another and hands on only ``k`` rows per seeker.
     """
+    # A scan of its own, because a cogroup cannot tell apart two sides that share their columns.
     offers = materialize(offers)
     grid = materialize(
         _block_counts(seekers, "seeker", block_size).join(
             _block_counts(offers, "offer", block_size), "pool"
         )
     )
+    with_grid = partial(join_summary, summary=grid, on="pool", counted_rows=grid.count())
     barred_per_block = (
-        barred.join(grid, "pool")
+        with_grid(barred)
         .groupBy("seeker_id", _own_block("offer"))
         .agg(F.collect_list("offer_id").alias("barred"))
     )
     seeker_blocks = (
-        seekers.join(grid, "pool")
+        with_grid(seekers)
         .select("pool", _own_block("seeker"), _every_block("offer"), "seeker_id", "vector")
         .join(barred_per_block, ["seeker_id", "offer_block"], "left")
         .withColumn("barred", F.coalesce("barred", F.array()))
     )
-    offer_blocks = offers.join(grid, "pool").select(
+    offer_blocks = with_grid(offers).select(
         "pool", _every_block("seeker"), _own_block("offer"), "offer_id", "vector"
     )
 
@@ -103,27 +124,29 @@ def best_matches(
     return top_rows_per_group(finalists, ["seeker_id"], [F.desc("score"), "offer_id"], k)
 
 
-class _Codes:
-    """32-bit codes for the ids of one side: the ids themselves if they fit, else their ranks."""
+def _weighted_sums(weight: str, rank: int) -> list[Column]:
+    """Aggregates: each component of ``vector`` times ``weight``."""
+    return [F.expr(f"sum(`{weight}` * vector[{axis}])") for axis in range(rank)]
 
-    def __init__(self, cells: DataFrame, name: str) -> None:
-        self._name = name
-        self._ranks = None
-        if cells.where(F.col(name).try_cast("int").isNull()).count():
-            ids = cells.select(name).distinct().withColumn("id", F.lit(1))
-            self._ranks = materialize(with_running_totals(ids, [], [name], ["id"]))
 
-    def encode(self, cells: DataFrame, code_name: str) -> DataFrame:
-        if self._ranks is None:
-            return cells.withColumn(code_name, F.col(self._name))
-        return cells.join(self._ranks.withColumnRenamed("id", code_name), self._name)
+def _principal_axes(vectors: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:
+    """The map that makes the components orthonormal, and the singular values behind them.
 
-    def vectors(self, factors: DataFrame) -> DataFrame:
-        if self._ranks is None:
-            decoded = factors.withColumn(self._name, F.col("id").cast("long"))
-        else:
-            decoded = factors.join(self._ranks, "id")
-        return materialize(decoded.select(self._name, F.col("features").alias("vector")))
+    Both come from the ``rank`` by ``rank`` Gram matrix. Axes that hold nothing are mapped to 0.
+    """
+    components = vectors.select("vector", F.posexplode("vector").alias("axis", "component"))
+    gram = np.zeros((rank, rank))
+    for axis, *sums in components.groupBy("axis").agg(*_weighted_sums("component", rank)).collect():
+        gram[axis] = sums
+    energy, axes = np.linalg.eigh(gram)
+    used = energy > energy.max() * _NEGLIGIBLE_SHARE
+    lengths = np.sqrt(np.where(used, energy, 1.0))
+    return axes * used / lengths, np.sqrt(lengths)
+
+
+def _transformed(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
+    mapped = F.transform(F.lit(matrix.T.tolist()), lambda axis: dot_product(axis, "vector"))
+    return vectors.withColumn("vector", mapped)
 
 
 def _block_counts(side: DataFrame, role: str, block_size: int) -> DataFrame:

@@ -30,17 +30,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
-def learning_tasks(spark: SparkSession, row_count: int) -> int:
-    """Tasks for an iterative learner. Its many stages are short, so few rows get few tasks."""
-    worthwhile = max(1, math.ceil(row_count / _FEWEST_ROWS_PER_LEARNER))
-    return min(task_count(spark, row_count, _MOST_ROWS_PER_LEARNER), worthwhile)
-
-
 def arrange_for_learning(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Spread rows evenly by their unique ``keys``, in an order that the input's does not affect.
 
     MLlib samples by position in a partition, so this makes a seeded fit repeatable on a cluster
-    of a given size.
+    of a given size. A learner's many stages are short, so few rows get few tasks.
     """
-    tasks = learning_tasks(rows.sparkSession, row_count)
+    worthwhile = max(1, math.ceil(row_count / _FEWEST_ROWS_PER_LEARNER))
+    tasks = min(task_count(rows.sparkSession, row_count, _MOST_ROWS_PER_LEARNER), worthwhile)
     return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)

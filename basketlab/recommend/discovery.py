@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.draws import DEFAULT_SEED
-from basketlab.modeling.factors import best_matches, factorize
+from basketlab.modeling.factors import RANK, best_matches, factorize
 from basketlab.operators.pairs import both_directions, shared_basket_counts
 from basketlab.operators.purchases import lines_with_products, lines_with_users
 from basketlab.plans.ranking import top_rows_per_group
@@ -51,7 +51,7 @@ def taste_recommendations(
     orders: DataFrame,
     products: DataFrame,
     k: int = 5,
-    rank: int = 10,
+    rank: int = RANK,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Per customer, the ``k`` new products that best fit a taste learned from all purchases.
@@ -65,7 +65,7 @@ def taste_recommendations(
         .agg(F.log1p(F.count("*")).alias("strength"))
     )
     tastes, traits = factorize(purchases, rank, seed=seed)
-    known_or_neutral = F.coalesce("vector", F.array_repeat(F.lit(0.0).cast("float"), rank))
+    known_or_neutral = F.coalesce("vector", F.array_repeat(F.lit(0.0), rank))
     catalog = products.join(traits, "product_id", "left").withColumn("vector", known_or_neutral)
     one_pool = F.lit(0).alias("pool")
     seeker, offer = F.col("user_id").alias("seeker_id"), F.col("product_id").alias("offer_id")

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.draws import DEFAULT_SEED
-from basketlab.functions.numeric import zero_if_null
-from basketlab.modeling.factors import best_matches, factorize
+from basketlab.functions.numeric import dot_product, zero_if_null
+from basketlab.modeling.factors import RANK, best_matches, factorize
 from basketlab.operators.affinity import product_affinities, strongly_linked
 from basketlab.operators.purchases import lines_with_products
 from basketlab.plans.staging import materialize
 
 
 def substitute_products(
-    lines: DataFrame, products: DataFrame, k: int = 5, rank: int = 16, seed: int = DEFAULT_SEED
+    lines: DataFrame, products: DataFrame, k: int = 5, rank: int = RANK, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Per catalog product, the ``k`` of its department that are bought in the most similar company.
 
@@ -25,9 +25,9 @@ def substitute_products(
     """
     affinities = product_affinities(lines_with_products(lines, products), more_than=0)
     vectors, _ = factorize(materialize(_company(affinities)), rank, seed=seed)
-    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    length = F.sqrt(dot_product("vector", "vector"))
     pools = products.select("product_id", F.col("department_id").alias("pool")).dropna()
-    directions = (
+    directions = materialize(
         vectors.withColumn("length", length)
         .where(F.col("length") > 0)
         .select("product_id", F.transform("vector", lambda x: x / F.col("length")).alias("vector"))

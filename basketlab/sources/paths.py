@@ -17,7 +17,8 @@ class StoragePath:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._name = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self) -> bool:
@@ -28,7 +29,11 @@ class StoragePath:
         """The sorted names of the folder's entries; none if the folder does not exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        entries = self._files.listStatus(self._path)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(entries)
+        # Joined in the JVM, because fetching thousands of entries one by one takes seconds.
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(line.rpartition("/")[2] for line in listing.splitlines())
 
     def touch(self) -> None:
         """Create an empty marker file, failing if it exists."""

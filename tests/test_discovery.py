@@ -6,7 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from basketlab.modeling.factors import best_matches
+from basketlab.modeling.factors import best_matches, factorize
 from basketlab.modeling.training_sets import next_purchases
 from basketlab.operators.purchases import lines_with_users
 from basketlab.queries import affinity
@@ -29,6 +29,18 @@ def owned_by_user(purchases):
     return owned
 
 
+def test_a_matrix_of_low_rank_is_factorized_exactly(spark):
+    matrix = np.random.default_rng(1).integers(1, 9, (20, 4)).astype(float)
+    cells = [(2**40 + row, -column, float(x)) for (row, column), x in np.ndenumerate(matrix)]
+    found = factorize(spark.createDataFrame(cells, "row long, column long, strength double"), 6)
+    rows, columns = (np.array([vector for _, vector in rows_of(side)]) for side in found)
+
+    lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
+    assert rows @ rows.T == pytest.approx(matrix @ matrix.T / (lengths @ lengths.T) ** 2)
+    singular_values = np.linalg.svd(matrix / lengths, compute_uv=False)
+    assert sorted(np.linalg.norm(columns, axis=0)) == pytest.approx([0, 0, *singular_values[::-1]])
+
+
 @pytest.mark.parametrize("block_size", [4, 1000])
 def test_best_matches_equal_a_full_sort(spark, block_size):
     rng = random.Random(6)
@@ -50,8 +62,8 @@ def test_best_matches_equal_a_full_sort(spark, block_size):
         )
         expected += [(seeker, offer, -cost, n) for n, (cost, offer) in enumerate(ranked[:3], 1)]
     found = best_matches(
-        spark.createDataFrame(seekers, "pool int, seeker_id long, vector array<float>"),
-        spark.createDataFrame(offers, "pool int, offer_id long, vector array<float>"),
+        spark.createDataFrame(seekers, "pool int, seeker_id long, vector array<double>"),
+        spark.createDataFrame(offers, "pool int, offer_id long, vector array<double>"),
         spark.createDataFrame(barred, "pool int, seeker_id long, offer_id long"),
         k=3,
         block_size=block_size,

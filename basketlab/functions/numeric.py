@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,3 +38,9 @@ def dot_product(a: Column | str, b: Column | str) -> Column:
     """The dot product of two arrays of equal length."""
     terms = F.zip_with(a, b, lambda x, y: x * y)
     return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def double_array(values: Iterable[float]) -> Column:
+    """A constant array of finite numbers. ``F.lit`` would call the JVM for each of them."""
+    literals = ", ".join(f"{float(value)!r}D" for value in values)
+    return F.expr(f"CAST(array({literals}) AS array<double>)")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.draws import DEFAULT_SEED, uniform
-from basketlab.functions.numeric import dot_product
+from basketlab.functions.numeric import dot_product, double_array
 from basketlab.plans.joins import join_lookup, join_summary
 from basketlab.plans.ranking import top_rows_per_group
 from basketlab.plans.sizing import spread
@@ -38,9 +38,12 @@ def factorize(
     row_id, column_id, strength = cells.columns
 
     def row_vectors(basis: DataFrame) -> DataFrame:
-        squared_length = F.sum(F.col(strength) ** 2)
-        vector = F.array([total / squared_length for total in _weighted_sums(strength, rank)])
-        return join_lookup(cells, basis, column_id).groupBy(row_id).agg(vector.alias("vector"))
+        return (
+            join_lookup(cells, basis, column_id)
+            .groupBy(row_id)
+            .agg(_weighted_sum(strength, rank), F.sum(F.col(strength) ** 2).alias("squares"))
+            .select(row_id, F.transform("vector", lambda x: x / F.col("squares")).alias("vector"))
+        )
 
     random_start = F.transform(
         F.sequence(F.lit(1), F.lit(rank)),
@@ -51,7 +54,7 @@ def factorize(
         stretched = materialize(
             cells.join(row_vectors(basis), row_id)
             .groupBy(column_id)
-            .agg(F.array(_weighted_sums(strength, rank)).alias("vector"))
+            .agg(_weighted_sum(strength, rank))
         )
         to_orthonormal, singular_values = _principal_axes(stretched, rank)
         basis = _transformed(stretched, to_orthonormal)
@@ -124,9 +127,10 @@ def best_matches(
     return top_rows_per_group(finalists, ["seeker_id"], [F.desc("score"), "offer_id"], k)
 
 
-def _weighted_sums(weight: str, rank: int) -> list[Column]:
-    """Aggregates: each component of ``vector`` times ``weight``."""
-    return [F.expr(f"sum(`{weight}` * vector[{axis}])") for axis in range(rank)]
+def _weighted_sum(weight: str, rank: int) -> Column:
+    """Aggregate: the sum of ``weight`` times ``vector``."""
+    components = ", ".join(f"sum(`{weight}` * vector[{axis}])" for axis in range(rank))
+    return F.expr(f"array({components})").alias("vector")
 
 
 def _principal_axes(vectors: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,7 +140,7 @@ def _principal_axes(vectors: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarr
     """
     components = vectors.select("vector", F.posexplode("vector").alias("axis", "component"))
     gram = np.zeros((rank, rank))
-    for axis, *sums in components.groupBy("axis").agg(*_weighted_sums("component", rank)).collect():
+    for axis, sums in components.groupBy("axis").agg(_weighted_sum("component", rank)).collect():
         gram[axis] = sums
     energy, axes = np.linalg.eigh(gram)
     used = energy > energy.max() * _NEGLIGIBLE_SHARE
@@ -145,8 +149,8 @@ def _principal_axes(vectors: DataFrame, rank: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _transformed(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
-    mapped = F.transform(F.lit(matrix.T.tolist()), lambda axis: dot_product(axis, "vector"))
-    return vectors.withColumn("vector", mapped)
+    axes = F.array([double_array(axis) for axis in matrix.T])
+    return vectors.withColumn("vector", F.transform(axes, lambda axis: dot_product(axis, "vector")))
 
 
 def _block_counts(side: DataFrame, role: str, block_size: int) -> DataFrame:

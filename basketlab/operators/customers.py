@@ -101,6 +101,7 @@ def favorite_aisles(
 ) -> DataFrame:
     """Each customer's ``k`` most shopped aisles, with their share of the customer's lines."""
     shelved = lines_with_products(lines, products, "aisle_id").where(F.col("aisle_id").isNotNull())
+    # The window sees one row per aisle, however many lines the customer has.
     all_aisles = F.sum("line_count").over(Window.partitionBy("user_id"))
     per_aisle = (
         lines_with_users(shelved, orders)
@@ -115,5 +116,5 @@ def favorite_aisles(
 
 
 def _commonest(column: str) -> Column:
-    """Aggregate: the most frequent value, the smallest of them on ties."""
+    """Aggregate: the most frequent value, the smallest on ties. Keeps one counter per value."""
     return F.coalesce(F.mode(column, deterministic=True), F.lit(NO_USUAL_VALUE))

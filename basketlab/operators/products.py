@@ -167,6 +167,7 @@ def department_demand_by_time(
         .groupBy("department_id", *hour_of_week)
         .agg(F.sum("count").alias("line_count"), F.count("*").alias("order_count"))
     )
+    # The window sees one row per hour of the week, however many lines the department has.
     whole_week = F.sum("line_count").over(Window.partitionBy("department_id"))
     return per_hour.withColumn("department_share", F.col("line_count") / whole_week)
 

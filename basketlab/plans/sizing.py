@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketlab.plans.staging import enable_checkpoints
+
 _FEWEST_ROWS_PER_LEARNER = 25_000
 _MOST_ROWS_PER_LEARNER = 2_000_000
 
@@ -31,11 +33,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def arrange_for_learning(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
-    """Spread rows evenly by their unique ``keys``, in an order that the input's does not affect.
+    """Checkpoint rows, spread evenly and sorted by their unique ``keys``.
 
     MLlib samples by position in a partition, so this makes a seeded fit repeatable on a cluster
     of a given size. A learner's many stages are short, so few rows get few tasks.
     """
     worthwhile = max(1, math.ceil(row_count / _FEWEST_ROWS_PER_LEARNER))
     tasks = min(task_count(rows.sparkSession, row_count, _MOST_ROWS_PER_LEARNER), worthwhile)
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys)
+    enable_checkpoints(rows.sparkSession)
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).checkpoint()

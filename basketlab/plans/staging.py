@@ -33,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib's iterative learners cut their lineage in the shared folder."""
+    """Make ``checkpoint()`` and MLlib's iterative learners use the shared folder."""
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)

@@ -91,10 +91,10 @@ LEFT JOIN ({CUSTOMER_PURCHASE_VOLUME_SQL}) USING (user_id)
 
 def customer_profile_without_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The profile as it is delivered when the orders have arrived but their lines have not."""
-    line_inputs = ["prior_lines", "products", "departments"]
-    absent = GroceryTables(spark, new_work_folder(spark, "undelivered"), optional=line_inputs)
+    tables = GroceryTables(spark, folder, optional=["prior_lines", "products", "departments"])
+    tables.locations["prior_lines"] = f"{new_work_folder(spark, 'undelivered')}/prior_lines.parquet"
     return customers.customer_profile(
-        absent.prior_lines, GroceryTables(spark, folder).orders, absent.products, absent.departments
+        tables.prior_lines, tables.orders, tables.products, tables.departments
     )
 
 

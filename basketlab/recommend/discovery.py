@@ -33,6 +33,7 @@ def cross_sell_suggestions(
     itself = products.select("product_id", F.col("product_id").alias("other_id"))
     votes = materialize(closest.unionByName(itself, allowMissingColumns=True))
 
+    # A customer owns at most the catalog, so their votes are summed in place and never shuffled.
     owned = lines_with_users(listed, orders).select(PAIR_KEYS).distinct()
     candidates = (
         spread(owned, "user_id")
@@ -59,11 +60,12 @@ def taste_recommendations(
     Repeat purchases add confidence on a logarithmic scale, so staples do not drown the rest.
     A product that nobody has bought scores 0 for everyone.
     """
-    purchases = materialize(
+    strengths = (
         lines_with_users(lines_with_products(lines, products), orders)
         .groupBy(*PAIR_KEYS)
         .agg(F.log1p(F.count("*")).alias("strength"))
     )
+    purchases = materialize(spread(strengths, "user_id").sortWithinPartitions("user_id"))
     tastes, traits = factorize(purchases, rank, seed=seed)
     known_or_neutral = F.coalesce("vector", F.array_repeat(F.lit(0.0), rank))
     catalog = products.join(traits, "product_id", "left").withColumn("vector", known_or_neutral)

@@ -23,8 +23,6 @@ from basketlab.schemas import conform
 from basketlab.sources.paths import StoragePath
 from basketlab.sources.tables import empty_table
 
-STARTING_BATCH = "starting rows"
-
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
@@ -102,7 +100,7 @@ class KeyedTable(_BatchFolder):
 
     def initialize(self, rows: DataFrame) -> bool:
         """Store the starting rows. Return false, having done nothing, if the table has begun."""
-        return not self._batches() and self.upsert(rows, STARTING_BATCH)
+        return not self._batches() and self.upsert(rows, "starting rows")
 
     def upsert(self, rows: DataFrame, batch_name: str) -> bool:
         """Insert or replace rows, one per key. Return false if the batch was applied before."""

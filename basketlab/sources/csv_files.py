@@ -20,13 +20,14 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from basketlab.functions.numeric import nan_to_null
 from basketlab.schemas import require_columns, schema_of
 from basketlab.sources.paths import StoragePath
 
 # Spellings that may be inferred as numbers. A leading zero marks a code, such as '0042'.
 _WHOLE_NUMBER = r"\A(?:0|-?[1-9][0-9]*)\z"
 _REAL_NUMBER = r"\A(?:NaN|-?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)\z"
+# Spellings that a column declared as real may have. A plain cast would also take '7d' for 7.
+_ANY_REAL_NUMBER = r"(?i)\A *[-+]?(?:(?:\d+\.?\d*|\.\d+)(?:e[-+]?\d+)?|inf(?:inity)?) *\z"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -50,14 +51,17 @@ def read_csv_text(spark: SparkSession, path: str, single_line: bool = False) ->
     ``single_line``, a quick parallel scan looks for such records, so that only a table that has
     them is read with one task per file.
     """
-    return spark.read.csv(
-        path,
-        header=True,
-        escape='"',
-        multiLine=not single_line and _has_line_breaks(spark, path),
-        enforceSchema=False,
-        mode="FAILFAST",
-    )
+    reader = spark.read.options(header=True, escape='"', enforceSchema=False, mode="FAILFAST")
+    if single_line or not _has_line_breaks(spark, path):
+        return reader.csv(path)
+    # Left to detect CRLF line ends, the parser would also rewrite those inside quoted text. Told
+    # that lines end with LF, it leaves the CR on every unquoted last field instead.
+    text = reader.csv(path, multiLine=True, lineSep="\n")
+    last = text.columns[-1]
+    if not _has_crlf_header(spark, path):
+        return text
+    trimmed = text.withColumn(last, F.regexp_replace(_column(last), r"\r\z", ""))
+    return trimmed.withColumnRenamed(last, last.removesuffix("\r"))
 
 
 def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -74,11 +78,17 @@ def read_csv_inferred(
     Unlike ``inferSchema``, this never takes zero-padded or overlong codes for numbers.
     """
     text = read_csv_text(spark, path)
-    misfits = text.agg(*[_misfit_counts(_column(name)) for name in text.columns]).first()
-    inferred = {name: _narrowest_type(*counts) for name, counts in zip(text.columns, misfits)}
+    inferred = {field.name: field.dataType for field in infer_types(text)}
     return bind_types(text, schema_of(**{**inferred, **(declared or {})}), path)
 
 
+def infer_types(text: DataFrame) -> StructType:
+    """For each text column, the first of BIGINT, DOUBLE and text that fits all its values."""
+    counts = [_misfit_counts(_column(name)) for name in text.columns]
+    misfits = text.agg(*counts).first() if counts else []
+    return schema_of(**{name: _narrowest_type(*n) for name, n in zip(text.columns, misfits)})
+
+
 def bind_types(text: DataFrame, schema: StructType, what: str) -> DataFrame:
     """Convert text columns to the schema's types. NaN becomes null; an ill-typed value raises."""
     require_columns(text, schema.names, what)
@@ -92,16 +102,20 @@ def _has_line_breaks(spark: SparkSession, path: str) -> bool:
     return quoting.where(quotes % 2 == 1).count() > 0
 
 
+def _has_crlf_header(spark: SparkSession, path: str) -> bool:
+    lines = spark.read.text(path, lineSep="\n")
+    return lines.where(F.col("_metadata.file_block_start") == 0).first().value.endswith("\r")
+
+
 def _converted(field: StructField, what: str) -> Column:
     text = F.nullif(_column(field.name), F.lit(""))
     if isinstance(field.dataType, StringType):
         return text
     complaint = F.lit(f"{what}: {field.name} must be {field.dataType.simpleString()}, but holds ")
-    refusal = F.when(text != "NaN", F.raise_error(F.concat(complaint, text)))
-    value = F.coalesce(text.try_cast(field.dataType), refusal)
+    refusal = F.when(F.lower(text) != "nan", F.raise_error(F.concat(complaint, text)))
     if isinstance(field.dataType, (FloatType, DoubleType)):
-        return nan_to_null(value).cast(field.dataType)
-    return value
+        text = F.when(text.rlike(_ANY_REAL_NUMBER), text)
+    return F.coalesce(text.try_cast(field.dataType), refusal)
 
 
 def _misfit_counts(text: Column) -> Column:

@@ -11,23 +11,30 @@ from basketlab.operators.features import LAST_ORDER_NUMBER, REORDER_COUNT, user_
 from basketlab.plans.staging import materialize, scratch_scope
 from basketlab.schemas import PAIR_KEYS, USER_PRODUCT_HISTORY
 from basketlab.sources.batch_tables import KeyedTable
+from basketlab.sources.buckets import WantedKeys
+from basketlab.sources.feature_store import has_export, read_export
 
+_KEPT = "kept"
 _STORED_HISTORY = StructType([*USER_PRODUCT_HISTORY, StructField("change", StringType())])
 
 
 class StoredHistory:
     """The user-product history as a table that takes in new lines batch by batch.
 
+    The folder may be that of a feature store's history. Batches then build on the export there,
+    and training and scoring see them at once. A batch reads only the buckets of its users.
+
     ``change`` says what the last batch with the pair did to it: 'inserted' or 'updated'. It is
     'kept' for a pair that is still as it was in the starting history.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, _STORED_HISTORY, PAIR_KEYS)
+        self._folder = folder
+        self._table = KeyedTable(spark, folder, _STORED_HISTORY, PAIR_KEYS, bucket_key="user_id")
 
     def start_from(self, history: DataFrame) -> None:
         """Store the history of all lines so far. A table that has begun stays as it is."""
-        self._table.initialize(history.withColumn("change", F.lit("kept")))
+        self._table.initialize(history.withColumn("change", F.lit(_KEPT)))
 
     def merge(self, lines: DataFrame, orders: DataFrame, batch_name: str) -> bool:
         """Fold in new lines, writing only their pairs. Return false for a batch merged before."""
@@ -41,12 +48,17 @@ class StoredHistory:
         }
         with scratch_scope(spark):
             news = materialize(user_product_history(lines, orders), spark)
-            earlier = self._table.rows_for(news).select(
+            earlier = self.read(WantedKeys(news, PAIR_KEYS)).select(
                 *PAIR_KEYS, F.struct(REORDER_COUNT, LAST_ORDER_NUMBER).alias("stored")
             )
             changed = news.join(earlier, PAIR_KEYS, "left").withColumns(merged)
             return self._table.upsert(changed, batch_name)
 
-    def read(self) -> DataFrame:
-        """The current history, equal to one rebuilt from all lines."""
-        return self._table.read()
+    def read(self, wanted: WantedKeys | None = None) -> DataFrame:
+        """The current history, or that of the ``wanted`` keys, as if rebuilt from all lines."""
+        spark = self._table.spark
+        if not has_export(spark, self._folder):
+            return self._table.read(wanted)
+        export = read_export(spark, self._folder, USER_PRODUCT_HISTORY, wanted)
+        export = export.select(*USER_PRODUCT_HISTORY.names, F.lit(_KEPT).alias("change"))
+        return self._table.laid_over(export, wanted)

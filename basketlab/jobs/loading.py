@@ -27,14 +27,17 @@ def load_exports(spark: SparkSession, csv_folder: str, table_folder: str) -> Dat
     """Store the six exports as typed tables, replacing earlier ones, and return their shapes.
 
     A missing file, a missing column or an ill-typed value fails the job. If there are earlier
-    tables, all exports are parsed before the first of them is replaced.
+    tables, all exports are parsed before the first of them is replaced. A folder into which orders
+    or lines have been merged is refused, since a new export may already contain them.
     """
     exports = [
         read_csv_typed(spark, f"{csv_folder}/{EXPORT_FILES[name]}", schema)
         for name, schema in SOURCE_TABLES.items()
     ]
-    locations = GroceryTables(spark, table_folder).locations
-    targets = [locations[name] for name in SOURCE_TABLES]
+    tables = GroceryTables(spark, table_folder)
+    if any(StoragePath(spark, changes).exists() for changes in tables.changes.values()):
+        raise FileExistsError(f"{table_folder} holds merged changes; load into a new folder")
+    targets = [tables.locations[name] for name in SOURCE_TABLES]
     with scratch_scope(spark):
         if any(StoragePath(spark, target).exists() for target in targets):
             exports = map_concurrently(spark, materialize, exports)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -48,6 +48,7 @@ ORDER_LINES = schema_of(
 )
 ORDER_FILE_LINES = schema_of(file_id=LongType(), line_no=LongType(), line_text=StringType())
 REQUESTS = schema_of(request_id=LongType(), user_id=LongType(), requested_at=TimestampNTZType())
+TILL_LINES = schema_of(receipt_id=LongType(), product_id=LongType())
 
 # The six tables that the shop system exports.
 SOURCE_TABLES = {
@@ -62,6 +63,7 @@ INPUT_TABLES = {
     **SOURCE_TABLES,
     "order_files": ORDER_FILE_LINES,
     "recommendation_requests": REQUESTS,
+    "till_lines": TILL_LINES,
 }
 
 USER_PRODUCT_HISTORY = schema_of(
@@ -101,6 +103,12 @@ PAIR_KEYS = ["user_id", "product_id"]
 LABEL = "reordered"
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A table without rows that the optimizer knows to be empty."""
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(nulls).limit(0)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str], what: str) -> None:
     """Raise ``ValueError`` unless ``rows`` has all the named columns. Starts no Spark job."""
     present = rows.columns

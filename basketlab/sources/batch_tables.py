@@ -1,16 +1,19 @@
 """Parquet tables that change by whole, named batches: the sinks of merges and streams.
 
-A batch is written to a new folder and counts once its marker exists in ``_applied``. A stopped
+A batch is written to a new folder, a *run*, and counts once that folder has its marker. A stopped
 write thus leaves the table as it was, a batch offered again is recognized by its name, and stored
 files never change under a reader. A table must have one writer at a time.
+
+Whenever ``fan_in`` runs cover equally many batches they are folded into one. So after ``n`` batches
+a row has been rewritten about ``log(n)`` times, and a read opens about ``log(n)`` runs.
 """
 
 from __future__ import annotations
 
-import uuid
+import json
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
-from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,71 +22,136 @@ from pyspark.sql.types import StructType
 from basketlab.functions.numeric import zero_if_null
 from basketlab.plans.joins import stack
 from basketlab.plans.ranking import top_rows_per_group
-from basketlab.schemas import conform
-from basketlab.sources.paths import StoragePath
-from basketlab.sources.tables import empty_table
+from basketlab.plans.staging import materialize, scratch_scope
+from basketlab.schemas import conform, empty_table
+from basketlab.sources.buckets import WantedKeys, data_folders, write_bucketed
+from basketlab.sources.paths import OwnFolder, StoragePath
+
+FAN_IN = 8
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+# Spark's readers skip this subfolder, so a table's changes can lie inside its exported folder.
+_RUNS = "_batches"
+_RUN_NAME = re.compile(r"(\d+)-(\d+)-[0-9a-f]+")
 
 
-class _Batch(NamedTuple):
-    kind: str
-    name: str
+class _Run(NamedTuple):
+    """The rows of the batches numbered from ``first`` up to, but not including, ``end``."""
+
+    first: int
+    end: int
     path: str
+    batch_names: frozenset[str]
 
 
 class _BatchFolder:
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: StructType,
+        bucket_key: str | None = None,
+        fan_in: int = FAN_IN,
+    ) -> None:
         self.spark = spark
-        self.folder = folder
         self.schema = schema
+        self._root = StoragePath(spark, f"{folder}/{_RUNS}")
+        self._bucket_key = bucket_key
+        self._fan_in = fan_in
+        self._marked: dict[str, _Run] = {}
+        self._written: dict[str, OwnFolder] = {}
 
     def has(self, batch_name: str) -> bool:
         """Whether a batch of this name has been applied."""
-        return any(batch.name == batch_name for batch in self._batches())
-
-    def _batches(self) -> list[_Batch]:
-        batches = []
-        for marker in StoragePath(self.spark, f"{self.folder}/_applied").children():
-            subfolder, name = marker.split(".", 1)
-            kind = subfolder.split("-")[1]
-            batches.append(_Batch(kind, unquote(name), f"{self.folder}/{subfolder}"))
-        return batches
-
-    def _write(self, rows: DataFrame, number: int, kind: str, batch_name: str) -> None:
-        subfolder = f"{number:010d}-{kind}-{uuid.uuid4().hex[:8]}"
-        conform(rows, self.schema, batch_name).write.parquet(f"{self.folder}/{subfolder}")
-        marker = f"{subfolder}.{quote(batch_name, safe='')}"
-        StoragePath(self.spark, f"{self.folder}/_applied/{marker}").touch()
-
-    def _scan(self, *batches: _Batch) -> DataFrame:
-        if not batches:
+        return any(batch_name in run.batch_names for run in self._live_runs())
+
+    def has_begun(self) -> bool:
+        """Whether any batch has been applied."""
+        return bool(self._live_runs())
+
+    def read(self, wanted: WantedKeys | None = None) -> DataFrame:
+        """The current rows; given ``wanted`` keys only theirs, read from only their buckets."""
+        return self._combine(self._live_runs(), wanted)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that new reads no longer use.
+
+        A writer removes those that it wrote itself at its next fold, which gives reads under way
+        time to finish. What an earlier process left is listed here for a retention policy.
+        """
+        live = {run.path for run in self._live_runs()}
+        return [run.path for run in self._marked.values() if run.path not in live]
+
+    def _combine(self, runs: Sequence[_Run], wanted: WantedKeys | None) -> DataFrame:
+        return self._scan(runs, wanted)
+
+    def _scan(self, runs: Sequence[_Run], wanted: WantedKeys | None) -> DataFrame:
+        folders = [name for run in runs for name in data_folders(self.spark, run.path, wanted)]
+        if not folders:
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*[batch.path for batch in batches])
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        return wanted.select_from(rows) if wanted else rows
+
+    def _apply(self, rows: DataFrame, batch_name: str) -> bool:
+        runs = self._live_runs()
+        if any(batch_name in run.batch_names for run in runs):
+            return False
+        number = runs[-1].end if runs else 0
+        self._write(conform(rows, self.schema, batch_name), number, number + 1, [batch_name])
+        if self._foldable():
+            for path in set(self.superseded_folders()) & set(self._written):
+                self._written.pop(path).remove()
+        while runs := self._foldable():
+            names = [name for run in runs for name in sorted(run.batch_names)]
+            self._write(self._combine(runs, None), runs[0].first, runs[-1].end, names)
+        return True
+
+    def _foldable(self) -> list[_Run]:
+        """The newest runs, if there are enough that cover as many batches as the last one."""
+        runs = self._live_runs()
+        alike = [run for run in runs if run.end - run.first < 2 * (runs[-1].end - runs[-1].first)]
+        return runs[runs.index(alike[0]) :] if len(alike) >= self._fan_in else []
+
+    def _write(self, rows: DataFrame, first: int, end: int, batch_names: Sequence[str]) -> None:
+        folder = self._root.new_subfolder(f"{first:010d}-{end:010d}")
+        if self._bucket_key:
+            write_bucketed(rows, folder.name, self._bucket_key)
+        else:
+            rows.write.parquet(folder.name)
+        StoragePath(self.spark, f"{folder.name}/_NAMES").write_text(json.dumps(batch_names))
+        StoragePath(self.spark, f"{folder.name}/_APPLIED").touch()
+        self._written[folder.name] = folder
+
+    def _live_runs(self) -> list[_Run]:
+        """The marked runs that no other covers, oldest first. A marked run is looked at once."""
+        found = {name: self._marked.get(name) or self._open(name) for name in self._root.children()}
+        self._marked = {name: run for name, run in found.items() if run}
+        live: list[_Run] = []
+        for run in sorted(self._marked.values(), key=lambda run: (run.first, -run.end)):
+            if not live or run.first >= live[-1].end:
+                live.append(run)
+        return live
+
+    def _open(self, name: str) -> _Run | None:
+        path, numbers = f"{self._root.name}/{name}", _RUN_NAME.fullmatch(name)
+        if not numbers or not StoragePath(self.spark, f"{path}/_APPLIED").exists():
+            return None
+        batch_names = json.loads(StoragePath(self.spark, f"{path}/_NAMES").read_text())
+        return _Run(*map(int, numbers.groups()), path, frozenset(batch_names))
 
 
 class AppendTable(_BatchFolder):
-    """A table to which every batch adds its rows once."""
+    """A table to which every batch adds its rows once, in buckets if it has a ``bucket_key``."""
 
     def append(self, rows: DataFrame, batch_name: str) -> bool:
         """Add the rows. Return false, having done nothing, if the batch was applied before."""
-        batches = self._batches()
-        if any(batch.name == batch_name for batch in batches):
-            return False
-        self._write(rows, len(batches), _CHANGES, batch_name)
-        return True
-
-    def read(self) -> DataFrame:
-        """The rows of all batches applied so far."""
-        return self._scan(*self._batches())
+        return self._apply(rows, batch_name)
 
 
 class KeyedTable(_BatchFolder):
     """A table with one row per non-null key, in which later batches replace earlier rows.
 
-    An upsert writes only the rows that it is given, and a read lays these change sets over the
-    last snapshot. More than ``max_change_sets`` of them are folded into a new snapshot.
+    An upsert writes only the rows that it is given. A table that is read by a few keys at a time
+    should name one of them as its ``bucket_key``.
     """
 
     def __init__(
@@ -92,65 +160,54 @@ class KeyedTable(_BatchFolder):
         folder: str,
         schema: StructType,
         keys: Sequence[str],
-        max_change_sets: int = 16,
+        bucket_key: str | None = None,
+        fan_in: int = FAN_IN,
     ) -> None:
-        super().__init__(spark, folder, schema)
+        super().__init__(spark, folder, schema, bucket_key, fan_in)
         self.keys = list(keys)
-        self.max_change_sets = max_change_sets
 
     def initialize(self, rows: DataFrame) -> bool:
         """Store the starting rows. Return false, having done nothing, if the table has begun."""
-        return not self._batches() and self.upsert(rows, "starting rows")
+        return not self.has_begun() and self.upsert(rows, "starting rows")
 
     def upsert(self, rows: DataFrame, batch_name: str) -> bool:
         """Insert or replace rows, one per key. Return false if the batch was applied before."""
-        batches = self._batches()
-        if any(batch.name == batch_name for batch in batches):
-            return False
-        self._write(rows, len(batches), _CHANGES if batches else _SNAPSHOT, batch_name)
-        if len(_from_last_snapshot(batches)) > self.max_change_sets:
-            self._write(self.read(), len(batches) + 1, _SNAPSHOT, batch_name)
-        return True
+        return self._apply(rows, batch_name)
 
     def add(self, amounts: DataFrame, batch_name: str) -> bool:
         """Upsert the sums of the current values and ``amounts``, which has one row per key."""
+        if self.has(batch_name):
+            return False
         values = [name for name in self.schema.names if name not in self.keys]
-        current = self.read().select(*self.keys, F.struct(values).alias("current"))
         sums = {name: F.col(name) + zero_if_null(F.col("current")[name]) for name in values}
-        return self.upsert(amounts.join(current, self.keys, "left").withColumns(sums), batch_name)
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        live = _from_last_snapshot(self._batches())
-        if len(live) <= 1:
-            return self._scan(*live)
-        snapshot, *change_sets = live
-        untouched = self._scan(snapshot).join(self._scan(*change_sets), self.keys, "left_anti")
-        return self._newest(self._versions(change_sets)).unionByName(untouched)
-
-    def rows_for(self, others: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in ``others``, which should be a stored table."""
-        live = _from_last_snapshot(self._batches())
-        if len(live) <= 1:
-            return self._scan(*live).join(others, self.keys, "left_semi")
-        return self._newest(self._versions(live).join(others, self.keys, "left_semi"))
-
-    def superseded_folders(self) -> list[str]:
-        """Folders that new reads no longer use, for a retention policy to expire."""
-        batches = self._batches()
-        live = _from_last_snapshot(batches)
-        return [batch.path for batch in batches if batch not in live]
-
-    def _versions(self, batches: Sequence[_Batch]) -> DataFrame:
-        return stack(
-            self._scan(batch).withColumn("_age", F.lit(age))
-            for age, batch in enumerate(reversed(batches))
+        with scratch_scope(self.spark):
+            amounts = materialize(amounts, self.spark)
+            current = self.read(WantedKeys(amounts, self.keys))
+            current = current.select(*self.keys, F.struct(values).alias("current"))
+            added = amounts.join(current, self.keys, "left").withColumns(sums)
+            return self.upsert(added, batch_name)
+
+    def laid_over(self, base: DataFrame, wanted: WantedKeys | None = None) -> DataFrame:
+        """``base`` with this table's rows in place of, or besides, its own.
+
+        A column that only ``base`` has keeps its values, and is null for new keys.
+        """
+        if not self.has_begun():
+            return base
+        changed = self.read(wanted)
+        untouched = base.join(changed, self.keys, "left_anti")
+        if extras := [name for name in base.columns if name not in self.schema.names]:
+            changed = changed.join(base.select(*self.keys, *extras), self.keys, "left")
+        return untouched.unionByName(changed, allowMissingColumns=True)
+
+    def _combine(self, runs: Sequence[_Run], wanted: WantedKeys | None) -> DataFrame:
+        """The oldest run is the largest by far, so it is only filtered by the others' keys."""
+        oldest = self._scan(runs[:1], wanted)
+        if len(runs) <= 1:
+            return oldest
+        versions = stack(
+            self._scan([run], wanted).withColumn("_first", F.lit(run.first)) for run in runs[1:]
         )
-
-    def _newest(self, versions: DataFrame) -> DataFrame:
-        return top_rows_per_group(versions, self.keys, ["_age"], 1).select(self.schema.names)
-
-
-def _from_last_snapshot(batches: Sequence[_Batch]) -> Sequence[_Batch]:
-    snapshots = [index for index, batch in enumerate(batches) if batch.kind == _SNAPSHOT]
-    return batches[max(snapshots, default=0) :]
+        newest = top_rows_per_group(versions, self.keys, [F.desc("_first")], 1)
+        untouched = oldest.join(self._scan(runs[1:], wanted), self.keys, "left_anti")
+        return newest.select(self.schema.names).unionByName(untouched)

@@ -5,18 +5,25 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import IntegerType, NumericType, StructField, StructType
 
 from basketlab.schemas import FEATURE_TABLES, LABEL, RENAMED_COLUMNS, conform
-from basketlab.sources.csv_files import bind_types, read_csv_text, write_csv
-from basketlab.sources.tables import store_table
+from basketlab.sources.batch_tables import KeyedTable
+from basketlab.sources.buckets import WantedKeys
+from basketlab.sources.csv_files import bind_types, infer_types, read_csv_text, write_csv
+from basketlab.sources.paths import StoragePath
+from basketlab.sources.tables import read_stored, store_table
 
 FORMATS = ("csv", "parquet")
 
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """One subfolder per feature table: CSV for exchange with other tools, Parquet for speed."""
+    """One subfolder per feature table.
+
+    ``file_format`` is how tables are written: CSV for exchange with other tools, or Parquet, in
+    buckets by user, so that a lookup reads only its users' part.
+    """
 
     spark: SparkSession
     folder: str
@@ -33,28 +40,56 @@ class FeatureStore:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table and return its rows as read back from the files."""
         if self.file_format == "parquet":
-            # Sorted files let a lookup of one user skip most row groups.
-            return store_table(rows.sortWithinPartitions(rows.columns[0]), self.path(name))
+            bucket_key = "user_id" if "user_id" in rows.columns else None
+            return store_table(rows, self.path(name), bucket_key)
         write_csv(rows, self.path(name))
         return self.spark.read.csv(
             self.path(name), rows.schema, header=True, enforceSchema=False, mode="FAILFAST"
         )
 
-    def read(self, name: str) -> DataFrame:
-        """The named table, whoever wrote it.
+    def read(self, name: str, wanted: WantedKeys | None = None) -> DataFrame:
+        """The named table, or the rows of the ``wanted`` keys, as it is now.
 
-        Columns may stand in any order or have their older names. A label column is kept.
+        That is the export, whoever wrote it, with all batches that have been merged into its
+        folder since. See :func:`read_export` for the columns.
         """
-        path, is_csv = self.path(name), self.file_format == "csv"
-        if is_csv:
-            stored = read_csv_text(self.spark, path, single_line=True)
-        else:
-            stored = self.spark.read.parquet(path)
-        stored = with_current_names(stored)
-        schema = FEATURE_TABLES[name]
-        if LABEL in stored.columns:
-            schema = StructType([*schema, StructField(LABEL, IntegerType())])
-        return bind_types(stored, schema, path) if is_csv else conform(stored, schema, path)
+        path, schema = self.path(name), FEATURE_TABLES[name]
+        keys = [column for column in schema.names if column.endswith("_id")]
+        merged = KeyedTable(self.spark, path, schema, keys)
+        if merged.has_begun() and not has_export(self.spark, path):
+            return merged.read(wanted)
+        return merged.laid_over(read_export(self.spark, path, schema, wanted), wanted)
+
+
+def has_export(spark: SparkSession, path: str) -> bool:
+    """Whether there are exported files at ``path``, and not just merged batches."""
+    return any(not name.startswith(("_", ".")) for name in StoragePath(spark, path).children())
+
+
+def read_export(
+    spark: SparkSession, path: str, schema: StructType, wanted: WantedKeys | None = None
+) -> DataFrame:
+    """The CSV or Parquet files at ``path``.
+
+    The schema's columns may stand in any order or have their older names. Further numeric columns
+    are kept as added features, and so is a label.
+    """
+    entries = StoragePath(spark, path).children()
+    is_parquet = any(name.endswith(".parquet") or "=" in name for name in entries)
+    if is_parquet:
+        stored = with_current_names(read_stored(spark, path, wanted))
+    else:
+        stored = with_current_names(read_csv_text(spark, path, single_line=True))
+
+    added = stored.drop(*schema.names, *RENAMED_COLUMNS, LABEL)
+    added = added.schema if is_parquet else infer_types(added)
+    fields = [*schema, *(field for field in added if isinstance(field.dataType, NumericType))]
+    if LABEL in stored.columns:
+        fields.append(StructField(LABEL, IntegerType()))
+    if is_parquet:
+        return conform(stored, StructType(fields), path)
+    typed = bind_types(stored, StructType(fields), path)
+    return wanted.select_from(typed) if wanted else typed
 
 
 def with_current_names(features: DataFrame) -> DataFrame:

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# How the entries of a table or model that Spark wrote begin.
-_OUTPUT_ENTRIES = ("part-", "_", "metadata", "stages")
+# The names of all entries that a table or model written by this library can have.
+_PART_FILE = re.compile(r"part-\d{5,}-[0-9a-f-]{36}[.-]c\d{3}[.\w]*")
+_MODEL_FOLDER = re.compile(r"metadata|stages|\d+_[A-Za-z]+_[0-9a-f]{12}|data|treesMetadata")
+_OWN_ENTRY = re.compile(r"_SUCCESS|_FINISHED|_RECIPE|_temporary|_batches|\w+_of_\d+=\d+")
 
 
 class StoragePath:
     """A path on any file system that the session can reach: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._name = path
+        self.name = path
+        self._spark = spark
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -39,19 +43,49 @@ class StoragePath:
         """Create an empty marker file, failing if it exists."""
         self._files.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small text file, failing if it exists."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        """The content of a small text file."""
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
     def require_replaceable(self) -> None:
         """Raise unless the path is free or holds an earlier output, so a typo destroys nothing."""
-        foreign = [name for name in self.children() if not name.startswith(_OUTPUT_ENTRIES)]
-        if foreign:
-            raise FileExistsError(f"{self._name} is not an earlier output: it holds {foreign[0]}")
+        for name in self.children():
+            is_model_part = _MODEL_FOLDER.fullmatch(name)
+            if is_model_part and self._files.isDirectory(self._path.suffix(f"/{name}")):
+                StoragePath(self._spark, f"{self.name}/{name}").require_replaceable()
+            elif not (_PART_FILE.fullmatch(name) or _OWN_ENTRY.fullmatch(name)):
+                raise FileExistsError(f"{self.name} is not an earlier output: it holds {name}")
+
+    def new_subfolder(self, prefix: str) -> OwnFolder:
+        """A place inside this folder under a name that nothing has used before."""
+        return OwnFolder(self._spark, f"{self.name}/{prefix}-{uuid.uuid4().hex}")
 
     @contextmanager
     def temporary_subfolder(self) -> Iterator[str]:
         """Make a new subfolder, and remove it with all that it holds when the block ends."""
-        suffix = f"/scratch-{uuid.uuid4().hex}"
-        made_here = self._path.suffix(suffix)
-        self._files.mkdirs(made_here)
+        folder = self.new_subfolder("scratch")
+        self._files.mkdirs(folder._path)
         try:
-            yield self._name + suffix
+            yield folder.name
         finally:
-            self._files.delete(made_here, True)
+            folder.remove()
+
+
+class OwnFolder(StoragePath):
+    """A folder that this run has made itself, which is the only kind that the library removes."""
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._files.delete(self._path, True)

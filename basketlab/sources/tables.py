@@ -7,45 +7,74 @@ from collections.abc import Collection
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from basketlab.schemas import INPUT_TABLES, SOURCE_TABLES, conform
+from basketlab.schemas import INPUT_TABLES, ORDER_LINES, ORDERS, SOURCE_TABLES, conform, empty_table
+from basketlab.sources.batch_tables import AppendTable, KeyedTable
+from basketlab.sources.buckets import WantedKeys, data_folders, write_bucketed
 from basketlab.sources.paths import StoragePath
 
 logger = logging.getLogger(__name__)
 
 
-def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(0).select(nulls).limit(0)
+def store_table(rows: DataFrame, path: str, bucket_key: str | None = None) -> DataFrame:
+    """Write a job's output as Parquet in place of an earlier one, and return what was stored."""
+    spark = rows.sparkSession
+    StoragePath(spark, path).require_replaceable()
+    if bucket_key:
+        write_bucketed(rows, path, bucket_key, "overwrite")
+    else:
+        rows.write.parquet(path, mode="overwrite")
+    return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def store_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a job's output as Parquet in place of an earlier one, and return what was stored."""
-    StoragePath(rows.sparkSession, path).require_replaceable()
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def read_stored(spark: SparkSession, path: str, wanted: WantedKeys | None = None) -> DataFrame:
+    """A stored table; given ``wanted`` keys only their rows, read from only their buckets."""
+    folders = data_folders(spark, path, wanted)
+    if not folders:
+        return empty_table(spark, spark.read.parquet(data_folders(spark, path)[0]).schema)
+    rows = spark.read.parquet(*folders)
+    return wanted.select_from(rows) if wanted else rows
 
 
 class GroceryTables:
     """The input tables in one folder. Each is opened, and its columns checked, on first use.
 
+    Orders that were merged in and past lines that were added after the tables were loaded lie in
+    ``changes_folder``, by default the same folder. The tables are read with those changes.
+
     A table named in ``optional`` reads as empty if its location does not exist. The location is
     then logged and listed in ``missing``. Any other read error is raised.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, optional: Collection[str] = ()) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        optional: Collection[str] = (),
+        changes_folder: str | None = None,
+    ) -> None:
         self.spark = spark
         self.locations = {name: f"{folder}/{name}.parquet" for name in INPUT_TABLES}
+        self.changes = {
+            name: f"{changes_folder or folder}/{name}.changes"
+            for name in ("grocery_orders", "prior_lines")
+        }
         self.missing: list[str] = []
         self._optional = optional
         self._opened: dict[str, DataFrame] = {}
 
+    def has_lines(self, batch_name: str) -> bool:
+        """Whether a batch of this name has been added to the past lines."""
+        return self._added_lines().has(batch_name)
+
+    def add_lines(self, lines: DataFrame, batch_name: str) -> bool:
+        """Add a batch to the past lines. Return false if one of this name was added before."""
+        self._opened.pop("prior_lines", None)
+        return self._added_lines().append(lines, batch_name)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._open(name)
+            self._opened[name] = self._with_changes(name, self._open(name))
         return self._opened[name]
 
     def require(self, *names: str) -> dict[str, DataFrame]:
@@ -88,6 +117,10 @@ class GroceryTables:
     def requests(self) -> DataFrame:
         return self["recommendation_requests"]
 
+    @property
+    def till_lines(self) -> DataFrame:
+        return self["till_lines"]
+
     def _open(self, name: str) -> DataFrame:
         location, schema = self.locations[name], INPUT_TABLES[name]
         try:
@@ -99,3 +132,14 @@ class GroceryTables:
             self.missing.append(location)
             return empty_table(self.spark, schema)
         return conform(stored, schema, location)
+
+    def _with_changes(self, name: str, loaded: DataFrame) -> DataFrame:
+        if name == "grocery_orders":
+            merged = KeyedTable(self.spark, self.changes[name], ORDERS, ["order_id"])
+            return merged.laid_over(loaded)
+        if name == "prior_lines" and (added := self._added_lines()).has_begun():
+            return loaded.unionByName(added.read())
+        return loaded
+
+    def _added_lines(self) -> AppendTable:
+        return AppendTable(self.spark, self.changes["prior_lines"], ORDER_LINES)

@@ -15,7 +15,7 @@ from basketlab.streaming.runtime import Destination, LiveTable, start_stream, up
 
 def maintain_product_stats(lines: DataFrame, destination: Destination) -> LiveTable:
     """Keep each product's purchases and reorder probability current from a stream of lines."""
-    return upsert_changes(product_stats(product_sales(lines)), ["product_id"], destination)
+    return upsert_changes(product_stats(product_sales(lines)), "product_id", destination)
 
 
 def maintain_user_product_history(
@@ -24,8 +24,8 @@ def maintain_user_product_history(
     """Keep the history current from a stream of lines whose ``orders`` are already stored.
 
     The history is too large to hold a second time as stream state, so batches are merged into the
-    :class:`StoredHistory` in the destination's table folder. That may be started from a history
-    built in batch.
+    :class:`StoredHistory` in the destination's table folder. That may hold a history that was
+    exported or started in batch.
     """
     history = StoredHistory(lines.sparkSession, destination.table_folder)
 
@@ -47,4 +47,4 @@ def maintain_user_features(orders: DataFrame, destination: Destination) -> LiveT
         .groupBy("user_id")
         .agg(*user_aggregates(), F.median(GAP).alias(MEDIAN_GAP))
     )
-    return upsert_changes(features.select(USER_FEATURES.names), ["user_id"], destination)
+    return upsert_changes(features.select(USER_FEATURES.names), "user_id", destination)

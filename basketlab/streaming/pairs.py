@@ -7,10 +7,10 @@ from pyspark.sql.types import LongType
 
 from basketlab.operators.baskets import basket_lines
 from basketlab.operators.pairs import PAIR, product_pair_counts
-from basketlab.plans.joins import join_lookup
 from basketlab.plans.staging import materialize
 from basketlab.schemas import schema_of
 from basketlab.sources.batch_tables import AppendTable, KeyedTable
+from basketlab.sources.buckets import WantedKeys
 from basketlab.streaming.runtime import Destination, LiveTable, start_stream
 
 _PAIR_COUNTS = schema_of(product_a=LongType(), product_b=LongType(), pair_count=LongType())
@@ -21,16 +21,16 @@ def maintain_pair_counts(lines: DataFrame, destination: Destination) -> LiveTabl
 
     Any order may get another line at any time, so past lines are kept. They lie in a two-column
     table and not in keyed state, where one task would have to hold all of a long order. A batch
-    scans that table for its own orders and adds only the pairs that they have gained.
+    reads the buckets of its own orders and adds only the pairs that they have gained.
     """
     spark, items = lines.sparkSession, basket_lines(lines)
-    counts = KeyedTable(spark, destination.table_folder, _PAIR_COUNTS, PAIR)
-    seen = AppendTable(spark, f"{destination.folder}/seen_lines", items.schema)
+    counts = KeyedTable(spark, destination.table_folder, _PAIR_COUNTS, PAIR, bucket_key=PAIR[0])
+    seen = AppendTable(spark, f"{destination.folder}/seen_lines", items.schema, "order_id")
 
     def apply_batch(arrived: DataFrame, batch_name: str) -> bool:
         if not counts.has(batch_name):
             its_orders = materialize(arrived.select("order_id").distinct(), spark)
-            counted = materialize(join_lookup(seen.read(), its_orders, "order_id", "left_semi"))
+            counted = materialize(seen.read(WantedKeys(its_orders, ["order_id"])))
             counts.add(product_pair_counts(arrived, counted), batch_name)
         # The lines are recorded last, so that a batch that is run again never meets itself.
         return seen.append(arrived, batch_name)

@@ -32,16 +32,24 @@ class Destination:
     A stream started again on the same folder resumes. With an ``interval`` such as "1 minute" it
     runs until it is stopped; without one it works off what has arrived and ends. The first
     start fixes the number of ``partitions`` for good; by default it is the session's.
+
+    ``table`` puts the maintained table elsewhere, such as at its path in a feature store, where
+    training and scoring read it.
     """
 
     folder: str
     interval: str | None = None
     partitions: int | None = None
+    table: str | None = None
 
     @property
     def table_folder(self) -> str:
         """Where the maintained table lies."""
-        return f"{self.folder}/table"
+        return self.table or f"{self.folder}/table"
+
+    def batch_name(self, batch_id: int) -> str:
+        """A table that lies elsewhere may outlive the stream, so its batches name their stream."""
+        return f"{self.folder if self.table else 'batch'}-{batch_id}"
 
 
 @dataclass(frozen=True)
@@ -80,9 +88,10 @@ def first_sights(stream: DataFrame) -> DataFrame:
     )
 
 
-def upsert_changes(aggregate: DataFrame, keys: list[str], destination: Destination) -> LiveTable:
+def upsert_changes(aggregate: DataFrame, key: str, destination: Destination) -> LiveTable:
     """Run a streaming aggregation and, after each batch, upsert the rows that it changed."""
-    table = KeyedTable(aggregate.sparkSession, destination.table_folder, aggregate.schema, keys)
+    spark, folder = aggregate.sparkSession, destination.table_folder
+    table = KeyedTable(spark, folder, aggregate.schema, [key], bucket_key=key)
     return LiveTable(start_stream(aggregate, "update", table.upsert, destination), table.read)
 
 
@@ -101,7 +110,7 @@ def start_stream(
 
     def on_batch(rows: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            applied = apply_batch(rows, f"batch-{batch_id}")
+            applied = apply_batch(rows, destination.batch_name(batch_id))
         if not applied:
             # State is saved only as a batch's rows are computed, even if nobody needs them.
             rows.write.format("noop").mode("append").save()

@@ -19,12 +19,15 @@ from tests import shops
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         "basketlab-tests",
         {
             "spark.master": "local[4]",
+            "spark.driver.memory": "3g",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "4",
+            "spark.basketlab.buckets": "4",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -89,7 +92,7 @@ def medium(spark: SparkSession, medium_folder: str) -> GroceryTables:
 @pytest.fixture(scope="session")
 def short_recipe() -> Recipe:
     """A few trees, for tests of what happens around a model."""
-    return replace(FULL, trees=3)
+    return replace(FULL, trees=3, partitions=2)
 
 
 @pytest.fixture(scope="session")

@@ -6,13 +6,14 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from basketlab.schemas import ORDER_LINES, ORDERS, PRODUCTS, USER_PRODUCT_HISTORY, schema_of
 from basketlab.sources.batch_tables import AppendTable, KeyedTable
+from basketlab.sources.buckets import WantedKeys
 from basketlab.sources.csv_files import read_csv_inferred, read_csv_typed, write_csv
 from basketlab.sources.feature_store import FORMATS, FeatureStore
-from basketlab.sources.tables import GroceryTables, store_table
+from basketlab.sources.tables import GroceryTables, read_stored, store_table
 from tests.compare import assert_same_table, rows_of
 
 AMOUNTS = schema_of(key=LongType(), amount=LongType())
@@ -70,6 +71,26 @@ def test_a_broken_record_fails_the_read(spark, csv_file, record):
         read_csv_typed(spark, path, ORDER_LINES).collect()
 
 
+@pytest.mark.parametrize("gap", ["7d", "3f", "0x1p3", "1e", "."])
+def test_a_real_number_with_a_suffix_fails_the_read(spark, csv_file, gap):
+    with pytest.raises(Exception, match="must be double"):
+        read_csv_typed(spark, csv_file(f"gap\n{gap}\n"), schema_of(gap=DoubleType())).collect()
+
+
+def test_real_numbers_may_have_signs_and_exponents(spark, csv_file):
+    path = csv_file("gap\n-Infinity\n-.5\n+2.\n1E3\nnan\n")
+    gaps = read_csv_typed(spark, path, schema_of(gap=DoubleType()))
+    assert [row.gap for row in gaps.collect()] == [-math.inf, -0.5, 2.0, 1000.0, None]
+
+
+@pytest.mark.parametrize("header", ["first,last", '"first","last"'])
+def test_quoted_line_breaks_survive_in_a_file_with_crlf_line_ends(spark, csv_file, header):
+    path = csv_file(f'{header}\r\n"a\r\nb",plain\r\n"c\nd","e\r\nf"\r\ng,\r\n')
+    table = read_csv_inferred(spark, path)
+    assert table.columns == ["first", "last"]
+    assert rows_of(table) == [("a\r\nb", "plain"), ("c\nd", "e\r\nf"), ("g", None)]
+
+
 def test_a_missing_column_fails_before_any_row_is_read(spark, csv_file):
     with pytest.raises(ValueError, match="reordered"):
         read_csv_typed(spark, csv_file("order_id,product_id,add_to_cart_order\n"), ORDER_LINES)
@@ -106,11 +127,16 @@ def test_a_table_without_a_column_is_refused(spark, tiny, tmp_path):
 
 
 @pytest.mark.parametrize("write", [write_csv, store_table])
-def test_a_folder_that_is_no_earlier_output_is_never_replaced(tiny, tmp_path, write):
-    (tmp_path / "notes.txt").write_text("keep me")
-    with pytest.raises(FileExistsError, match="notes.txt"):
+@pytest.mark.parametrize(
+    "name", ["notes.txt", "metadata.csv", "_notes.txt", "part-list.csv", "metadata", "stages/plan"]
+)
+def test_a_folder_that_is_no_earlier_output_is_never_replaced(tiny, tmp_path, write, name):
+    own = tmp_path / name
+    own.parent.mkdir(exist_ok=True)
+    own.write_text("keep me")
+    with pytest.raises(FileExistsError, match=own.name):
         write(tiny.products, str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert own.exists()
 
 
 @pytest.mark.parametrize("file_format", FORMATS)
@@ -146,8 +172,9 @@ def test_an_append_table_takes_each_batch_once(spark, tmp_path):
     assert rows_of(table.read()) == [(1, 1), (1, 1)]
 
 
-def test_later_batches_win_across_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), AMOUNTS, ["key"], max_change_sets=2)
+@pytest.mark.parametrize("bucket_key", [None, "key"])
+def test_later_batches_win_across_folds(spark, tmp_path, bucket_key):
+    table = KeyedTable(spark, str(tmp_path), AMOUNTS, ["key"], bucket_key, fan_in=2)
     expected = {}
     for number in range(6):
         rows = {0: number, number: None, number + 1: number}
@@ -155,10 +182,44 @@ def test_later_batches_win_across_snapshots(spark, tmp_path):
         expected.update(rows)
         assert dict(rows_of(table.read())) == expected
     assert not table.upsert(amounts(spark, (0, -1)), "batch 1")
-    assert rows_of(table.rows_for(amounts(spark, (0, 0), (2, 0), (9, 0)))) == [(0, 5), (2, None)]
-    in_use = {str(Path(name).parent.name) for name in table.read().inputFiles()}
-    superseded = {Path(folder).name for folder in table.superseded_folders()}
-    assert (len(in_use), len(superseded)) == (3, 4) and not in_use & superseded
+    wanted = WantedKeys(amounts(spark, (0, 0), (2, 0), (9, 0)), ["key"])
+    assert rows_of(table.read(wanted)) == [(0, 5), (2, None)]
+    in_use, superseded = "".join(table.read().inputFiles()), table.superseded_folders()
+    assert superseded and not any(folder in in_use for folder in superseded)
+
+
+def test_folders_stay_few_over_fifty_batches_and_every_name_is_remembered(spark, tmp_path):
+    table, most = AppendTable(spark, str(tmp_path), AMOUNTS, fan_in=4), 0
+    for number in range(50):
+        table.append(spark.sql(f"SELECT {number} AS key, 1 AS amount"), f"batch {number}")
+        most = max(most, len(list(tmp_path.glob("*/*"))))
+    assert most <= 20
+
+    left_behind = set(tmp_path.glob("*/*"))
+    reopened = AppendTable(spark, str(tmp_path), AMOUNTS, fan_in=2)
+    assert all(reopened.has(f"batch {number}") for number in range(50))
+    for number in (50, 51):
+        assert reopened.append(amounts(spark, (number, 1)), f"batch {number}")
+    assert rows_of(reopened.read()) == [(number, 1) for number in range(52)]
+    assert left_behind <= set(tmp_path.glob("*/*"))
+
+
+def test_a_few_keys_are_read_from_their_own_buckets_only(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id AS key", "id AS amount")
+    table = KeyedTable(spark, f"{tmp_path}/keyed", AMOUNTS, ["key"], bucket_key="key")
+    table.initialize(rows)
+    table.add(rows, "again")
+    store_table(rows, f"{tmp_path}/plain", bucket_key="key")
+    wanted = WantedKeys(amounts(spark, (7, 0)), ["key"])
+    reads = {14: table.read(wanted), 7: read_stored(spark, f"{tmp_path}/plain", wanted)}
+    for amount, found in reads.items():
+        assert rows_of(found) == [(7, amount)]
+        assert len({Path(name).parent.name for name in found.inputFiles()}) == 1
+
+    for few in (rows.where("key = 0"), rows.limit(0)):
+        assert_same_table(store_table(few, f"{tmp_path}/plain", bucket_key="key"), few)
+        nobody = WantedKeys(rows.limit(0), ["key"])
+        assert_same_table(read_stored(spark, f"{tmp_path}/plain", nobody), rows.limit(0))
 
 
 def test_amounts_are_added_once(spark, tmp_path):

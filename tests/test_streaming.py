@@ -10,6 +10,7 @@ from basketlab.operators.features import user_features, user_product_history
 from basketlab.operators.pairs import product_pair_counts
 from basketlab.operators.products import product_sales, product_stats
 from basketlab.recommend.recommender import Recommender
+from basketlab.sources.feature_store import FeatureStore
 from basketlab.sources.paths import StoragePath
 from basketlab.streaming import features, lookups, pairs
 from basketlab.streaming.runtime import STATE_SETTINGS, Destination, read_arrivals
@@ -98,3 +99,15 @@ def test_a_running_stream_can_be_read_and_leaves_the_session_as_it_was(spark, tm
     finally:
         live.query.stop()
     assert all(spark.conf.get(name, None) is None for name in STATE_SETTINGS)
+
+
+def test_a_streamed_history_is_what_the_feature_store_reads(spark, tiny, tmp_path):
+    store = FeatureStore(spark, f"{tmp_path}/features")
+    for part in (0, 1):
+        arrived = shops.TINY["prior_lines"][part::2]
+        shops.write_table(tmp_path / f"inbox{part}" / "0.parquet", "prior_lines", arrived)
+        lines = read_arrivals(spark, f"{tmp_path}/inbox{part}", "prior_lines")
+        target = Destination(f"{tmp_path}/stream{part}", table=store.path("user_product_history"))
+        features.maintain_user_product_history(lines, tiny.orders, target).result()
+    rebuilt = user_product_history(tiny.prior_lines, tiny.orders)
+    assert_same_table(store.read("user_product_history"), rebuilt)

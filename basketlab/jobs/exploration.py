@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.draws import DEFAULT_SEED
 from basketlab.operators import baskets, customers, orders, pairs, products, quality, sampling
+from basketlab.operators.distributions import Distribution
+from basketlab.operators.summaries import LineSummary
 from basketlab.plans.concurrent import map_concurrently
 from basketlab.plans.staging import materialize, scratch_scope
 from basketlab.sources.tables import GroceryTables, store_table
@@ -33,7 +35,8 @@ def run_exploration(
     """Store each report as a Parquet table, replacing an earlier one; return their shapes.
 
     Without the prior lines, the profile has its defaults and the line reports are empty. With a
-    ``sample``, all that uses those lines describes the sample, in which baskets are thinned.
+    ``sample``, the profile, product, basket and pair reports describe the sample, in which baskets
+    are thinned. The checks always cover the whole tables.
     """
     tables = GroceryTables(spark, input_folder, optional=["prior_lines"])
     tables.sources()
@@ -58,20 +61,25 @@ def _reports(tables: GroceryTables, sample: Sample | None) -> dict[str, Callable
     if sample:
         lines = materialize(sampling.sample_lines(lines, sample.line_rate, sample.seed))
         pair_lines = sampling.draw_baskets(lines, sample.baskets_for_pairs, sample.seed)
-    checked = {**tables.sources(), "prior_lines": lines}
+    summary = LineSummary.of(lines)
+    sales, per_order = summary.per_product, summary.per_order
+    sizes = Distribution.of(per_order, F.col("basket_size"))
+    tallies = materialize(orders.order_tallies(tables.orders))
     shelves = (tables.products, tables.departments)
-    sales = materialize(products.product_sales(lines))
-    sizes = baskets.basket_size_distribution(lines)
     return {
-        "customer_profile": lambda: customers.customer_profile(lines, tables.orders, *shelves),
-        "top_product_pairs": lambda: pairs.top_product_pairs(pair_lines, tables.products),
-        "missing_value_counts": lambda: quality.missing_value_counts(checked),
-        "first_order_gap_check": lambda: quality.first_order_gap_check(tables.orders),
-        "order_gap_histogram": lambda: orders.order_gap_histogram(tables.orders),
+        "customer_profile": lambda: customers.customer_profile(
+            lines, tables.orders, *shelves, per_order
+        ),
+        "top_product_pairs": lambda: pairs.top_product_pairs(
+            pair_lines, tables.products, sizes=per_order
+        ),
+        "missing_value_counts": lambda: quality.missing_value_counts(tables.sources()),
         "order_totals": lambda: orders.order_totals(tables.orders),
-        "orders_by_weekday": lambda: orders.orders_by_weekday(tables.orders),
-        "orders_by_hour": lambda: orders.orders_by_hour(tables.orders),
-        "gap_by_order_number": lambda: orders.gap_by_order_number(tables.orders),
+        "first_order_gap_check": lambda: quality.first_order_gap_check(tallies),
+        "order_gap_histogram": lambda: orders.order_gap_histogram(tallies),
+        "orders_by_weekday": lambda: orders.orders_by_weekday(tallies),
+        "orders_by_hour": lambda: orders.orders_by_hour(tallies),
+        "gap_by_order_number": lambda: orders.gap_by_order_number(tallies),
         "products_per_department": lambda: products.products_per_department(*shelves),
         "top_products": lambda: products.top_products(sales, tables.products),
         "department_popularity": lambda: products.department_popularity(sales, *shelves),

@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketlab.functions.numeric import sum_or_zero
-from basketlab.operators import products
+from basketlab.operators import customers, products
 from basketlab.operators.features import user_features, user_product_history
+from basketlab.operators.summaries import sales_and_order_sample
 from basketlab.plans.concurrent import map_concurrently
 from basketlab.plans.joins import stack
 from basketlab.plans.staging import materialize, scratch_scope
 from basketlab.sources.feature_store import FeatureStore
 from basketlab.sources.tables import GroceryTables
 
+MODEL_TABLES = ("user_product_history", "user_features", "product_reorder_rate")
+
 
 def export_features(
     spark: SparkSession, input_folder: str, output_folder: str, file_format: str = "csv"
@@ -28,11 +31,8 @@ def export_features(
     tables.require("products", "grocery_orders", "prior_lines")
     store = FeatureStore(spark, output_folder, file_format)
     with scratch_scope(spark):
-        shared = [
-            products.product_sales(tables.prior_lines),
-            user_product_history(tables.prior_lines, tables.orders),
-        ]
-        sales, history = map_concurrently(spark, materialize, shared)
+        sales, order_counts = sales_and_order_sample(tables.prior_lines)
+        history = materialize(user_product_history(tables.prior_lines, tables.orders, order_counts))
         outputs = {
             "user_product_history": history,
             "user_product_stats": history,
@@ -62,11 +62,35 @@ def export_product_reorder_rate(tables: GroceryTables, store: FeatureStore) -> D
     return store.write("product_reorder_rate", rates)
 
 
-def export_model_features(tables: GroceryTables, store: FeatureStore) -> None:
-    """Write the three tables that training and scoring read."""
-    tables.require("grocery_orders", "prior_lines")
-    exports = [export_user_product_history, export_user_features, export_product_reorder_rate]
-    map_concurrently(store.spark, lambda export: export(tables, store), exports)
+def model_features(tables: GroceryTables, extended: bool = False) -> dict[str, DataFrame]:
+    """The three tables that training and scoring read, by name, from two scans of the lines.
+
+    The ``extended`` tables also have each user's mean basket size and reorder rate, and the
+    reorder rates of each product's aisle and department.
+    """
+    lines, orders = tables.prior_lines, tables.orders
+    sales, order_counts = sales_and_order_sample(lines)
+    users, rates = user_features(orders), products.product_reorder_rate(sales)
+    if extended:
+        volume = customers.purchase_volume(lines, orders).drop("total_items_purchased_prior")
+        users = users.join(volume, "user_id", "left")
+        shelves = (
+            tables.products.drop("product_name")
+            .join(products.aisle_reorder_rate(sales, tables.products), "aisle_id", "left")
+            .join(products.department_reorder_rate(sales, tables.products), "department_id", "left")
+        )
+        rates = rates.join(shelves.drop("aisle_id", "department_id"), "product_id", "left")
+    history = user_product_history(lines, orders, order_counts)
+    return dict(zip(MODEL_TABLES, (history, users, rates)))
+
+
+def export_model_features(
+    tables: GroceryTables, store: FeatureStore, extended: bool = False
+) -> None:
+    """Write the tables of :func:`model_features`."""
+    with scratch_scope(store.spark):
+        outputs = model_features(tables, extended)
+        map_concurrently(store.spark, lambda output: store.write(*output), outputs.items())
 
 
 def _control_totals(written: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.operators.baskets import count_baskets
+from basketlab.operators.baskets import basket_lines
 from basketlab.operators.pairs import both_directions, shared_basket_counts
 from basketlab.operators.purchases import lines_with_products
+from basketlab.operators.summaries import LineSummary
 from basketlab.plans.ranking import top_rows_per_group
 from basketlab.plans.staging import materialize
 
@@ -16,13 +17,15 @@ CHANCE_BASKETS = 10
 STRONG_LINK = 10
 
 
-def product_affinities(lines: DataFrame, more_than: int = CHANCE_BASKETS) -> DataFrame:
+def product_affinities(
+    lines: DataFrame, more_than: int = CHANCE_BASKETS, summary: LineSummary | None = None
+) -> DataFrame:
     """Both directions of the pairs that share over ``more_than`` baskets.
 
     Columns: ``product_id``, ``other_id``, their shared ``baskets``, and the ``product_baskets``
     and ``other_baskets`` that each is in.
     """
-    counts = materialize(shared_basket_counts(lines, more_than + 1))
+    counts = materialize(shared_basket_counts(lines, more_than + 1, summary=summary))
     own = counts.where(F.col("product_a") == F.col("product_b")).select("product_a", "baskets")
     return (
         both_directions(counts)
@@ -42,9 +45,10 @@ def strongly_linked(more_than: int = CHANCE_BASKETS, one_in: int = STRONG_LINK)
 
 def association_rules(lines: DataFrame, more_than: int = CHANCE_BASKETS) -> DataFrame:
     """Rules "buys the antecedent, also buys the consequent" with support, confidence and lift."""
-    all_baskets = count_baskets(lines)
+    summary = LineSummary.of(basket_lines(lines))
+    all_baskets = summary.count_baskets()
     confidence = F.col("baskets") / F.col("product_baskets")
-    return product_affinities(lines, more_than).select(
+    return product_affinities(lines, more_than, summary).select(
         F.col("product_id").alias("antecedent"),
         F.col("other_id").alias("consequent"),
         F.col("baskets").alias("basket_count"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.operators.distributions import Distribution
@@ -20,11 +20,6 @@ def basket_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id")
 
 
-def count_baskets(lines: DataFrame) -> int:
-    """The number of orders with at least one product."""
-    return basket_lines(lines).select("order_id").distinct().count()
-
-
 def basket_sizes(lines: DataFrame) -> DataFrame:
     """Per order, its lines that name a product. Repeats count."""
     return lines.groupBy("order_id").agg(F.count("product_id").alias("basket_size"))
@@ -48,9 +43,15 @@ def basket_size_density(
     return sizes.density(_bin_count(sizes, max_bins), points)
 
 
-def split_by_length(lines: DataFrame, max_lines: int) -> tuple[DataFrame, DataFrame | None]:
-    """The lines of orders with up to ``max_lines`` lines, and those of longer orders, if any."""
-    long_orders = _orders_with(lines, F.col("count") > max_lines)
+def split_by_length(
+    lines: DataFrame, max_lines: int, sizes: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """The lines of baskets with up to ``max_lines`` lines, and those of longer ones, if any.
+
+    A caller that has the :func:`basket_sizes` already, or upper bounds of them, spares a scan.
+    """
+    sizes = basket_sizes(lines) if sizes is None else sizes
+    long_orders = materialize(sizes.where(F.col("basket_size") > max_lines).select("order_id"))
     if long_orders.isEmpty():
         return lines, None
     return (
@@ -61,7 +62,8 @@ def split_by_length(lines: DataFrame, max_lines: int) -> tuple[DataFrame, DataFr
 
 def multi_item_lines(lines: DataFrame) -> DataFrame:
     """The lines of orders that have at least two lines."""
-    return join_lookup(lines, _orders_with(lines, F.col("count") == 1), "order_id", "left_anti")
+    singles = lines.groupBy("order_id").count().where(F.col("count") == 1).select("order_id")
+    return join_lookup(lines, materialize(singles), "order_id", "left_anti")
 
 
 def multi_item_baskets(
@@ -87,9 +89,5 @@ def multi_item_baskets(
     return listed.where(F.size("product_ids") >= min_items)
 
 
-def _orders_with(lines: DataFrame, line_count_test: Column) -> DataFrame:
-    return materialize(lines.groupBy("order_id").count().where(line_count_test).select("order_id"))
-
-
 def _bin_count(sizes: Distribution, max_bins: int) -> int:
     return min(max(int(sizes.highest), 1), max_bins)

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from basketlab.operators.orders import GAP, gap_days
 from basketlab.operators.products import line_totals, named_departments, pooled_reorder_rate
 from basketlab.operators.purchases import lines_with_products, lines_with_users
+from basketlab.plans.joins import join_lookup
 from basketlab.plans.medians import aggregate_with_median
 from basketlab.plans.ranking import top_rows_per_group
+from basketlab.plans.staging import materialize
 
 NO_USUAL_VALUE = -1
 
@@ -51,16 +53,7 @@ def order_habits(orders: DataFrame) -> DataFrame:
 
 def purchase_volume(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Per customer with lines: their number, lines per order that has any, and the mean flag."""
-    per_order = lines.groupBy("order_id").agg(*line_totals())
-    return (
-        per_order.join(orders, "order_id")
-        .groupBy("user_id")
-        .agg(
-            F.sum("line_count").alias("total_items_purchased_prior"),
-            F.avg("line_count").alias("avg_basket_size_prior"),
-            pooled_reorder_rate().alias("user_reorder_rate_prior"),
-        )
-    )
+    return _volume(lines.groupBy("order_id").agg(*line_totals()).join(orders, "order_id"))
 
 
 def purchase_variety(
@@ -70,27 +63,29 @@ def purchase_variety(
 
     Of equally frequent departments the first name wins; lines without a name do not take part.
     """
-    per_product = lines_with_users(lines, orders).groupBy("user_id", "product_id").count()
-    per_department = (
-        per_product.join(named_departments(products, departments), "product_id", "left")
-        .groupBy("user_id", "department")
-        .agg(F.sum("count").alias("lines"), F.count("product_id").alias("products"))
-    )
-    standing = F.when(F.col("department").isNotNull(), F.struct(-F.col("lines"), "department"))
-    return per_department.groupBy("user_id").agg(
-        F.min(standing)["department"].alias("favorite_department_prior"),
-        F.sum("products").alias("total_unique_products_prior"),
-    )
+    return _variety(lines_with_users(lines, orders), products, departments)
 
 
 def customer_profile(
-    lines: DataFrame, orders: DataFrame, products: DataFrame, departments: DataFrame
+    lines: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
+    departments: DataFrame,
+    per_order: DataFrame | None = None,
 ) -> DataFrame:
-    """Habits, variety and volume of every customer, with defaults for those without lines."""
+    """Habits, variety and volume of every customer, with defaults for those without lines.
+
+    The lines' totals ``per_order``, which a caller may have already, are joined to the orders once.
+    That gives the volume, and tells the only other scan of the lines their users and hot orders.
+    """
+    if per_order is None:
+        per_order = lines.groupBy("order_id").agg(*line_totals())
+    owned = materialize(per_order.join(orders.select("order_id", "user_id"), "order_id"))
+    purchases = join_lookup(lines, owned.select("order_id", "user_id"), "order_id", "inner", owned)
     habits = order_habits(orders)
     return (
-        habits.join(purchase_variety(lines, orders, products, departments), "user_id", "left")
-        .join(purchase_volume(lines, orders), "user_id", "left")
+        habits.join(_variety(purchases, products, departments), "user_id", "left")
+        .join(_volume(owned), "user_id", "left")
         .fillna(PROFILE_DEFAULTS)
         .select(*habits.columns, *PROFILE_DEFAULTS)
     )
@@ -115,6 +110,29 @@ def favorite_aisles(
     )
 
 
+def _volume(owned_orders: DataFrame) -> DataFrame:
+    return owned_orders.groupBy("user_id").agg(
+        F.sum("line_count").alias("total_items_purchased_prior"),
+        F.avg("line_count").alias("avg_basket_size_prior"),
+        pooled_reorder_rate().alias("user_reorder_rate_prior"),
+    )
+
+
+def _variety(purchases: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
+    per_department = (
+        purchases.groupBy("user_id", "product_id")
+        .count()
+        .join(named_departments(products, departments), "product_id", "left")
+        .groupBy("user_id", "department")
+        .agg(F.sum("count").alias("lines"), F.count("product_id").alias("products"))
+    )
+    standing = F.when(F.col("department").isNotNull(), F.struct(-F.col("lines"), "department"))
+    return per_department.groupBy("user_id").agg(
+        F.min(standing)["department"].alias("favorite_department_prior"),
+        F.sum("products").alias("total_unique_products_prior"),
+    )
+
+
 def _commonest(column: str) -> Column:
     """Aggregate: the most frequent value, the smallest on ties. Keeps one counter per value."""
     return F.coalesce(F.mode(column, deterministic=True), F.lit(NO_USUAL_VALUE))

@@ -25,10 +25,10 @@ class Distribution:
     mean: float
 
     @classmethod
-    def of(cls, rows: DataFrame, measure: Column) -> Distribution:
-        """The distribution of the non-null values of ``measure``."""
-        values = rows.select(measure.cast("double").alias("value")).dropna()
-        frequencies = materialize(values.groupBy("value").count())
+    def of(cls, rows: DataFrame, measure: Column, weight: Column | int = 1) -> Distribution:
+        """The distribution of the non-null values of ``measure``, each ``weight`` times."""
+        values = rows.select(measure.cast("double"), F.lit(weight)).toDF("value", "n").dropna()
+        frequencies = materialize(values.groupBy("value").agg(F.sum("n").alias("count")))
         size, lowest, highest, total = frequencies.agg(
             F.sum("count"), F.min("value"), F.max("value"), F.sum(F.col("value") * F.col("count"))
         ).first()

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.draws import DEFAULT_SEED
-from basketlab.operators.baskets import count_baskets
+from basketlab.operators.baskets import basket_lines
 from basketlab.operators.customers import purchase_volume
 from basketlab.operators.pairs import PAIR, shared_basket_counts
 from basketlab.operators.products import pooled_reorder_rate, product_sales
 from basketlab.operators.purchases import lines_with_users
-from basketlab.operators.sampling import LINE_SAMPLE_RATE, sample_lines, sample_orders
+from basketlab.operators.sampling import LINE_SAMPLE_RATE, sample_lines
+from basketlab.operators.summaries import LineSummary
 
 PERCENTILES = (10, 25, 50, 75, 90, 99)
 
@@ -68,27 +70,18 @@ def approx_customer_quantiles(
     )
 
 
-def approx_frequent_pairs(
-    lines: DataFrame,
-    min_share: float = 0.002,
-    sample_baskets: int = 2_000_000,
-    seed: int = DEFAULT_SEED,
-) -> DataFrame:
-    """The pairs found in ``min_share`` of all baskets or more, with estimated counts.
+def approx_frequent_pairs(lines: DataFrame, min_share: float = 0.002) -> DataFrame:
+    """The pairs found in ``min_share`` of all baskets or more, with their counts.
 
-    Pairs are counted in about ``sample_baskets`` random whole baskets, so that work stops growing
-    with the table; a smaller table is counted exactly. They are reported from three quarters of
-    ``min_share``. With the defaults it takes an error of 7 standard deviations to miss a count by
-    5% and by 0.05% of the baskets, and one of 15 to miss a pair or to report one half as frequent.
+    What makes this cheap is that products too rare to be in such a pair are dropped before any
+    pair is formed. All baskets are counted, so ``approx_count`` is in fact exact.
     """
-    baskets = count_baskets(lines)
-    rate = min(1.0, sample_baskets / max(baskets, 1))
-    counted = lines if rate == 1.0 else sample_orders(lines, rate, seed)
-    at_least = max(1, math.ceil(0.75 * min_share * baskets * rate))
+    summary = LineSummary.of(basket_lines(lines))
+    at_least = max(1, math.ceil(Fraction(str(min_share)) * summary.count_baskets()))
     return (
-        shared_basket_counts(counted, at_least)
+        shared_basket_counts(lines, at_least, summary=summary)
         .where(F.col("product_a") != F.col("product_b"))
-        .select(*PAIR, F.rint(F.col("baskets") / rate).cast("long").alias("approx_count"))
+        .select(*PAIR, F.col("baskets").alias("approx_count"))
     )
 
 

@@ -16,13 +16,16 @@ LAST_ORDER_NUMBER = "user_product_last_order_number"
 MEDIAN_GAP = "user_median_days_since_order"
 
 
-def user_product_history(lines: DataFrame, orders: DataFrame) -> DataFrame:
+def user_product_history(
+    lines: DataFrame, orders: DataFrame, order_counts: DataFrame | None = None
+) -> DataFrame:
     """Per user and product bought: the number of reorders and the last order that had it.
 
-    ``lines`` may be a stream.
+    ``lines`` may be a stream. For ``order_counts`` see :func:`lines_with_users`.
     """
+    named = lines.where(F.col("product_id").isNotNull())
     return (
-        lines_with_users(lines.where(F.col("product_id").isNotNull()), orders)
+        lines_with_users(named, orders, order_counts=order_counts)
         .groupBy(*PAIR_KEYS)
         .agg(
             sum_or_zero("reordered").alias(REORDER_COUNT),

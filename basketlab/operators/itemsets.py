@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.operators.affinity import CHANCE_BASKETS
-from basketlab.operators.baskets import basket_lines, count_baskets
-from basketlab.operators.pairs import common_products
+from basketlab.operators.baskets import basket_lines
+from basketlab.operators.summaries import LineSummary
 from basketlab.plans.joins import join_lookup, join_summary, stack
+from basketlab.plans.sizing import spread
 from basketlab.plans.staging import materialize
 
+_WIDE_TAIL = 128
+
 
 def frequent_product_sets(
     lines: DataFrame, one_in: int = 1000, more_than: int = CHANCE_BASKETS
@@ -21,8 +24,9 @@ def frequent_product_sets(
     in it, with a ``tail`` of only those products that are known to extend that prefix. Every pass
     is a spillable aggregation, whereas ``FPGrowth`` must fit a product's baskets in one task.
     """
-    at_least = max(more_than + 1, -(-count_baskets(lines) // one_in))
-    occurrences = _baskets_of_common_products(lines, at_least)
+    summary = LineSummary.of(basket_lines(lines))
+    at_least = max(more_than + 1, -(-summary.count_baskets() // one_in))
+    occurrences = _baskets_of_common_products(lines, summary.common_products(at_least))
     levels = []
     while True:
         frequent = materialize(_frequent_extensions(occurrences, at_least))
@@ -36,14 +40,17 @@ def frequent_product_sets(
             break
         if len(levels) > 1:
             occurrences = materialize(_with_pruned_tails(occurrences, branching))
-        occurrences = _one_product_longer(occurrences)
+        # Wide baskets multiply most, so their longer prefixes are dealt out before the next pass.
+        is_wide = F.size("tail") > _WIDE_TAIL
+        wide, others = (_one_product_longer(occurrences.where(c)) for c in (is_wide, ~is_wide))
+        occurrences = others.union(spread(wide, "prefix", "tail"))
     members = F.sort_array(F.array_append("prefix", F.col("product_id")))
     return stack(levels).select(
         members.alias("product_ids"), (F.size("prefix") + 1).alias("set_size"), "basket_count"
     )
 
 
-def _baskets_of_common_products(lines: DataFrame, at_least: int) -> DataFrame:
+def _baskets_of_common_products(lines: DataFrame, common: DataFrame) -> DataFrame:
     """Baskets as tails of the empty prefix, rarest product first so that best sellers end them.
 
     However long an order is, its tail holds no more than ``lines / at_least`` products, which is
@@ -51,7 +58,7 @@ def _baskets_of_common_products(lines: DataFrame, at_least: int) -> DataFrame:
     """
     by_rarity = F.sort_array(F.collect_set(F.struct("line_count", "product_id")))["product_id"]
     return materialize(
-        join_lookup(basket_lines(lines), common_products(lines, at_least), "product_id")
+        join_lookup(basket_lines(lines), common, "product_id")
         .groupBy("order_id")
         .agg(by_rarity.alias("tail"))
         .select(F.array().cast("array<bigint>").alias("prefix"), "tail", F.lit(1).alias("baskets"))

@@ -54,6 +54,21 @@ def order_totals(orders: DataFrame) -> DataFrame:
     )
 
 
+def order_tallies(orders: DataFrame) -> DataFrame:
+    """The ``order_count`` per weekday, per hour, and per order number and gap, from one scan.
+
+    The reports on those columns accept this small table in place of the orders.
+    """
+    sets = [["order_dow"], ["order_hour_of_day"], ["order_number", GAP]]
+    columns = [name for names in sets for name in names]
+    return orders.groupingSets(sets, *columns).agg(F.count("*").alias("order_count"))
+
+
+def orders_in_row(orders: DataFrame) -> Column:
+    """How many orders a row stands for: one, unless it is a row of :func:`order_tallies`."""
+    return F.col("order_count") if "order_count" in orders.columns else F.lit(1)
+
+
 def orders_by_weekday(orders: DataFrame) -> DataFrame:
     """Orders per day of the week. A day outside 0 to 6 keeps its row, without a name."""
     day_name = F.get(F.lit(list(DAY_NAMES)), F.col("order_dow"))
@@ -68,16 +83,17 @@ def orders_by_hour(orders: DataFrame) -> DataFrame:
 
 def order_gap_histogram(orders: DataFrame, bins: int = 30) -> DataFrame:
     """The distribution of the days between orders, with their mean."""
-    histogram = Distribution.of(orders, finite_or_null(F.col(GAP))).histogram(bins)
-    return histogram.withColumnsRenamed({"count": "order_count", "mean": "mean_gap"})
+    gaps = Distribution.of(orders, finite_or_null(F.col(GAP)), orders_in_row(orders))
+    return gaps.histogram(bins).withColumnsRenamed({"count": "order_count", "mean": "mean_gap"})
 
 
 def gap_by_order_number(orders: DataFrame) -> DataFrame:
     """The mean gap before customers' second, third and later orders."""
-    later = orders.where(F.col("order_number") > 1)
-    return later.groupBy("order_number").agg(F.avg(gap_days()).alias("avg_gap"))
+    later, weight = orders.where(F.col("order_number") > 1), orders_in_row(orders)
+    mean = F.sum(gap_days() * weight) / F.sum(F.when(gap_days().isNotNull(), weight))
+    return later.groupBy("order_number").agg(mean.alias("avg_gap"))
 
 
 def _orders_per(orders: DataFrame, column: str) -> DataFrame:
     known = orders.where(F.col(column).isNotNull())
-    return known.groupBy(column).agg(F.count("*").alias("order_count"))
+    return known.groupBy(column).agg(F.sum(orders_in_row(orders)).alias("order_count"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from basketlab.operators.baskets import MAX_BLOCK, basket_lines, split_by_length
 from basketlab.operators.products import REPORT_LENGTH
+from basketlab.operators.summaries import LineSummary
 from basketlab.plans.joins import join_lookup, join_summary
 from basketlab.plans.ranking import top_rows
 from basketlab.plans.sizing import task_count
@@ -28,17 +29,21 @@ _PAIRS_PER_TASK = 20_000_000
 
 
 def product_pair_counts(
-    lines: DataFrame, counted: DataFrame | None = None, max_block: int = MAX_BLOCK
+    lines: DataFrame,
+    counted: DataFrame | None = None,
+    max_block: int = MAX_BLOCK,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """``pair_count`` of every two lines of one order, with ``product_a <= product_b``.
 
     Repeats are lines of their own: products 1, 1, 2 give (1, 1) once and (1, 2) twice. Given the
     lines of the same orders that were ``counted`` earlier, the result is what ``lines`` add.
+    Known basket ``sizes`` spare a scan.
     """
     items = basket_lines(lines).withColumn("is_old", F.lit(False))
     if counted is not None:
         items = items.unionByName(basket_lines(counted).withColumn("is_old", F.lit(True)))
-    short, long = split_by_length(items, max_block)
+    short, long = split_by_length(items, max_block, sizes)
     is_old = F.col("is_old")
 
     blocks = short.groupBy("order_id").agg(
@@ -56,15 +61,18 @@ def product_pair_counts(
     return parts.groupBy(*PAIR).agg(F.sum("weight").alias("pair_count"))
 
 
-def shared_basket_counts(lines: DataFrame, at_least: int, max_block: int = MAX_BLOCK) -> DataFrame:
+def shared_basket_counts(
+    lines: DataFrame, at_least: int, max_block: int = MAX_BLOCK, summary: LineSummary | None = None
+) -> DataFrame:
     """The ``baskets`` that hold both ``product_a <= product_b``, if there are ``at_least`` so many.
 
     Repeats change nothing here. The row of a product with itself gives its number of baskets.
+    The lines are scanned once for their ``summary``, unless that is given, and once for the pairs.
     """
-    items = basket_lines(lines)
+    items, summary = basket_lines(lines), summary or LineSummary.of(basket_lines(lines))
     if at_least > 1:
-        items = join_lookup(items, common_products(items, at_least), "product_id", "left_semi")
-    short, long = split_by_length(items, max_block)
+        items = join_lookup(items, summary.common_products(at_least), "product_id", "left_semi")
+    short, long = split_by_length(items, max_block, summary.per_order)
 
     blocks = short.groupBy("order_id").agg(F.collect_set("product_id").alias("block"))
     parts = _within_blocks(blocks, leaders="block", with_itself=True)
@@ -74,15 +82,11 @@ def shared_basket_counts(lines: DataFrame, at_least: int, max_block: int = MAX_B
     return counts.where(F.col("baskets") >= at_least)
 
 
-def common_products(lines: DataFrame, at_least: int) -> DataFrame:
-    """Products with a ``line_count`` of ``at_least``; no other can be in so many baskets."""
-    counts = basket_lines(lines).groupBy("product_id").agg(F.count("*").alias("line_count"))
-    return materialize(counts.where(F.col("line_count") >= at_least))
-
-
-def top_product_pairs(lines: DataFrame, products: DataFrame, k: int = REPORT_LENGTH) -> DataFrame:
+def top_product_pairs(
+    lines: DataFrame, products: DataFrame, k: int = REPORT_LENGTH, sizes: DataFrame | None = None
+) -> DataFrame:
     """The ``k`` highest of :func:`product_pair_counts` with both names, null where unknown."""
-    best = top_rows(product_pair_counts(lines), [F.desc("pair_count"), *PAIR], k)
+    best = top_rows(product_pair_counts(lines, sizes=sizes), [F.desc("pair_count"), *PAIR], k)
     names = products.select("product_id", "product_name")
     return (
         best.join(names.toDF("product_a", "name_a"), "product_a", "left")

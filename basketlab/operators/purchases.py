@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from basketlab.operators.orders import GAP, gap_days
-from basketlab.plans.joins import join_lookup
+from basketlab.plans.joins import join_lookup, sampled_key_counts
 from basketlab.plans.staging import materialize
 from basketlab.schemas import ORDER_LINES, ORDERS, PRODUCTS
 
@@ -18,9 +18,15 @@ def product_catalog(products: DataFrame, aisles: DataFrame, departments: DataFra
     return shelved.select(CATALOG_COLUMNS)
 
 
-def lines_with_users(lines: DataFrame, orders: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``user_id`` and ``order_number``. With ``how="left"`` lines of unknown orders stay."""
-    return join_lookup(lines, orders.select("order_id", "user_id", "order_number"), "order_id", how)
+def lines_with_users(
+    lines: DataFrame, orders: DataFrame, how: str = "inner", order_counts: DataFrame | None = None
+) -> DataFrame:
+    """Add ``user_id`` and ``order_number``. With ``how="left"`` lines of unknown orders stay.
+
+    ``order_counts``, the exact or sampled ``line_count`` per order, spares a scan for hot orders.
+    """
+    owners = orders.select("order_id", "user_id", "order_number")
+    return join_lookup(lines, owners, "order_id", how, order_counts)
 
 
 def lines_with_products(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
@@ -32,5 +38,6 @@ def lines_with_products(lines: DataFrame, products: DataFrame, *columns: str) ->
 def purchase_details(lines: DataFrame, orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every line of a known order with that order's columns and its product's, if it has one."""
     timed = join_lookup(lines, orders.withColumn(GAP, gap_days()), "order_id")
-    detailed = join_lookup(timed, materialize(catalog), "product_id", "left", keys_from=lines)
+    sold = sampled_key_counts(lines, "product_id")
+    detailed = join_lookup(timed, materialize(catalog), "product_id", "left", sold)
     return detailed.select(*dict.fromkeys([*ORDERS.names, *ORDER_LINES.names, *CATALOG_COLUMNS]))

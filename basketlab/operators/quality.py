@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, StringType, StructField
 
 from basketlab.functions.numeric import sum_or_zero
-from basketlab.operators.orders import gap_days
+from basketlab.operators.orders import gap_days, orders_in_row
 from basketlab.operators.purchases import lines_with_users
 from basketlab.plans.joins import join_lookup, stack
 from basketlab.plans.staging import materialize
@@ -39,11 +39,15 @@ def missing_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 def first_order_gap_check(orders: DataFrame) -> DataFrame:
     """One row that says whether the gap is missing on all first orders and on no other."""
     no_gap, first = gap_days().isNull(), F.col("order_number") == 1
-    counts = orders.agg(
-        F.count_if(no_gap).alias("missing_gaps"),
-        F.count_if(first).alias("first_orders"),
-        F.count_if(first & ~no_gap).alias("first_with_gap"),
-        F.count_if(~first & no_gap).alias("later_without_gap"),
+    cases = {
+        "missing_gaps": no_gap,
+        "first_orders": first,
+        "first_with_gap": first & ~no_gap,
+        "later_without_gap": ~first & no_gap,
+    }
+    weight = orders_in_row(orders)
+    counts = orders.where(F.col("order_number").isNotNull()).agg(
+        *[sum_or_zero(F.when(case, weight)).alias(name) for name, case in cases.items()]
     )
     exceptions = F.col("first_with_gap") + F.col("later_without_gap")
     return counts.withColumn("consistent", exceptions == 0)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.draws import DEFAULT_SEED, uniform
-from basketlab.operators.baskets import MAX_BLOCK, basket_sizes, split_by_length
+from basketlab.operators.baskets import basket_sizes
 from basketlab.plans.exact_draw import among_drawn
 from basketlab.plans.joins import join_lookup
 from basketlab.plans.sizing import spread
@@ -19,25 +19,19 @@ _COPIES_PER_CHUNK = 65_536
 
 
 def sample_lines(
-    lines: DataFrame, rate: float = LINE_SAMPLE_RATE, seed: int = DEFAULT_SEED
+    lines: DataFrame,
+    rate: float = LINE_SAMPLE_RATE,
+    seed: int = DEFAULT_SEED,
+    draw_per_copy: bool = False,
 ) -> DataFrame:
     """Keep each line with probability ``rate``. Baskets are thinned, not kept whole.
 
-    A line is drawn by its values, so no line of an ordinary order has to be shuffled; its few
-    exact copies share one draw. In a long order copies could be numerous enough to tilt the whole
-    sample, so there they are numbered and drawn one by one.
+    A line is drawn by its values, as a filter on the scan, so exact copies share one draw. Where
+    copies are numerous enough to tilt the sample, ``draw_per_copy`` numbers them and draws each by
+    itself, at the price of shuffling the table.
     """
-    short, long = split_by_length(lines, MAX_BLOCK)
-    sample = short.where(uniform("line sample", lines.columns, seed) < rate)
-    if long is None:
-        return sample
-    draw = uniform("line sample", [*lines.columns, "copy_no"], seed)
-    return sample.unionByName(_numbered_copies(long).where(draw < rate).drop("copy_no"))
-
-
-def sample_orders(lines: DataFrame, rate: float, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Keep all lines of each order with probability ``rate``, as a filter on the scan."""
-    return lines.where(uniform("order sample", ["order_id"], seed) < rate)
+    drawn = _numbered_copies(lines) if draw_per_copy else lines
+    return drawn.where(uniform("line sample", drawn.columns, seed) < rate).select(lines.columns)
 
 
 def draw_baskets(

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from basketlab.plans.sizing import shuffle_width
 
 MAX_BROADCAST_ROWS = 500_000
+KEY_SAMPLE_RATE = 0.002
 
-_SAMPLE_RATE = 0.002
 _FEWEST_SAMPLED_ROWS = 10
 
 
@@ -21,7 +21,7 @@ def join_lookup(
     lookup: DataFrame,
     on: str | list[str],
     how: str = "inner",
-    keys_from: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per integer key; any join but a right or full one.
 
@@ -30,13 +30,13 @@ def join_lookup(
     and only the others are shuffled. Adaptive execution goes by compressed bytes, in which a mass
     of similar rows looks harmless.
 
-    The sample is taken from ``rows``, or from ``keys_from`` if that has the same keys and is
-    cheaper to read. It affects only the plan, never the result.
+    Sampling scans the keys once more, which a caller can spare by passing ``key_counts``: the keys
+    with their exact or sampled ``line_count``. They affect only the plan, never the result.
     """
     keys = [on] if isinstance(on, str) else on
     fingerprint = F.xxhash64(*[F.col(key).cast("long") for key in keys])
-    source = rows if keys_from is None else keys_from
-    hot = [] if _fits_broadcast(lookup) else _hot_values(source, fingerprint)
+    key_counts = sampled_key_counts(rows, *keys) if key_counts is None else key_counts
+    hot = [] if _fits_broadcast(lookup) else _hot_values(key_counts, fingerprint)
     if not hot:
         return rows.join(lookup, on, how)
     is_hot = fingerprint.isin(hot)
@@ -44,6 +44,11 @@ def join_lookup(
     return rows.where(~is_hot).join(lookup, on, how).unionByName(in_place)
 
 
+def sampled_key_counts(rows: DataFrame, *keys: str) -> DataFrame:
+    """The keys of a thin sample of the rows, each with a ``line_count`` of 1."""
+    return rows.sample(KEY_SAMPLE_RATE, seed=0).select(*keys, F.lit(1).alias("line_count"))
+
+
 def join_summary(
     rows: DataFrame,
     summary: DataFrame,
@@ -74,10 +79,11 @@ def _fits_broadcast(table: DataFrame) -> bool:
     return size <= settings.autoBroadcastJoinThreshold()
 
 
-def _hot_values(rows: DataFrame, value: Column) -> list[int]:
+def _hot_values(key_counts: DataFrame, value: Column) -> list[int]:
     """The values that hold half a task's share of the rows, so at most two per task."""
-    most = 2 * shuffle_width(rows.sparkSession)
-    counts = rows.sample(_SAMPLE_RATE, seed=0).select(value.alias("value")).rollup("value").count()
+    most = 2 * shuffle_width(key_counts.sparkSession)
+    values = key_counts.select(value.alias("value"), "line_count")
+    counts = values.rollup("value").agg(F.sum("line_count").alias("count"))
     largest = counts.where(F.col("count") >= _FEWEST_SAMPLED_ROWS).orderBy(F.desc("count"))
     sampled = dict(largest.take(most + 1))
     total = sampled.pop(None, 0)

@@ -2,12 +2,13 @@
 
 import bisect
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from basketlab.operators import baskets, customers, estimates, pairs, sampling
+from basketlab.operators import baskets, customers, estimates, sampling
 from basketlab.queries import estimates as queries
 from basketlab.schemas import ORDER_LINES
 from tests.compare import rows_of, run_sql
@@ -24,11 +25,22 @@ def test_the_line_sample_is_a_repeatable_twentieth(spark, medium, medium_folder)
             assert abs(kept[value] - lines / 20) <= math.sqrt(lines)
 
 
-def test_a_mass_of_exact_copies_is_thinned_like_any_other_lines(spark):
+def test_the_line_sample_is_one_scan_that_treats_orders_of_any_length_alike(spark):
+    def kept_orders(length):
+        order_id = F.floor(F.col("id") / length).alias("order_id")
+        copies = spark.range(200 * length).select(order_id, F.lit(1).alias("product_id"))
+        sample = sampling.sample_lines(copies)
+        assert "Exchange" not in sample._jdf.queryExecution().executedPlan().toString()
+        return rows_of(sample.groupBy("order_id").agg(F.count("*") / length))
+
+    assert kept_orders(1) == kept_orders(512) == kept_orders(513) != []
+
+
+def test_on_request_a_mass_of_exact_copies_is_thinned_like_any_other_lines(spark):
     copies = spark.range(200_000).select([F.lit(1).alias(name) for name in ORDER_LINES.names])
-    assert sampling.sample_lines(copies, rate=1.0).count() == 200_000
-    kept = sampling.sample_lines(copies).count()
-    assert kept == sampling.sample_lines(copies.repartition(7)).count()
+    assert sampling.sample_lines(copies, rate=1.0, draw_per_copy=True).count() == 200_000
+    kept = sampling.sample_lines(copies, draw_per_copy=True).count()
+    assert kept == sampling.sample_lines(copies.repartition(7), draw_per_copy=True).count()
     assert kept == pytest.approx(10_000, abs=math.sqrt(200_000))
 
 
@@ -94,18 +106,13 @@ def test_quantiles_are_values_of_nearly_the_right_rank(request, shop):
         assert bisect.bisect_right(values, value) >= (percentile / 100 - 0.002) * users - 1
 
 
-@pytest.mark.parametrize(
-    "sample_baskets, min_share, error", [(2_000_000, 0.002, 0), (10_000, 0.02, 0.2)]
-)
-def test_frequent_pairs_are_all_found_and_no_rare_one(medium, sample_baskets, min_share, error):
-    lines = medium.prior_lines
-    needed = min_share * baskets.count_baskets(lines)
-    counts = rows_of(pairs.shared_basket_counts(lines, math.ceil(needed / 2)))
-    exact = {(a, b): count for a, b, count in counts if a < b}
-    found = rows_of(estimates.approx_frequent_pairs(lines, min_share, sample_baskets))
-    frequent = {pair for pair, count in exact.items() if count >= needed}
-    assert frequent and frequent <= {(a, b) for a, b, _ in found} <= set(exact)
-    assert all(count == pytest.approx(exact[a, b], rel=error) for a, b, count in found)
+def test_frequent_pairs_are_exactly_those_of_a_plain_count(spark, medium, medium_folder):
+    contents = defaultdict(set)
+    for order_id, product_id in rows_of(baskets.basket_lines(medium.prior_lines)):
+        contents[order_id].add(product_id)
+    counts = Counter(pair for items in contents.values() for pair in combinations(sorted(items), 2))
+    frequent = sorted((*pair, n) for pair, n in counts.items() if 500 * n >= len(contents))
+    assert frequent and rows_of(queries.approx_frequent_pairs(spark, medium_folder)) == frequent
 
 
 @pytest.mark.parametrize(

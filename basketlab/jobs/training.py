@@ -63,12 +63,12 @@ def train_model(training: DataFrame, model_path: str, recipe: Recipe = FULL) ->
 
 
 def prepare_scoring(
-    tables: GroceryTables, output_folder: str, recipe: Recipe = FULL
+    tables: GroceryTables, output_folder: str, recipe: Recipe = FULL, extended: bool = False
 ) -> tuple[FeatureStore, str]:
     """Store what scoring needs: the feature tables, and the model whose path is returned."""
     store = FeatureStore(tables.spark, f"{output_folder}/features", "parquet")
     model_path = f"{output_folder}/model"
-    export_model_features(tables, store)
+    export_model_features(tables, store, extended)
     ReorderModel.fit(materialize(assemble_training_set(tables, store)), recipe, model_path)
     return store, model_path
 
@@ -142,10 +142,12 @@ def predict_withheld_orders(
 ) -> DataFrame:
     """Store, for users with a test order, how likely each product they know is to be in it."""
     waiting = users_with_order(orders, TEST)
-    pairs = training_sets.pair_features(
-        join_summary(store.read("user_product_history"), waiting, "user_id", "left_semi"),
-        store.read("user_features"),
-        store.read("product_reorder_rate"),
-    )
-    scored = ReorderModel(store.spark, model_path).predict(pairs)
+    history = join_summary(store.read("user_product_history"), waiting, "user_id", "left_semi")
+    scored = score_history(history, store, ReorderModel(store.spark, model_path))
     return store_table(scored.select(*PAIR_KEYS, REORDER_COUNT, *_PREDICTION), output_path)
+
+
+def score_history(history: DataFrame, store: FeatureStore, model: ReorderModel) -> DataFrame:
+    """History rows with all stored features of their user and product, and the model's output."""
+    users, rates = store.read("user_features"), store.read("product_reorder_rate")
+    return model.predict(training_sets.pair_features(history, users, rates))

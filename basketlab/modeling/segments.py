@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketlab.functions.draws import DEFAULT_SEED
 from basketlab.modeling.training_sets import feature_values
 from basketlab.operators.customers import order_habits, purchase_volume
-from basketlab.plans.sizing import arrange_for_learning
+from basketlab.plans.sizing import LEARNER_PARTITIONS, arranged_for_learning
 from basketlab.plans.staging import materialize
 
 MEASURES = (
@@ -32,7 +32,11 @@ def shopping_measures(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def segment_customers(
-    measures: DataFrame, segments: int = 6, max_passes: int = 50, seed: int = DEFAULT_SEED
+    measures: DataFrame,
+    segments: int = 6,
+    max_passes: int = 50,
+    seed: int = DEFAULT_SEED,
+    partitions: int = LEARNER_PARTITIONS,
 ) -> DataFrame:
     """Add ``segment``, from 0. Every measure weighs the same: it is scaled to deviation 1.
 
@@ -46,7 +50,8 @@ def segment_customers(
     # MLlib fails unless its seeding finds k centers. Each seeding step finds at least one more.
     learner = KMeans(k=k, initSteps=k, maxIter=max_passes, tol=_SETTLED_SHIFT, seed=seed)
     points = measures.withColumn("features", array_to_vector(position))
-    model = learner.fit(arrange_for_learning(points, ["user_id"], measures.count()))
+    with arranged_for_learning(points, ["user_id"], partitions) as arranged:
+        model = learner.fit(arranged)
     return model.transform(points).select(*measures.columns, F.col("prediction").alias("segment"))
 
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from basketlab.plans.staging import enable_checkpoints
+from basketlab.sources.paths import OwnFolder
 
-_FEWEST_ROWS_PER_LEARNER = 25_000
-_MOST_ROWS_PER_LEARNER = 2_000_000
+# Enough for some ten million rows. For more, give a learner a partition per million rows or two.
+LEARNER_PARTITIONS = 8
 
 
 def task_count(spark: SparkSession, work: float, work_per_task: int) -> int:
@@ -32,13 +34,19 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(shuffle_width(rows.sparkSession), *keys)
 
 
-def arrange_for_learning(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
-    """Checkpoint rows, spread evenly and sorted by their unique ``keys``.
+@contextmanager
+def arranged_for_learning(
+    rows: DataFrame, keys: Sequence[str], partitions: int
+) -> Iterator[DataFrame]:
+    """A checkpoint of the rows, dealt and sorted by their unique ``keys``, for one block.
 
-    MLlib samples by position in a partition, so this makes a seeded fit repeatable on a cluster
-    of a given size. A learner's many stages are short, so few rows get few tasks.
+    MLlib samples by position in a partition. With the same number of ``partitions`` a seeded fit is
+    therefore repeatable on any cluster. The checkpoint is removed when the block ends.
     """
-    worthwhile = max(1, math.ceil(row_count / _FEWEST_ROWS_PER_LEARNER))
-    tasks = min(task_count(rows.sparkSession, row_count, _MOST_ROWS_PER_LEARNER), worthwhile)
     enable_checkpoints(rows.sparkSession)
-    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).checkpoint()
+    arranged = rows.repartition(partitions, *keys).sortWithinPartitions(*keys).checkpoint()
+    written_to = arranged._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+    try:
+        yield arranged
+    finally:
+        OwnFolder(rows.sparkSession, written_to).remove()

@@ -3,22 +3,26 @@
 import math
 from collections import Counter
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from basketlab.functions.draws import uniform
 from basketlab.modeling import metrics, segments, training_sets
 from basketlab.modeling.classifier import FULL, HOLDOUT, ReorderModel
 from basketlab.operators.features import LAST_ORDER_NUMBER, REORDER_COUNT
-from basketlab.plans.staging import materialize
+from basketlab.plans.staging import materialize, scratch_scope, shared_folder
 from basketlab.queries.customers import customer_segments
-from basketlab.queries.modeling import train_validation_split
+from basketlab.queries.modeling import train_validation_split, training_set_full
+from basketlab.schemas import USER_FEATURES
 from tests.compare import assert_same_rows, assert_same_table, rows_of
 
 SCORED = "reordered int, probability double"
 SHORT_HOLDOUT = replace(HOLDOUT, trees=5)
+FEATURES = [REORDER_COUNT, LAST_ORDER_NUMBER, *USER_FEATURES.names[1:]]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +39,7 @@ def planted(spark):
     columns = {
         "user_id": n,
         "product_id": n % 7,
-        **{name: uniform(name, [n], 1) for name in HOLDOUT.features},
+        **{name: uniform(name, [n], 1) for name in FEATURES},
         REORDER_COUNT: n % 5,
         "user_total_orders": F.lit(3),
         "user_last_order_days_ago": F.when(n % 3 == 0, math.nan).when(n % 3 == 1, math.inf),
@@ -106,9 +110,11 @@ def test_the_split_is_an_exact_repeatable_fifth_of_pairs(spark, small_folder):
         assert abs(held_out[user] - pairs / 5) <= 2 * math.sqrt(pairs)
 
 
-def test_the_recipes_have_their_documented_settings():
-    assert (FULL.trees, FULL.depth, len(FULL.features)) == (100, 6, 8)
-    assert (HOLDOUT.trees, HOLDOUT.depth, HOLDOUT.features) == (200, 5, FULL.features[:7])
+def test_the_recipes_have_their_documented_settings(spark, tiny_folder):
+    table = training_set_full(spark, tiny_folder)
+    assert (FULL.trees, FULL.depth) == (100, 6) and (HOLDOUT.trees, HOLDOUT.depth) == (200, 5)
+    assert FULL.features_of(table) == [*FEATURES, "product_reorder_rate"]
+    assert HOLDOUT.features_of(table) == FEATURES
 
 
 def test_the_model_learns_a_planted_signal(model, planted):
@@ -119,7 +125,15 @@ def test_the_model_learns_a_planted_signal(model, planted):
     assert max(gains, key=gains.get) == REORDER_COUNT
 
 
-def test_a_fit_does_not_depend_on_the_order_of_its_input(model, planted, tmp_path):
+def test_a_fit_leaves_nothing_in_the_shared_folder(spark, planted, tmp_path):
+    before = set(Path(shared_folder(spark)).rglob("*"))
+    with scratch_scope(spark):
+        ReorderModel.fit(materialize(planted), replace(HOLDOUT, trees=7, depth=2), str(tmp_path))
+    assert set(Path(shared_folder(spark)).rglob("*")) <= before
+
+
+def test_a_fit_depends_neither_on_row_order_nor_on_cores(model, planted, tmp_path, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 2)
     shuffled = planted.where("user_id < 2000").repartition(3, "product_id")
     again = ReorderModel.fit(shuffled, SHORT_HOLDOUT, str(tmp_path))
     assert_same_table(again.predict(planted), model.predict(planted))
@@ -128,7 +142,7 @@ def test_a_fit_does_not_depend_on_the_order_of_its_input(model, planted, tmp_pat
 def test_a_saved_copy_has_the_same_features_and_scores(spark, model, planted, tmp_path):
     model.save(str(tmp_path))
     copy = ReorderModel(spark, str(tmp_path))
-    assert copy.features == list(HOLDOUT.features)
+    assert (copy.features, copy.recipe, copy.trained) == (FEATURES, SHORT_HOLDOUT, True)
     assert_same_table(copy.predict(planted), model.predict(planted))
 
 
@@ -142,7 +156,7 @@ def test_absent_features_count_as_zero_wherever_the_others_stand(model, planted)
 def test_importance_counts_the_splits_of_every_feature(model):
     ranked = sorted(model.feature_importance().collect(), key=lambda row: row.position)
     counts = {row.feature: row.split_count for row in ranked}
-    assert [HOLDOUT.features[row.feature_no - 1] for row in ranked] == list(counts)
+    assert [FEATURES[row.feature_no - 1] for row in ranked] == list(counts)
     assert list(counts.values()) == sorted(counts.values(), reverse=True)
     assert len(counts) == 7 and counts["user_total_orders"] == 0 < counts[REORDER_COUNT]
     assert 5 <= sum(counts.values()) <= 5 * 31
@@ -151,7 +165,9 @@ def test_importance_counts_the_splits_of_every_feature(model):
 
 def test_without_labels_a_first_model_predicts_nothing_and_none_is_replaced(planted, tmp_path):
     first = ReorderModel.fit(planted.limit(0), SHORT_HOLDOUT, f"{tmp_path}/model")
+    assert not first.trained and not ReorderModel(first.spark, first.path).trained
     assert first.predict(planted).where("prediction = 1").isEmpty()
+    assert [row.split_count for row in first.feature_importance().collect()] == [0] * 7
     with pytest.raises(ValueError, match="no labelled pairs"):
         ReorderModel.fit(planted.limit(0), SHORT_HOLDOUT, f"{tmp_path}/model")
 

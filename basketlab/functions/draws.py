@@ -18,11 +18,6 @@ DEFAULT_SEED = 42
 # Normal draws are clipped here, which changes about one in 10^15 and makes their range known.
 MAX_DEVIATIONS = 8.0
 
-# Numerator and denominator of the normal tail approximation in Abramowitz and Stegun,
-# formula 26.2.23, by ascending power.
-_TAIL_NUMERATOR = (2.515517, 0.802853, 0.010328)
-_TAIL_DENOMINATOR = (1.0, 1.432788, 0.189269, 0.001308)
-
 _FRACTION_BITS = 52
 
 
@@ -42,18 +37,3 @@ def standard_normal(purpose: str, keys: Sequence[Column | str], seed: int) -> Co
     radius = F.sqrt(-2.0 * F.log(uniform(f"{purpose} radius", keys, seed)))
     angle = 2.0 * math.pi * uniform(f"{purpose} angle", keys, seed)
     return F.greatest(F.lit(-MAX_DEVIATIONS), F.least(radius * F.cos(angle), F.lit(MAX_DEVIATIONS)))
-
-
-def normal_quantile(probability: Column) -> Column:
-    """The inverse of the standard normal distribution function, to within 0.00045."""
-    tail = F.greatest(F.least(probability, 1.0 - probability), F.lit(2.0**-_FRACTION_BITS))
-    t = F.sqrt(-2.0 * F.log(tail))
-    distance = t - _polynomial(_TAIL_NUMERATOR, t) / _polynomial(_TAIL_DENOMINATOR, t)
-    return F.signum(probability - 0.5) * F.least(distance, F.lit(MAX_DEVIATIONS))
-
-
-def _polynomial(coefficients: Sequence[float], x: Column) -> Column:
-    value = F.lit(coefficients[-1])
-    for coefficient in reversed(coefficients[:-1]):
-        value = value * x + coefficient
-    return value

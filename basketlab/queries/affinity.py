@@ -112,3 +112,10 @@ def substitute_products(spark: SparkSession, folder: str) -> DataFrame:
     """For each product, up to five of its department to offer when it is sold out."""
     tables = GroceryTables(spark, folder)
     return substitutes.substitute_products(tables.prior_lines, tables.products)
+
+
+def till_substitute_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The same, learned from the walk-in store's receipts, where shoppers choose at the shelf."""
+    tables = GroceryTables(spark, folder)
+    receipts = tables.till_lines.withColumnRenamed("receipt_id", "order_id")
+    return substitutes.substitute_products(receipts, tables.products)

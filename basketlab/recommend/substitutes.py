@@ -10,6 +10,7 @@ from basketlab.functions.numeric import dot_product, zero_if_null
 from basketlab.modeling.factors import RANK, best_matches, factorize
 from basketlab.operators.affinity import product_affinities, strongly_linked
 from basketlab.operators.purchases import lines_with_products
+from basketlab.plans.joins import join_summary
 from basketlab.plans.staging import materialize
 
 
@@ -19,11 +20,12 @@ def substitute_products(
     """Per catalog product, the ``k`` of its department that are bought in the most similar company.
 
     A product's company is the products that it meets in baskets more often than by chance.
-    ``similarity`` is the cosine between vectors learned from that. Products that are habitually
-    bought together keep the same company too, but complete rather than replace each other, so
-    they are passed over. A product without a department or without any company gets no row.
+    ``similarity`` is the cosine between vectors learned from that. Products that are bought
+    together, even now and then, keep the same company too, but complete rather than replace each
+    other. So a pair is passed over if its lift is above its department's. A product without a
+    department, without any company or without a partner that is left gets no row.
     """
-    affinities = product_affinities(lines_with_products(lines, products), more_than=0)
+    affinities = materialize(product_affinities(lines_with_products(lines, products), more_than=0))
     vectors, _ = factorize(materialize(_company(affinities)), rank, seed=seed)
     length = F.sqrt(dot_product("vector", "vector"))
     pools = products.select("product_id", F.col("department_id").alias("pool")).dropna()
@@ -34,7 +36,7 @@ def substitute_products(
         .join(pools, "product_id")
     )
     itself = products.select("product_id", F.col("product_id").alias("other_id"))
-    unfit = affinities.where(strongly_linked()).select(itself.columns).unionByName(itself)
+    unfit = _complements(affinities, pools).select(itself.columns).unionByName(itself)
     matches = best_matches(
         directions.withColumnRenamed("product_id", "seeker_id"),
         directions.withColumnRenamed("product_id", "offer_id"),
@@ -60,6 +62,28 @@ def substitute_products(
     )
 
 
+def _complements(affinities: DataFrame, pools: DataFrame) -> DataFrame:
+    """The pairs of one pool that share more baskets than usual there, for products that common.
+
+    The usual rate is the pool's shared baskets over the sum, across all its pairs, of the product
+    of the two basket counts. That sum needs no pairs: it is the squared total less the squares.
+    """
+    own = F.col("product_baskets").cast("double")
+    chances = (
+        affinities.select("product_id", "product_baskets")
+        .distinct()
+        .join(pools, "product_id")
+        .groupBy("pool")
+        .agg((F.sum(own) ** 2 - F.sum(own**2)).alias("chances"))
+    )
+    within = affinities.join(pools, "product_id").join(
+        pools.toDF("other_id", "pool"), ["other_id", "pool"], "left_semi"
+    )
+    rates = within.groupBy("pool").agg(F.sum("baskets").alias("meetings")).join(chances, "pool")
+    usual = F.try_divide("meetings", "chances") * own * F.col("other_baskets")
+    return join_summary(within, rates, "pool").where((F.col("baskets") > usual) | strongly_linked())
+
+
 def _company(affinities: DataFrame) -> DataFrame:
     """Positive pointwise mutual information, smoothed so that one meeting counts for little."""
     meetings = materialize(affinities.groupBy("product_id").agg(F.sum("baskets").alias("own")))

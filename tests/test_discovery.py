@@ -118,6 +118,28 @@ def test_brands_of_one_thing_replace_each_other_and_its_complement_does_not(spar
     assert all(row.shared_baskets == 0 and row.substitute_id % 10 <= 2 for row in found)
 
 
+def test_an_occasional_complement_is_no_substitute(spark):
+    # A rare garnish of the same department keeps just the company of the two brands.
+    rng, lines = random.Random(9), []
+    for order in range(3000):
+        meal = 10 * rng.randrange(6)
+        garnish = [2] if rng.random() < 0.06 else []
+        chosen = (rng.randint(0, 1), *garnish, *rng.sample(range(3, 10), 3))
+        lines += [(order, meal + n) for n in chosen]
+    products = [(n, f"product {n}", 1, 1 if n % 10 <= 2 else None) for n in range(60)]
+    found = substitute_products(
+        spark.createDataFrame(lines, "order_id long, product_id long"),
+        spark.createDataFrame(products, PRODUCTS),
+    ).where("product_id % 10 <= 1 AND product_id div 10 = substitute_id div 10")
+    listed = rows_of(found.select("product_id", "position", "substitute_id"))
+    assert listed == [(n, 1, n ^ 1) for n in range(60) if n % 10 <= 1]
+
+
+def test_substitutes_at_the_till_hardly_ever_share_a_receipt(spark, medium_folder):
+    found = affinity.till_substitute_products(spark, medium_folder).toPandas()
+    assert found.product_id.nunique() > 1000 and found.shared_baskets.median() == 0
+
+
 @pytest.mark.parametrize("shop", ["empty", "odd"])
 def test_substitutes_are_other_catalog_products_of_the_same_department(spark, request, shop):
     folder = request.getfixturevalue(f"{shop}_folder")

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -66,7 +66,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.R
 
 
 def with_text_columns(
-    rows: DataFrame, column: str, schema: str, compute: Callable[[pa.Array], Iterable]
+    rows: DataFrame, text: Column | str, schema: str, compute: Callable[[pa.Array], Iterable]
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` derives from a slice of texts.
 
@@ -86,8 +86,9 @@ def with_text_columns(
     # The mark keeps the optimizer from copying the call into a later filter on its result.
     call = F.arrow_udf(derive, added).asNondeterministic()
     packed = unused_name(rows, "derived")
+    text = F.col(text) if isinstance(text, str) else text
     return (
-        rows.withColumn(packed, call(F.col(column).cast("string")))
+        rows.withColumn(packed, call(text.cast("string")))
         .withColumns({name: F.col(packed)[name] for name in added.names})
         .drop(packed)
     )

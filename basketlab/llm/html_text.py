@@ -9,6 +9,7 @@ from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from basketlab.llm.corpus import with_text_columns
 from basketlab.llm.html_tree import (
@@ -28,7 +29,7 @@ _NEVER_SHOWN = frozenset(
     " template title video".split()
 )
 _PREFORMATTED = frozenset("listing plaintext pre textarea xmp".split())
-_SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr p pre table".split())
+_SPACED = HEADINGS | LISTS | frozenset("blockquote dl figure hr listing p pre table xmp".split())
 _ON_OWN_LINES = BLOCKS | TABLE_PARTS | {"option", "textarea"}
 _INDENTED = frozenset({"blockquote", "dd"})
 
@@ -59,7 +60,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
         pages = strings.to_pylist()
         return zip(*[(None, None) if html is None else render_page(html) for html in pages])
 
-    return with_text_columns(pages, "html", "title string, text string", render)
+    return with_text_columns(pages, F.make_valid_utf8("html"), "title string, text string", render)
 
 
 def render_page(html: str) -> tuple[str | None, str]:

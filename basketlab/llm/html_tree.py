@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Collection
 from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from html import unescape
 
 
 def _tags(names: str) -> frozenset[str]:
@@ -45,6 +46,23 @@ _IMPLIED_ENDS = {
 # As in browsers, elements nested deeper than a limit become siblings. Their text is kept.
 MAX_DEPTH = 128
 
+# A tag, a comment or a declaration. Each runs to the end of the page if it is not closed, as in a
+# browser, so no match is ever tried twice.
+_MARKUP = re.compile(
+    r"""<(?P<closing>/?)(?P<tag>[A-Za-z][^\s/>]*+)"""
+    r"""(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?"""
+    r"""|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?""",
+    re.DOTALL,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*)"?|'([^']*)'?|(\S*)))?""")
+# Elements whose content is text, whatever it looks like, with the pattern of their end.
+_RAW_TEXT_ENDS = {
+    tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE)
+    for tag in _tags("iframe noembed noframes noscript script style textarea title xmp")
+} | {"plaintext": re.compile(r"\Z")}
+# No character has such a number, and Python would refuse to convert it.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
+
 
 @dataclass
 class Element:
@@ -60,20 +78,33 @@ def parse_html(html: str) -> Element:
 
     What belongs in the head becomes part of the body too, where it is not displayed.
     """
-    builder = _TreeBuilder()
-    builder.feed(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").lstrip("\ufeff"))
-    builder.close()
+    html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").lstrip("\ufeff")
+    html = _ENDLESS_REFERENCE.sub("\ufffd", html)
+    builder, place = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, place):
+        builder.text(unescape(html[place : markup.start()]))
+        tag, place = (markup["tag"] or "").lower(), markup.end()
+        if markup["closing"]:
+            builder.end_tag(tag)
+        elif tag:
+            found = reversed(_ATTRIBUTE.findall(markup["attributes"]))
+            builder.start_tag(tag, {name.lower(): "".join(value) for name, *value in found})
+            if markup["attributes"].endswith("/") and tag not in _VOID and tag not in _STRUCTURE:
+                builder.end_tag(tag)
+            elif tag in _RAW_TEXT_ENDS:
+                text = html[place : _RAW_TEXT_ENDS[tag].search(html, place).start()]
+                builder.text(unescape(text) if tag in ("textarea", "title") else text)
+                place += len(text)
+    builder.text(unescape(html[place:]))
     return builder.body
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.body = Element("body")
         self._open = [self.body]
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        attributes = {name: value or "" for name, value in reversed(attrs)}
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in _IMPLIED_ENDS:
@@ -84,12 +115,7 @@ class _TreeBuilder(HTMLParser):
             self._enter_row_group(with_row=tag != "tr")
         self._start(Element(tag, attributes))
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-        if tag not in _VOID and tag not in _STRUCTURE:
-            self.handle_endtag(tag)
-
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         if tag == "br" or tag == "p" and not self._find(("p",), _SCOPE):
             self._open[-1].children.append(Element(tag))
         elif tag == "template":
@@ -102,8 +128,9 @@ class _TreeBuilder(HTMLParser):
             # In <b><p>one</b> two</p> the paragraph outlives the element that it began in.
             self._open[depth:] = [inner for inner in self._open[depth:] if inner.tag in BLOCKS]
 
-    def handle_data(self, data: str) -> None:
-        self._open[-1].children.append(data)
+    def text(self, text: str) -> None:
+        if text:
+            self._open[-1].children.append(text)
 
     def _start(self, element: Element) -> None:
         del self._open[MAX_DEPTH:]

@@ -86,7 +86,7 @@ def _rewrite(documents: DataFrame, pseudonymizer: Pseudonymizer) -> DataFrame:
     rewritten = unused_name(documents, "rewritten")
     schema = f"{rewritten} string, pii array<struct<kind: string, start: long, end: long>>"
     return (
-        with_text_columns(documents, "text", schema, rewrite)
+        with_text_columns(documents, F.make_valid_utf8("text"), schema, rewrite)
         .withColumn("text", F.coalesce(rewritten, "text"))
         .drop(rewritten)
     )
@@ -138,8 +138,10 @@ class Pseudonymizer:
         choices = [string.digits if s.isdigit() else string.ascii_uppercase for s in symbols]
         return "".join(self._permute(tweak, symbols, choices))
 
-    def _email(self, written: str) -> str:
+    def _email(self, written: str) -> str | None:
         name, _, domain = written.partition("@")
+        if not _symbols(name):
+            return None
         return f"{_fill(name, self._scramble(domain.lower(), _symbols(name)))}@{domain}"
 
     def _phone(self, written: str) -> str:

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -32,10 +33,16 @@ def list_token_files(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.format("binaryFile").load(location).select("path", "length")
 
 
+def open_store(location: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and path for a location as Spark spells it, which is not escaped."""
+    scheme, separator, rest = location.partition(":/")
+    return fs.FileSystem.from_uri(scheme + separator + quote(rest, safe="/:@"))
+
+
 def count_document_tokens(files: DataFrame, layout: TokenLayout) -> DataFrame:
     """``path``, ``position``, ``start``, ``n_tokens`` and ``terminated`` of every document.
 
-    ``files`` has each file's ``path``, a URI that PyArrow can open, and ``length`` in bytes.
+    ``files`` has each file's ``path``, in a store that PyArrow can open, and ``length`` in bytes.
     ``position`` numbers a file's documents and ``start`` its tokens, from 0. ``n_tokens`` leaves
     out the separator.
 
@@ -94,7 +101,7 @@ def _scan_blocks(
     width = layout.token_bytes
     for block in (block for batch in batches for block in batch.to_pylist()):
         offset, total = block["offset"], block["tokens"]
-        store, path = fs.FileSystem.from_uri(block["path"])
+        store, path = open_store(block["path"])
         count = min(layout.block_tokens, total - offset)
         with store.open_input_file(path) as file:
             tokens = np.frombuffer(file.read_at(count * width, offset * width), f"<u{width}", count)

@@ -7,6 +7,8 @@ Nulls, repeated rows and empty tables are treated as each stage's operator descr
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from basketlab.llm.decontamination import find_leaks
 from basketlab.llm.near_duplicates import drop_near_duplicates
 from basketlab.llm.pseudonyms import pseudonymize
 from basketlab.llm.quality_rules import judge_quality
-from basketlab.plans.staging import materialize
+from basketlab.plans.staging import new_work_folder, scratch_scope
+from basketlab.session import build_session
+from basketlab.sources.paths import StoragePath
+from basketlab.sources.tables import store_table
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,13 +66,34 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing Parquet to the shared folder between."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    """Apply all stages to the folder's documents, keeping their outputs in the shared folder."""
+    return run_into(spark, sf_dir, new_work_folder(spark, "corpus"))
+
+
+def run_into(spark: SparkSession, sf_dir: str, output_folder: str) -> DataFrame:
+    """Write each stage's output to ``<output_folder>/<stage>`` and return the last one.
+
+    Started again on the same folder, the run goes on from the first stage that did not finish.
+    """
+    docs, resuming = read_table(spark, sf_dir, "documents"), True
+    for name, stage in STAGES:
+        path = f"{output_folder}/{name}"
+        resuming = resuming and StoragePath(spark, f"{path}/_SUCCESS").exists()
+        if not resuming:
+            with scratch_scope(spark):
+                store_table(stage(spark, docs, sf_dir), path)
+        docs = spark.read.parquet(path)
     return docs
 
 
 def _packed(docs: DataFrame) -> DataFrame:
     """The id and text beside the whole row, which is safe there from an operator's own columns."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="folder of the input tables")
+    parser.add_argument("--output", required=True, help="where to store the stages' outputs")
+    arguments = parser.parse_args()
+    run_into(build_session("corpus pipeline"), arguments.tables, arguments.output)

@@ -9,15 +9,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlab.jobs import deliveries, exploration, features, loading, recommendations, training
 from basketlab.jobs.history import StoredHistory
 from basketlab.modeling.classifier import FULL, HOLDOUT, Recipe
-from basketlab.operators.features import user_product_history
 from basketlab.plans.staging import scratch_scope
 from basketlab.recommend.recommender import Recommender
+from basketlab.recommend.stored import StoredRecommendations
 from basketlab.session import build_session
-from basketlab.sources.feature_store import FORMATS, FeatureStore
+from basketlab.sources.feature_store import FORMATS, FeatureStore, has_export
 from basketlab.sources.tables import GroceryTables
 from basketlab.streaming.lookups import serve_requests
 from basketlab.streaming.runtime import Destination, read_arrivals
@@ -28,11 +29,13 @@ _OPTIONS = {
     "exports": {"required": True, "help": "folder of the six CSV exports"},
     "tables": {"required": True, "help": "folder of the typed input tables"},
     "features": {"required": True, "help": "folder of the feature tables"},
-    "format": {"choices": FORMATS, "default": "csv", "help": "format of the feature tables"},
+    "format": {"choices": FORMATS, "default": "parquet", "help": "format to write features in"},
     "model": {"required": True, "help": "path of the saved model"},
     "output": {"required": True, "help": "where to store the results"},
     "sample": {"action": "store_true", "help": "look at a twentieth of the order lines"},
     "trees": {"type": int, "help": "number of trees, if not the recipe's"},
+    "partitions": {"type": int, "help": "partitions to train on; about one per million pairs"},
+    "lists": {"required": True, "help": "path of the stored recommendations"},
     "stop-after": {"type": int, "help": "number of the last stage to run"},
     "users": {"required": True, "type": int, "nargs": "+", "help": "user ids to look up"},
     "lines": {"required": True, "help": "Parquet path of the new order lines"},
@@ -40,7 +43,8 @@ _OPTIONS = {
     "inbox": {"required": True, "help": "folder in which Parquet files of requests arrive"},
     "interval": {"help": "keep running, with a batch this often, such as '1 minute'"},
 }
-_STORE = ("tables", "features", "format")
+_STORE = ("tables", "features")
+_RECIPE = ("trees", "partitions")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -64,9 +68,7 @@ def _merge_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Parse the delivered order files and merge them into the stored orders."""
     tables = GroceryTables(spark, args.tables)
     ingested = deliveries.ingest_order_files(tables.order_files, args.output)
-    book = deliveries.OrderBook(spark, f"{args.output}/orders")
-    book.start_from(tables.orders)
-    book.merge(ingested["accepted"])
+    deliveries.OrderBook(spark, tables.changes["grocery_orders"]).merge(ingested["accepted"])
     return ingested["accounts"].drop("file_id").groupBy().sum()
 
 
@@ -79,15 +81,22 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write all feature tables."""
     totals = features.export_features(spark, args.tables, args.features, args.format)
-    features.export_product_reorder_rate(*_inputs(spark, args))
+    store = FeatureStore(spark, args.features, args.format)
+    features.export_product_reorder_rate(GroceryTables(spark, args.tables), store)
     return totals
 
 
 def _refresh_history(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Fold a batch of new order lines into the stored user-product history."""
-    tables, history = GroceryTables(spark, args.tables), StoredHistory(spark, args.output)
-    history.start_from(user_product_history(tables.prior_lines, tables.orders))
-    history.merge(spark.read.parquet(args.lines), tables.orders, args.batch)
+    """Add a batch to the past lines and fold it into the feature store's history."""
+    tables, store = _inputs(spark, args)
+    lines, history_path = spark.read.parquet(args.lines), store.path("user_product_history")
+    if not has_export(spark, history_path):
+        raise FileNotFoundError(f"there is no history at {history_path}; run 'features' first")
+    history = StoredHistory(spark, history_path)
+    # The lines are added last, so a history that was rebuilt since never takes them twice.
+    if not tables.has_lines(args.batch):
+        history.merge(lines, tables.orders, args.batch)
+        tables.add_lines(lines, args.batch)
     return history.read().groupBy("change").count()
 
 
@@ -127,10 +136,12 @@ def _recommend(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the best and worst products of some users, one JSON line each."""
-    asked = spark.createDataFrame([(user_id,) for user_id in args.users], "user_id long")
-    for row in sorted(_recommender(spark, args).answer(asked).collect(), key=lambda r: r.user_id):
-        lists = {"user_id": row.user_id, "top": row.top_names, "bottom": row.bottom_names}
-        print(json.dumps(lists, ensure_ascii=False))
+    _print_answers(spark, _recommender(spark, args), args.users)
+
+
+def _lookup_stored(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the same from the stored recommendations, without the model or the features."""
+    _print_answers(spark, StoredRecommendations(spark, args.lists), args.users)
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,20 +159,30 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     ).orderBy("stage_no")
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Carry delivered orders and a batch of new lines into a run's lists, without retraining."""
+    file_lines = GroceryTables(spark, args.tables).order_files
+    recommendations.refresh_recommendations(
+        spark, args.tables, args.output, file_lines, spark.read.parquet(args.lines), args.batch
+    )
+
+
 _COMMANDS: dict[str, tuple[Job, Sequence[str]]] = {
     "load": (_load, ["exports", "tables"]),
     "merge-orders": (_merge_orders, ["tables", "output"]),
     "explore": (_explore, ["tables", "output", "sample"]),
-    "features": (_features, _STORE),
-    "refresh-history": (_refresh_history, ["tables", "lines", "batch", "output"]),
-    "train": (_train, [*_STORE, "model", "trees"]),
-    "evaluate": (_evaluate, [*_STORE, "output", "trees"]),
-    "compare": (_compare, [*_STORE, "output", "trees"]),
+    "features": (_features, [*_STORE, "format"]),
+    "refresh-history": (_refresh_history, [*_STORE, "lines", "batch"]),
+    "train": (_train, [*_STORE, "model", *_RECIPE]),
+    "evaluate": (_evaluate, [*_STORE, "output", *_RECIPE]),
+    "compare": (_compare, [*_STORE, "output", *_RECIPE]),
     "predict": (_predict, [*_STORE, "model", "output"]),
     "recommend": (_recommend, [*_STORE, "model", "output"]),
     "lookup": (_lookup, [*_STORE, "model", "users"]),
+    "lookup-stored": (_lookup_stored, ["lists", "users"]),
     "serve": (_serve, [*_STORE, "model", "inbox", "output", "interval"]),
-    "run": (_run, ["tables", "output", "stop-after", "trees"]),
+    "run": (_run, ["tables", "output", "stop-after", *_RECIPE]),
+    "refresh": (_refresh, ["tables", "output", "lines", "batch"]),
 }
 
 
@@ -177,7 +198,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _inputs(spark: SparkSession, args: argparse.Namespace) -> tuple[GroceryTables, FeatureStore]:
-    return GroceryTables(spark, args.tables), FeatureStore(spark, args.features, args.format)
+    return GroceryTables(spark, args.tables), FeatureStore(spark, args.features)
 
 
 def _recommender(spark: SparkSession, args: argparse.Namespace) -> Recommender:
@@ -185,5 +206,14 @@ def _recommender(spark: SparkSession, args: argparse.Namespace) -> Recommender:
     return Recommender.load(args.model, store, tables.products)
 
 
+def _print_answers(
+    spark: SparkSession, source: Recommender | StoredRecommendations, user_ids: Sequence[int]
+) -> None:
+    asked = spark.range(1).select(F.explode(F.lit(user_ids).cast("array<long>")).alias("user_id"))
+    for row in sorted(source.answer(asked).collect(), key=lambda row: row.user_id):
+        lists = {"user_id": row.user_id, "top": row.top_names, "bottom": row.bottom_names}
+        print(json.dumps(lists, ensure_ascii=False))
+
+
 def _sized(recipe: Recipe, args: argparse.Namespace) -> Recipe:
-    return replace(recipe, trees=args.trees) if args.trees else recipe
+    return replace(recipe, **{name: vars(args)[name] for name in _RECIPE if vars(args)[name]})

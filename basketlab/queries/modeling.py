@@ -6,16 +6,19 @@ The label is whether a product that the user bought before is in the user's trai
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketlab.jobs import training
-from basketlab.modeling import metrics, training_sets
+from basketlab.jobs.features import model_features
+from basketlab.modeling import metrics, shift, training_sets
 from basketlab.modeling.baseline import RecencyRule
+from basketlab.modeling.classifier import ReorderModel
 from basketlab.operators.features import user_features, user_order_counts, user_product_history
 from basketlab.operators.orders import TRAIN, orders_of, users_with_order
-from basketlab.operators.products import product_reorder_rate, product_sales
-from basketlab.plans.staging import new_work_folder
+from basketlab.plans.concurrent import map_concurrently
+from basketlab.plans.staging import materialize, new_work_folder
 from basketlab.queries.sql_parts import LABELLED_HISTORY, PRODUCT_RATES, USER_FEATURES
-from basketlab.schemas import PAIR_KEYS
+from basketlab.schemas import LABEL, PAIR_KEYS
 from basketlab.sources.tables import GroceryTables
 
 _RULE_SCORES = f"""{LABELLED_HISTORY}, {USER_FEATURES}, scored AS (
@@ -38,11 +41,9 @@ LABEL_HISTORY_SQL = f"WITH {LABELLED_HISTORY} SELECT * FROM labelled_history"
 def training_set_full(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled pairs with eight history, user and product features, null where missing."""
     tables = GroceryTables(spark, folder)
-    return training_sets.training_set_full(
-        _labelled_history(tables),
-        user_features(tables.orders),
-        product_reorder_rate(product_sales(tables.prior_lines)),
-    )
+    history, users, rates = model_features(tables).values()
+    labelled = training_sets.label_history(history, tables.orders, tables.train_lines)
+    return training_sets.training_set_full(labelled, users, rates)
 
 
 TRAINING_SET_FULL_SQL = f"""
@@ -183,6 +184,71 @@ def predict_test_user_reorders(spark: SparkSession, folder: str) -> DataFrame:
     return training.predict_withheld_orders(tables.orders, store, model_path, output_path)
 
 
+def train_and_score_added_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on feature tables with four more columns, and score the whole history with them."""
+    tables, work = GroceryTables(spark, folder), new_work_folder(spark, "scoring")
+    store, model_path = training.prepare_scoring(tables, work, extended=True)
+    model = ReorderModel(spark, model_path)
+    scored = training.score_history(training.labelled_history(tables, store), store, model)
+    added = [
+        "avg_basket_size_prior",
+        "user_reorder_rate_prior",
+        "aisle_reorder_rate",
+        "department_reorder_rate",
+    ]
+    return scored.select(
+        *PAIR_KEYS,
+        *training_sets.feature_values(scored, added),
+        F.lit(len(model.features)).alias("feature_count"),
+        LABEL,
+        "probability",
+        "prediction",
+    )
+
+
+def feature_shift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature differs between the training pairs and all users times the catalog."""
+    tables = GroceryTables(spark, folder)
+    history, users, rates = map_concurrently(spark, materialize, model_features(tables).values())
+    labelled = training_sets.label_history(history, tables.orders, tables.train_lines)
+    pairs = materialize(training_sets.training_set_full(labelled, users, rates))
+    catalog = tables.products.select("product_id").join(rates, "product_id", "left")
+    return shift.feature_shift(pairs, users, history, catalog)
+
+
+FEATURE_SHIFT_REPORT_SQL = f"""
+WITH {LABELLED_HISTORY}, {USER_FEATURES}, {PRODUCT_RATES}, sides AS (
+    SELECT 1 AS seen, * EXCLUDE (reordered) FROM ({TRAINING_SET_FULL_SQL})
+    UNION ALL BY NAME
+    SELECT 0 AS seen, *
+    FROM (
+        SELECT *, unnest((SELECT list(product_id) FROM products)) AS product_id FROM user_features
+    )
+    LEFT JOIN history USING (user_id, product_id)
+    LEFT JOIN product_rates USING (product_id)
+), features AS (
+    SELECT seen, COLUMNS(* EXCLUDE (seen, user_id, product_id))::DOUBLE FROM sides
+), cells AS (
+    SELECT seen, feature, if(isfinite(raw), raw, 0) AS x
+    FROM features UNPIVOT INCLUDE NULLS (raw FOR feature IN (COLUMNS(* EXCLUDE (seen))))
+), compared AS (
+    SELECT *,
+        sum(seen) OVER below / nullif(sum(seen) OVER whole, 0)
+            - sum(1 - seen) OVER below / nullif(sum(1 - seen) OVER whole, 0) AS gap,
+        x NOT BETWEEN min(x) FILTER (seen = 1) OVER whole AND max(x) FILTER (seen = 1) OVER whole
+            AS outside
+    FROM cells WINDOW whole AS (PARTITION BY feature), below AS (PARTITION BY feature ORDER BY x)
+)
+SELECT feature, count(*) FILTER (seen = 1) AS training_rows,
+    count(*) FILTER (seen = 0) AS scoring_rows, avg(x) FILTER (seen = 1) AS training_mean,
+    avg(x) FILTER (seen = 0) AS scoring_mean, avg(outside::INT) FILTER (seen = 0) AS outside_share,
+    max(abs(gap)) AS distance
+FROM (SELECT column_name AS feature FROM (DESCRIBE {TRAINING_SET_FULL_SQL}))
+LEFT JOIN compared USING (feature)
+WHERE feature NOT IN ('user_id', 'product_id', 'reordered') GROUP BY feature
+"""
+
+
 def _labelled_history(tables: GroceryTables) -> DataFrame:
     history = user_product_history(tables.prior_lines, tables.orders)
     return training_sets.label_history(history, tables.orders, tables.train_lines)

@@ -54,6 +54,7 @@ TINY: Shop = {
         (202, 5, 1, 1),
     ],
     "train_lines": [(104, 1, 1, 1), (104, 5, 2, 0)],
+    "recommendation_requests": [(1, 2, datetime(2025, 3, 2, 12))],
 }
 
 AWKWARD_NAMES = (

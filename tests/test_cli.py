@@ -1,4 +1,4 @@
-"""The commands chain from CSV exports to answered lookups."""
+"""Every command, chained as an operator would run them."""
 
 import json
 
@@ -6,25 +6,103 @@ import pytest
 
 from basketlab.cli import main
 from basketlab.jobs.loading import EXPORT_FILES
+from basketlab.jobs.recommendations import run_features
+from basketlab.modeling.classifier import ReorderModel
 from basketlab.sources.csv_files import write_csv
+from basketlab.sources.feature_store import FeatureStore
+from tests import shops
+from tests.compare import rows_of
 
+SMALL_MODEL = ["--trees", "2", "--partitions", "1"]
+# Made-up deliveries: order 202 turns out to be of a new user, and the last line is broken.
+DELIVERED = shops.file_lines({1: [shops.HEADER, "202,4,prior,1,0,11,", "201,x,prior,1,0,0,"]})
+PLUMS = [(103, 6, place, 1) for place in range(2, 10)]
 
-def test_from_exports_to_a_lookup(spark, tiny, tmp_path, capsys):
+
+@pytest.fixture
+def run(spark, tmp_path, capsys):
+    """Run a command with each named option pointing to its own folder; return what it prints."""
+    shops.write_shop(tmp_path / "tables", {**shops.TINY, "order_files": DELIVERED})
+    shops.write_table(tmp_path / "lines" / "0.parquet", "prior_lines", PLUMS)
+
+    def run_command(command, folders, *further):
+        options = [word for name in folders.split() for word in (f"--{name}", f"{tmp_path}/{name}")]
+        main([command, *options, *further])
+        return capsys.readouterr().out
+
+    return run_command
+
+
+def answers(printed):
+    return [json.loads(line) for line in printed.splitlines()]
+
+
+def test_from_exports_to_lookups_and_stored_answers(spark, tiny, tmp_path, run):
     for name, file_name in EXPORT_FILES.items():
         write_csv(tiny[name], f"{tmp_path}/exports/{file_name}")
-    tables = ["--tables", f"{tmp_path}/tables"]
-    features = [*tables, "--features", f"{tmp_path}/features"]
-    model = [*features, "--model", f"{tmp_path}/model"]
+    loaded = ["--tables", f"{tmp_path}/loaded"]
+    run("load", "exports", *loaded)
+    assert "user_product_history" in run("features", "features", *loaded, "--format", "csv")
+    run("train", "features model", *loaded, *SMALL_MODEL)
+    assert ReorderModel(spark, f"{tmp_path}/model").recipe.partitions == 1
 
-    main(["load", "--exports", f"{tmp_path}/exports", *tables])
-    main(["features", *features])
-    main(["train", *model, "--trees", "2"])
-    assert "user_product_history" in capsys.readouterr().out
-    main(["lookup", *model, "--users", "1", "999"])
-
-    known, unknown = map(json.loads, capsys.readouterr().out.splitlines())
+    known, unknown = answers(run("lookup", "features model", *loaded, "--users", "1", "999"))
     assert set(known["top"][:2]) == {"Apple", "Milk"} and len(known["bottom"]) == 5
     assert unknown == {"user_id": 999, "top": [], "bottom": []}
+    run("recommend", "features model", *loaded, "--output", f"{tmp_path}/lists")
+    assert answers(run("lookup-stored", "lists", "--users", "1", "999")) == [known, unknown]
+
+    run("predict", "features model", *loaded, "--output", f"{tmp_path}/predictions")
+    predicted = rows_of(spark.read.parquet(f"{tmp_path}/predictions"))
+    assert [row[:2] for row in predicted] == [(2, 1), (2, 5)]
+    tiny.requests.write.parquet(f"{tmp_path}/inbox")
+    assert "|true      |1    |" in run("serve", "features model inbox output", *loaded)
+
+
+def test_reports_evaluation_and_comparison(tmp_path, run):
+    assert "top_product_pairs" in run("explore", "tables output", "--sample")
+    run("features", "tables features")
+    printed = run("evaluate", "tables features", "--output", f"{tmp_path}/evaluation", *SMALL_MODEL)
+    assert "macro avg" in printed
+    printed = run("compare", "tables features", "--output", f"{tmp_path}/comparison", *SMALL_MODEL)
+    assert "holdout" in printed
+
+
+def test_merged_orders_reach_the_features_and_new_lines_the_lookups(spark, tmp_path, run):
+    store = FeatureStore(spark, f"{tmp_path}/features")
+    run("merge-orders", "tables output")
+    run("features", "tables features")
+    assert rows_of(store.read("user_product_history").where("user_id = 4")) == [(4, 5, 1, 1)]
+
+    run("train", "tables features model", *SMALL_MODEL)
+    run("refresh-history", "tables features lines", "--batch", "plums")
+    assert answers(run("lookup", "tables features model", "--users", "1"))[0]["top"][0] == "Plum"
+
+    merged = rows_of(store.read("user_product_history"))
+    run("features", "tables features")
+    run("refresh-history", "tables features lines", "--batch", "plums")
+    assert rows_of(store.read("user_product_history")) == merged and (1, 6, 8, 3) in merged
+
+
+def test_a_refresh_updates_features_and_lists_once_and_keeps_the_model(spark, tmp_path, run):
+    with pytest.raises(FileNotFoundError, match="no finished model"):
+        run("refresh", "tables output lines", "--batch", "plums")
+    run("run", "tables output", *SMALL_MODEL)
+    model_files = set(tmp_path.glob("output/model/**/*"))
+    store = run_features(spark, f"{tmp_path}/output")
+    lookup = ["--lists", f"{tmp_path}/output/recommendations", "--users", "1", "4"]
+
+    outcomes = []
+    for _ in range(2):
+        run("refresh", "tables output lines", "--batch", "plums")
+        history = rows_of(store.read("user_product_history").where("product_id >= 5"))
+        assert history == [(1, 6, 8, 3), (2, 5, 0, 1), (4, 5, 1, 1)]
+        assert (6, 1.0) in rows_of(store.read("product_reorder_rate"))
+        outcomes.append(answers(run("lookup-stored", "", *lookup)))
+    regular, newcomer = outcomes[0]
+    assert outcomes[0] == outcomes[1] and regular["top"][0] == "Plum" and len(newcomer["top"]) == 5
+    run("run", "tables output", *SMALL_MODEL)
+    assert set(tmp_path.glob("output/model/**/*")) == model_files
 
 
 def test_a_missing_option_is_named(capsys):

@@ -19,7 +19,7 @@ from basketlab.queries.exploration import REPORT_STATEMENTS
 from basketlab.recommend.recommender import Recommender
 from basketlab.schemas import ORDER_LINES
 from basketlab.sources.csv_files import write_csv
-from basketlab.sources.tables import GroceryTables
+from basketlab.sources.tables import GroceryTables, read_stored
 from tests import shops
 from tests.compare import assert_same_table, rows_of, run_sql
 
@@ -65,6 +65,8 @@ def test_loading_keeps_every_row_and_a_bad_export_replaces_nothing(spark, odd, t
 def test_exploration_replaces_earlier_reports_with_exact_ones(spark, odd_folder, odd, tmp_path):
     sample = exploration.Sample(line_rate=0.5, baskets_for_pairs=1)
     exploration.run_exploration(spark, odd_folder, str(tmp_path), sample)
+    checked = run_sql(REPORT_STATEMENTS["missing_value_counts"], odd_folder)
+    assert_same_table(spark.read.parquet(f"{tmp_path}/missing_value_counts"), checked)
     sampled = sampling.sample_lines(odd.prior_lines, 0.5)
     best = products.top_products(products.product_sales(sampled), odd.products)
     assert_same_table(spark.read.parquet(f"{tmp_path}/top_products"), best)
@@ -182,7 +184,7 @@ def test_the_recipe_with_the_higher_auc_is_kept(spark, medium_training, tmp_path
     assert stump[1:4] == holdout[1:4] and holdout.validation_rows == unseen.count()
     assert holdout.chosen and not stump.chosen and holdout.log_loss < stump.log_loss
     assert holdout.roc_auc > auc_of_reorder_counts(unseen)
-    assert ReorderModel(spark, f"{tmp_path}/model").features == list(HOLDOUT.features)
+    assert ReorderModel(spark, f"{tmp_path}/model").recipe == recipes[1]
 
 
 def test_the_first_recipe_wins_if_nothing_can_be_measured(spark, tiny_folder, tmp_path):
@@ -233,7 +235,7 @@ def test_the_whole_run_resumes_after_a_stop_and_after_a_crash(
     assert stages[3].row_count == stages[4].row_count == labelled
     store, model_path = odd_scoring
     uninterrupted = Recommender.load(model_path, store, odd.products).recommend_all()
-    assert_same_table(spark.read.parquet(f"{tmp_path}/recommendations"), uninterrupted)
+    assert_same_table(read_stored(spark, f"{tmp_path}/recommendations"), uninterrupted)
 
     ReorderModel(spark, model_path).save(f"{tmp_path}/model")
     start(stop_after=5)

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from basketlab.operators import baskets, features, products, purchases, quality
 from basketlab.plans.joins import MAX_BROADCAST_ROWS, join_lookup, join_summary
 from basketlab.plans.staging import materialize
-from basketlab.queries import customers, modeling, recommendations
+from basketlab.queries import affinity, customers, estimates, exploration, modeling, recommendations
+from basketlab.sources.tables import GroceryTables
 from tests.compare import assert_same_table
 
 
@@ -93,6 +94,39 @@ def test_scans_read_only_what_is_needed(odd):
     assert "days_since_prior_order" not in plan
 
 
+@pytest.mark.parametrize(
+    "query, most",
+    [
+        (exploration.exploration_run, 4),
+        (customers.customer_profile, 2),
+        (modeling.training_set_full, 2),
+        (estimates.approx_frequent_pairs, 2),
+        (affinity.pair_association_rules, 2),
+        (estimates.sample_prior_lines, 1),
+    ],
+)
+def test_the_lines_are_scanned_only_a_few_times(
+    spark, medium, medium_folder, configure, monkeypatch, query, most
+):
+    # The catalog fits a broadcast and the orders do not, as at scale.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "40k"})
+    size, rows_read = medium.prior_lines.count(), spark.sparkContext.accumulator(0)
+    open_table = GroceryTables._open
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def counting(tables, name):
+        table = open_table(tables, name)
+        return table.mapInArrow(count, table.schema) if name == "prior_lines" else table
+
+    monkeypatch.setattr(GroceryTables, "_open", counting)
+    query(spark, medium_folder).write.format("noop").mode("append").save()
+    assert size <= rows_read.value <= most * size
+
+
 def test_not_even_the_catalog_is_assumed_to_be_small(as_if_large, odd):
     catalog = purchases.product_catalog(odd.products, odd.aisles, odd.departments)
     details = purchases.purchase_details(odd.prior_lines, odd.orders, catalog)

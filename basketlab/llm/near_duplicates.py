@@ -6,7 +6,7 @@
    copies with one comparison per member.
 4. In nodes that still span several components, the unsettled sets are compared with all others by
    signature. A node with too many of them branches further first.
-5. What passes is confirmed on the full sets, a document against a block of a component at a time.
+5. What passes is confirmed on the full sets, a block of like documents against another at a time.
 
 Pairs that are already connected are never formed, and only texts with a candidate are moved.
 """
@@ -106,9 +106,10 @@ def _sketches(texts: DataFrame, width: int, forest: Forest) -> DataFrame:
 class _SimilarityJoin:
     """Steps 2 to 5, for ``sets`` (``doc_id``, ``signature``) that all differ.
 
-    A *home* is a block of about ``leaf_size`` or fewer documents of one component. A *visit*
-    (``doc_id``, ``home``) asks whether the document is similar to any of them. Comparisons run in
-    *tiles*, which have about that many guests and hosts at most, however large a node or group is.
+    A *home* is a block of about ``leaf_size`` or fewer documents that are in one component, or that
+    all fell short of the same hub. A *visit* (``doc_id``, ``home``) asks which of them the document
+    is similar to. Comparisons run in *tiles*, which have about that many guests and hosts at most,
+    however large a node or group is.
     """
 
     def __init__(self, texts: DataFrame, sets: DataFrame, width: int, forest: Forest) -> None:
@@ -123,15 +124,17 @@ class _SimilarityJoin:
         hubs = visits.select(F.col("home").alias("doc_id"), "home").distinct()
         components = connected_components(self._confirm(visits, hubs))
 
-        residents = materialize(self._residents(members, components))
-        visits = materialize(stack(self._leaf_visits(members, residents)).distinct())
-        return components.union(self._confirm(visits, residents.select("doc_id", "home")))
+        residents = materialize(self._residents(members, components, visits))
+        homes = residents.select("doc_id", "home")
+        neighbors = stack(self._neighboring_homes(members, residents)).distinct()
+        visits = neighbors.join(homes.withColumnRenamed("home", "origin"), "origin").drop("origin")
+        return components.union(self._confirm(materialize(visits), homes))
 
     def _blocks(self, size: Column | str) -> Column:
         return F.ceil(F.try_divide(size, F.lit(self._forest.leaf_size)))
 
-    def _own_block(self, size: Column | str) -> Column:
-        return F.pmod(F.xxhash64("doc_id"), self._blocks(size))
+    def _own_block(self, size: Column | str, key: str = "doc_id") -> Column:
+        return F.pmod(F.xxhash64(key), self._blocks(size))
 
     def _every_block(self, size: Column | str) -> Column:
         return F.explode(F.sequence(F.lit(0), self._blocks(size) - 1))
@@ -171,22 +174,24 @@ class _SimilarityJoin:
             .agg(F.max(F.struct("count", "hub"))["hub"]["doc_id"].alias("home"))
         )
 
-    def _residents(self, members: DataFrame, components: DataFrame) -> DataFrame:
+    def _residents(self, members: DataFrame, components: DataFrame, visits: DataFrame) -> DataFrame:
         """``doc_id``, ``signature``, ``component`` and ``home`` of the sets in shared nodes."""
-        known = components.toDF("doc_id", "component")
-        sizes = known.groupBy("component").agg((F.count("*") + 1).alias("size"))
         placed = (
-            self._sets.join(members.select("doc_id").distinct(), "doc_id")
-            .join(known, "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id"))
+            members.select("doc_id")
+            .distinct()
+            .join(components.toDF("doc_id", "component"), "doc_id", "left")
+            .join(visits.toDF("doc_id", "hub"), "doc_id", "left")
+            .withColumn("circle", F.coalesce("component", F.bitwise_not("hub"), "doc_id"))
         )
-        home = F.xxhash64("component", self._own_block(F.coalesce("size", F.lit(1))))
-        return join_summary(placed, sizes, "component", "left").select(
-            "doc_id", "signature", "component", home.alias("home")
+        homes = join_summary(placed, placed.groupBy("circle").count(), "circle").select(
+            "doc_id",
+            F.coalesce("component", "doc_id").alias("component"),
+            F.xxhash64("circle", self._own_block("count")).alias("home"),
         )
+        return self._sets.join(homes, "doc_id")
 
-    def _leaf_visits(self, members: DataFrame, residents: DataFrame) -> Iterator[DataFrame]:
-        """Round by round, the visits from the nodes that are small enough to compare.
+    def _neighboring_homes(self, members: DataFrame, residents: DataFrame) -> Iterator[DataFrame]:
+        """Round by round, each ``origin`` and ``home`` that a small node finds a candidate between.
 
         A node's unsettled sets are those outside its largest component.
         """
@@ -216,26 +221,25 @@ class _SimilarityJoin:
     def _compare_signatures(self, members: DataFrame, residents: DataFrame) -> DataFrame:
         """Hold each node's unsettled sets, as guests, against all of its sets, as hosts."""
         members = members.withColumn("settled", F.col("component") == F.col("main"))
+        members = members.join(residents.drop("component"), "doc_id")
         hosts = members.withColumn("row", self._every_block("unsettled")).withColumns(
-            {"column": self._own_block("size"), "is_guest": F.lit(False)}
+            {"column": self._own_block("size", "home"), "is_guest": F.lit(False)}
         )
         guests = (
             members.where(~F.col("settled"))
             .withColumn("column", self._every_block("size"))
-            .withColumns({"row": self._own_block("unsettled"), "is_guest": F.lit(True)})
+            .withColumns({"row": self._own_block("unsettled", "home"), "is_guest": F.lit(True)})
         )
         seats = stack([hosts, guests]).withColumn("tile", F.xxhash64("node", "row", "column"))
-        seats = seats.join(residents.drop("component"), "doc_id").select(
-            "tile", "is_guest", "doc_id", "component", "settled", "home", "signature"
-        )
+        seats = seats.select("tile", "is_guest", "component", "settled", "home", "signature")
         least = self._forest.min_agreement
         return _by_tile(seats).mapInArrow(
-            lambda batches: _pair_batches(_promising_visits(batches, least), "doc_id", "home"),
-            "doc_id long, home long",
+            lambda batches: _pair_batches(_alike_homes(batches, least), "origin", "home"),
+            "origin long, home long",
         )
 
     def _confirm(self, visits: DataFrame, residents: DataFrame) -> DataFrame:
-        """One link for every visit at which the full sets are similar enough."""
+        """Links that connect each guest with all its hosts whose full sets are similar enough."""
         loads = visits.groupBy("home").agg(F.count("*").alias("guests"))
         hosts = join_summary(residents, loads, "home").select(
             "doc_id", "home", self._every_block("guests").alias("lane"), F.lit(False)
@@ -268,25 +272,27 @@ def _pair_batches(pairs: Iterator[tuple[int, int]], *names: str) -> Iterator[pa.
         yield pa.record_batch([pa.array(ids, pa.int64()) for ids in zip(*chunk)], names)
 
 
-def _promising_visits(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[int, int]]:
-    """Each guest with the homes of the hosts whose signatures agree with its own."""
+def _alike_homes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tuple[int, int]]:
+    """Per tile, the distinct homes of the guests and hosts whose signatures agree."""
     seats = (seat for batch in batches for seat in batch.to_pylist())
     for _, tile in groupby(seats, itemgetter("tile")):
         sides = {side: list(rows) for side, rows in groupby(tile, itemgetter("is_guest"))}
         hosts = sides.get(False, [])
         signatures = _signature_matrix(host["signature"] for host in hosts)
+        found = set()
         for guest in sides.get(True, []):
             agreement = (signatures == _signature_matrix([guest["signature"]])).sum(axis=1)
             alike = (hosts[number] for number in np.flatnonzero(agreement >= least))
             # Two unsettled sets meet twice, once in each role; one visit is enough.
             apart = (h for h in alike if h["settled"] or h["component"] > guest["component"])
-            yield from {(guest["doc_id"], host["home"]) for host in apart}
+            found.update((guest["home"], host["home"]) for host in apart)
+        yield from found
 
 
 def _similar_pairs(
     batches: Iterator[pa.RecordBatch], width: int, percent: int
 ) -> Iterator[tuple[int, int]]:
-    """Each guest with the smallest host whose set is similar to its own, if there is one."""
+    """Per tile, a spanning forest of the similar pairs of guest and host."""
 
     def seats() -> Iterator[tuple[int, bool, int, np.ndarray]]:
         for piece in text_slices(batches, "text"):
@@ -301,22 +307,26 @@ def _similar_pairs(
                 home = _Home(*list(zip(*rows))[2:])
             elif home:
                 for _, _, guest, shingles in rows:
-                    if len(hosts := home.similar_to(shingles, percent)):
-                        yield guest, int(hosts.min())
+                    yield from ((guest, host) for host in home.receive(shingles, percent))
 
 
 class _Home:
-    """The full sets of a tile's hosts, as posting lists."""
+    """The full sets of a tile's hosts as posting lists, and which hosts guests have connected."""
 
     def __init__(self, ids: tuple[int, ...], sets: tuple[np.ndarray, ...]) -> None:
-        self._ids, self._sizes = np.array(ids), np.array([len(shingles) for shingles in sets])
+        self._leaders, self._sizes = np.array(ids), np.array([len(shingles) for shingles in sets])
         shingles = np.concatenate(sets)
         order = np.argsort(shingles, kind="stable")
         self._shingles = shingles[order]
         self._holders = np.repeat(np.arange(len(ids), dtype=np.int32), self._sizes)[order]
 
-    def similar_to(self, shingles: np.ndarray, percent: int) -> np.ndarray:
+    def receive(self, shingles: np.ndarray, percent: int) -> list[int]:
+        """One host of each connected group that has a similar set. Those groups become one."""
         starts = np.searchsorted(self._shingles, shingles)
         lists, steps = expand(np.searchsorted(self._shingles, shingles, side="right") - starts)
-        common = np.bincount(self._holders[starts[lists] + steps], minlength=len(self._ids))
-        return self._ids[100 * common >= percent * (self._sizes + len(shingles) - common)]
+        common = np.bincount(self._holders[starts[lists] + steps], minlength=len(self._sizes))
+        similar = 100 * common >= percent * (self._sizes + len(shingles) - common)
+        leaders = np.unique(self._leaders[similar])
+        if len(leaders) > 1:
+            self._leaders[np.isin(self._leaders, leaders)] = leaders[0]
+        return leaders.tolist()

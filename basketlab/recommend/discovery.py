@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.functions.draws import DEFAULT_SEED
-from basketlab.modeling.factors import RANK, best_matches, factorize
+from basketlab.modeling.factors import best_matches, factorize
 from basketlab.operators.pairs import both_directions, shared_basket_counts
 from basketlab.operators.purchases import lines_with_products, lines_with_users
 from basketlab.plans.ranking import top_rows_per_group
@@ -52,21 +52,23 @@ def taste_recommendations(
     orders: DataFrame,
     products: DataFrame,
     k: int = 5,
-    rank: int = RANK,
+    rank: int = 8,
+    passes: int = 6,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Per customer, the ``k`` new products that best fit a taste learned from all purchases.
 
-    Repeat purchases add confidence on a logarithmic scale, so staples do not drown the rest.
-    A product that nobody has bought scores 0 for everyone.
+    A product counts once however often it was bought, so staples do not drown the rest. That and
+    the defaults did best at predicting customers' last past order from their earlier ones. A
+    product that nobody has bought scores 0 for everyone.
     """
     strengths = (
         lines_with_users(lines_with_products(lines, products), orders)
-        .groupBy(*PAIR_KEYS)
-        .agg(F.log1p(F.count("*")).alias("strength"))
+        .select(*PAIR_KEYS, F.lit(1.0).alias("strength"))
+        .distinct()
     )
     purchases = materialize(spread(strengths, "user_id").sortWithinPartitions("user_id"))
-    tastes, traits = factorize(purchases, rank, seed=seed)
+    tastes, traits = factorize(purchases, rank, passes, seed)
     known_or_neutral = F.coalesce("vector", F.array_repeat(F.lit(0.0), rank))
     catalog = products.join(traits, "product_id", "left").withColumn("vector", known_or_neutral)
     one_pool = F.lit(0).alias("pool")

@@ -72,7 +72,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("lower"))
     links = materialize(links.where(F.col("node") != F.col("lower")).distinct())
     while not _all_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        # Neither step adds links, so their count bounds every table of lowest neighbors.
+        count = links.count()
+        links = materialize(_small_star(materialize(_large_star(links, count)), count))
     return links
 
 
@@ -80,19 +82,19 @@ def _lowest_neighbors(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("lower").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, count: int) -> DataFrame:
     """Move the lower end of every link on to its own lowest neighbor, if it has one."""
     onward = _lowest_neighbors(links).withColumnRenamed("node", "lower")
-    moved = join_summary(links, onward, "lower", "left")
-    return moved.select("node", F.coalesce("lowest", "lower").alias("lower")).distinct()
+    moved = join_summary(links, onward, "lower", "left", counted_rows=count)
+    return moved.select("node", F.coalesce("lowest", "lower").alias("lower"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, count: int) -> DataFrame:
     """Link every node and its lower neighbors to the lowest of those."""
     is_lowest = F.col("lower") == F.col("lowest")
     higher_end = F.when(is_lowest, F.col("node")).otherwise(F.col("lower"))
     return (
-        join_summary(links, _lowest_neighbors(links), "node")
+        join_summary(links, _lowest_neighbors(links), "node", counted_rows=count)
         .select(higher_end.alias("node"), F.col("lowest").alias("lower"))
         .distinct()
     )

@@ -10,7 +10,7 @@ from basketlab.functions.numeric import dot_product, zero_if_null
 from basketlab.modeling.factors import RANK, best_matches, factorize
 from basketlab.operators.affinity import product_affinities, strongly_linked
 from basketlab.operators.purchases import lines_with_products
-from basketlab.plans.joins import join_summary
+from basketlab.plans.joins import join_summary, stack
 from basketlab.plans.staging import materialize
 
 
@@ -22,11 +22,12 @@ def substitute_products(
     A product's company is the products that it meets in baskets more often than by chance.
     ``similarity`` is the cosine between vectors learned from that. Products that are bought
     together, even now and then, keep the same company too, but complete rather than replace each
-    other. So a pair is passed over if its lift is above its department's. A product without a
-    department, without any company or without a partner that is left gets no row.
+    other. So a pair is passed over if it meets more often than by chance, or than is usual in its
+    department. A product without a department, a company or a partner that is left gets no row.
     """
     affinities = materialize(product_affinities(lines_with_products(lines, products), more_than=0))
-    vectors, _ = factorize(materialize(_company(affinities)), rank, seed=seed)
+    company = materialize(_company(affinities))
+    vectors, _ = factorize(company, rank, seed=seed)
     length = F.sqrt(dot_product("vector", "vector"))
     pools = products.select("product_id", F.col("department_id").alias("pool")).dropna()
     directions = materialize(
@@ -36,7 +37,8 @@ def substitute_products(
         .join(pools, "product_id")
     )
     itself = products.select("product_id", F.col("product_id").alias("other_id"))
-    unfit = _complements(affinities, pools).select(itself.columns).unionByName(itself)
+    barred = (itself, company, _complements(affinities, pools))
+    unfit = stack(pairs.select(itself.columns) for pairs in barred)
     matches = best_matches(
         directions.withColumnRenamed("product_id", "seeker_id"),
         directions.withColumnRenamed("product_id", "offer_id"),

@@ -19,7 +19,7 @@ from basketlab.llm.words import Sequences, combine, expand, mix
 
 SIGNATURE_LENGTH = 128
 # Sets descend this many levels between two shuffles.
-LEVELS_PER_ROUND = 4
+LEVELS_PER_PASS = 4
 
 
 @dataclass(frozen=True)
@@ -27,14 +27,14 @@ class Forest:
     """Trees that find pairs whose Jaccard similarity is at least ``percent`` / 100.
 
     A node is compared exhaustively once at most ``leaf_size`` of its sets are unsettled, or after
-    ``rounds`` rounds. There are enough trees to find a pair with probability ``recall`` in the
-    worst case: right at the threshold, and compared only after the last round.
+    ``passes`` passes. There are enough trees to find a pair with probability ``recall`` in the
+    worst case: right at the threshold, and compared only after the last pass.
     """
 
     percent: int = 80
     recall: float = 0.999
     leaf_size: int = 256
-    rounds: int = 3
+    passes: int = 3
     seed: int = DEFAULT_SEED
 
     def __post_init__(self) -> None:
@@ -50,7 +50,7 @@ class Forest:
     @property
     def trees(self) -> int:
         """The fewest trees that reach the recall."""
-        depth = self.rounds * LEVELS_PER_ROUND
+        depth = self.passes * LEVELS_PER_PASS
         return next(n for n in count(1) if self.miss_rate(n, depth) <= 1 - self.recall)
 
     def miss_rate(self, trees: int, depth: int) -> float:
@@ -77,9 +77,9 @@ class Forest:
         return (minima >> 1).astype(np.uint16)
 
     def descend(self, signatures: np.ndarray, nodes: Sequences) -> tuple[np.ndarray, np.ndarray]:
-        """Take each set one round down from its ``nodes``: a set number and a node per arrival."""
+        """Take each set one pass down from its ``nodes``: a set number and a node per arrival."""
         owners, current = nodes.owners(), combine(nodes.values, self.seed)
-        for _ in range(LEVELS_PER_ROUND):
+        for _ in range(LEVELS_PER_PASS):
             chance = (current >> 40) / 2.0**24
             parents, branches = expand((100 / self.percent + chance).astype(np.int64))
             owners, choices = owners[parents], combine(current[parents], branches)

@@ -2,13 +2,13 @@
 
 1. One pass reduces each text to a fingerprint and a MinHash signature. Equal sets collapse to one.
 2. The sets descend the trees of :mod:`basketlab.llm.chosen_path`; nodes with one set vanish.
-3. Each set is compared with the hub that it meets most often. That settles most of a group of near
-   copies with one comparison per member.
-4. In nodes that still span several components, the unsettled sets are compared with all others by
+3. Each set is compared with the greatest hub that it meets often, and joins that hub's *star* if
+   they are similar. That settles most of a group of near copies at one comparison per member.
+4. In nodes that still span several stars, the unsettled sets are compared with all others by
    signature. A node with too many of them branches further first.
 5. What passes is confirmed on the full sets, a block of like documents against another at a time.
 
-Pairs that are already connected are never formed, and only texts with a candidate are moved.
+No pair is formed within a star, and only texts with a candidate are moved.
 """
 
 from __future__ import annotations
@@ -106,7 +106,7 @@ def _sketches(texts: DataFrame, width: int, forest: Forest) -> DataFrame:
 class _SimilarityJoin:
     """Steps 2 to 5, for ``sets`` (``doc_id``, ``signature``) that all differ.
 
-    A *home* is a block of about ``leaf_size`` or fewer documents that are in one component, or that
+    A *home* is a block of about ``leaf_size`` or fewer documents that are in one star, or that
     all fell short of the same hub. A *visit* (``doc_id``, ``home``) asks which of them the document
     is similar to. Comparisons run in *tiles*, which have about that many guests and hosts at most,
     however large a node or group is.
@@ -122,25 +122,25 @@ class _SimilarityJoin:
 
         visits = materialize(self._hub_visits(members))
         hubs = visits.select(F.col("home").alias("doc_id"), "home").distinct()
-        components = connected_components(self._confirm(visits, hubs))
+        stars = materialize(self._confirm(visits, hubs))
 
-        residents = materialize(self._residents(members, components, visits))
+        residents = materialize(self._residents(members, stars, visits))
         homes = residents.select("doc_id", "home")
         neighbors = stack(self._neighboring_homes(members, residents)).distinct()
         visits = neighbors.join(homes.withColumnRenamed("home", "origin"), "origin").drop("origin")
-        return components.union(self._confirm(materialize(visits), homes))
+        return stars.union(self._confirm(materialize(visits), homes))
 
-    def _blocks(self, size: Column | str) -> Column:
-        return F.ceil(F.try_divide(size, F.lit(self._forest.leaf_size)))
+    def _blocks(self, size: str) -> Column:
+        return F.ceil(F.col(size) / self._forest.leaf_size)
 
-    def _own_block(self, size: Column | str, key: str = "doc_id") -> Column:
+    def _own_block(self, size: str, key: str = "doc_id") -> Column:
         return F.pmod(F.xxhash64(key), self._blocks(size))
 
-    def _every_block(self, size: Column | str) -> Column:
-        return F.explode(F.sequence(F.lit(0), self._blocks(size) - 1))
+    def _all_blocks(self, size: str) -> Column:
+        return F.sequence(F.lit(0), self._blocks(size) - 1)
 
     def _branch(self, sets: DataFrame) -> DataFrame:
-        """``node``, ``doc_id`` and ``size`` of the shared nodes one round below ``nodes``."""
+        """``node``, ``doc_id`` and ``size`` of the shared nodes one pass below ``nodes``."""
         forest = self._forest
 
         def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -163,54 +163,55 @@ class _SimilarityJoin:
         company = F.sum("size").over(Window.partitionBy("doc_id"))
         ranked = members.withColumn("hub", F.struct(company.alias("company"), "doc_id"))
         hubs = ranked.groupBy("node").agg(F.max("hub").alias("hub"))
-        meetings = join_summary(members, hubs, "node").where(F.col("doc_id") != F.col("hub.doc_id"))
         return (
-            meetings.repartition("doc_id")
+            join_summary(members, hubs, "node", counted_rows=members.count() // 2)
+            .where(F.col("doc_id") != F.col("hub.doc_id"))
+            .repartition("doc_id")
             .groupBy("doc_id", "hub")
             .count()
             # A pair at the threshold meets once per tree on average.
             .where(F.col("count") >= self._forest.trees / 3)
             .groupBy("doc_id")
-            .agg(F.max(F.struct("count", "hub"))["hub"]["doc_id"].alias("home"))
+            .agg(F.max("hub")["doc_id"].alias("home"))
         )
 
-    def _residents(self, members: DataFrame, components: DataFrame, visits: DataFrame) -> DataFrame:
-        """``doc_id``, ``signature``, ``component`` and ``home`` of the sets in shared nodes."""
-        placed = (
-            members.select("doc_id")
-            .distinct()
-            .join(components.toDF("doc_id", "component"), "doc_id", "left")
-            .join(visits.toDF("doc_id", "hub"), "doc_id", "left")
-            .withColumn("circle", F.coalesce("component", F.bitwise_not("hub"), "doc_id"))
+    def _residents(self, members: DataFrame, stars: DataFrame, visits: DataFrame) -> DataFrame:
+        """``doc_id``, ``signature``, ``star`` and ``home`` of the sets in shared nodes."""
+        joined = stars.toDF("doc_id", "star").distinct()
+        crowd = F.xxhash64("home", F.col("star").isNull()).alias("crowd")
+        visitors = visits.join(joined, "doc_id", "left").select("doc_id", "star", crowd)
+        sizes = visitors.groupBy("crowd").count()
+        visitors = join_summary(visitors, sizes, "crowd", counted_rows=visits.count()).select(
+            "doc_id", "star", F.xxhash64("crowd", self._own_block("count")).alias("home")
         )
-        homes = join_summary(placed, placed.groupBy("circle").count(), "circle").select(
-            "doc_id",
-            F.coalesce("component", "doc_id").alias("component"),
-            F.xxhash64("circle", self._own_block("count")).alias("home"),
+        return (
+            self._sets.join(members, "doc_id", "left_semi")
+            .join(visitors, "doc_id", "left")
+            .withColumns({name: F.coalesce(name, "doc_id") for name in ("star", "home")})
         )
-        return self._sets.join(homes, "doc_id")
 
     def _neighboring_homes(self, members: DataFrame, residents: DataFrame) -> Iterator[DataFrame]:
-        """Round by round, each ``origin`` and ``home`` that a small node finds a candidate between.
+        """Pass by pass, each ``origin`` and ``home`` that a small node finds a candidate between.
 
-        A node's unsettled sets are those outside its largest component.
+        A node's unsettled sets are those outside its largest star.
         """
-        for rounds_left in reversed(range(self._forest.rounds)):
-            placed = members.join(residents.select("doc_id", "component"), "doc_id")
-            largest = F.max(F.struct("count", "component"))
+        for passes_left in reversed(range(self._forest.passes)):
+            placed = join_by_id(members, residents.select("doc_id", "star"))
+            largest = F.max(F.struct("count", "star"))
             mixed = (
-                placed.groupBy("node", "component")
+                placed.groupBy("node", "star")
                 .count()
                 .groupBy("node")
                 .agg(
-                    largest["component"].alias("main"),
+                    largest["star"].alias("main"),
                     (F.sum("count") - largest["count"]).alias("unsettled"),
                 )
                 .where(F.col("unsettled") > 0)
             )
-            members = materialize(join_summary(placed, mixed, "node"))
+            most_nodes = members.count() // 2
+            members = materialize(join_summary(placed, mixed, "node", counted_rows=most_nodes))
             is_large = F.col("unsettled") > self._forest.leaf_size
-            if not rounds_left or members.where(is_large).isEmpty():
+            if not passes_left or members.where(is_large).isEmpty():
                 yield self._compare_signatures(members, residents)
                 return
             yield self._compare_signatures(members.where(~is_large), residents)
@@ -220,18 +221,19 @@ class _SimilarityJoin:
 
     def _compare_signatures(self, members: DataFrame, residents: DataFrame) -> DataFrame:
         """Hold each node's unsettled sets, as guests, against all of its sets, as hosts."""
-        members = members.withColumn("settled", F.col("component") == F.col("main"))
-        members = members.join(residents.drop("component"), "doc_id")
-        hosts = members.withColumn("row", self._every_block("unsettled")).withColumns(
-            {"column": self._own_block("size", "home"), "is_guest": F.lit(False)}
-        )
-        guests = (
-            members.where(~F.col("settled"))
-            .withColumn("column", self._every_block("size"))
-            .withColumns({"row": self._own_block("unsettled", "home"), "is_guest": F.lit(True)})
+        is_guest, settled = F.col("is_guest"), F.col("star") == F.col("main")
+        roles = F.when(settled, F.lit([False])).otherwise(F.lit([False, True]))
+        # A guest has one row of the node's grid of tiles, and a host one column.
+        lines = F.when(is_guest, self._all_blocks("size")).otherwise(self._all_blocks("unsettled"))
+        row = F.when(is_guest, self._own_block("unsettled", "home")).otherwise(F.col("line"))
+        column = F.when(is_guest, F.col("line")).otherwise(self._own_block("size", "home"))
+        seats = (
+            members.join(residents.drop("star"), "doc_id")
+            .withColumn("is_guest", F.explode(roles))
+            .withColumn("line", F.explode(lines))
+            .withColumns({"tile": F.xxhash64("node", row, column), "settled": settled})
+            .select("tile", "is_guest", "star", "settled", "home", "signature")
         )
-        seats = stack([hosts, guests]).withColumn("tile", F.xxhash64("node", "row", "column"))
-        seats = seats.select("tile", "is_guest", "component", "settled", "home", "signature")
         least = self._forest.min_agreement
         return _by_tile(seats).mapInArrow(
             lambda batches: _pair_batches(_alike_homes(batches, least), "origin", "home"),
@@ -241,15 +243,13 @@ class _SimilarityJoin:
     def _confirm(self, visits: DataFrame, residents: DataFrame) -> DataFrame:
         """Links that connect each guest with all its hosts whose full sets are similar enough."""
         loads = visits.groupBy("home").agg(F.count("*").alias("guests"))
-        hosts = join_summary(residents, loads, "home").select(
-            "doc_id", "home", self._every_block("guests").alias("lane"), F.lit(False)
-        )
-        guests = join_summary(visits, loads, "home").select(
-            "doc_id", "home", self._own_block("guests").alias("lane"), F.lit(True)
+        everyone = stack(
+            side.withColumn("is_guest", F.lit(side is visits)) for side in (residents, visits)
         )
+        own_lane, all_lanes = F.array(self._own_block("guests")), self._all_blocks("guests")
         seats = materialize(
-            hosts.union(guests)
-            .toDF("doc_id", "home", "lane", "is_guest")
+            join_summary(everyone, loads, "home", counted_rows=visits.count())
+            .withColumn("lane", F.explode(F.when(F.col("is_guest"), own_lane).otherwise(all_lanes)))
             .select("doc_id", F.xxhash64("home", "lane").alias("tile"), "is_guest")
         )
         width, percent = self._width, self._forest.percent
@@ -284,7 +284,7 @@ def _alike_homes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tupl
             agreement = (signatures == _signature_matrix([guest["signature"]])).sum(axis=1)
             alike = (hosts[number] for number in np.flatnonzero(agreement >= least))
             # Two unsettled sets meet twice, once in each role; one visit is enough.
-            apart = (h for h in alike if h["settled"] or h["component"] > guest["component"])
+            apart = (h for h in alike if h["settled"] or h["star"] > guest["star"])
             found.update((guest["home"], host["home"]) for host in apart)
         yield from found
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from basketlab.llm import corpus, queries
-from basketlab.llm.chosen_path import LEVELS_PER_ROUND, Forest
+from basketlab.llm.chosen_path import LEVELS_PER_PASS, Forest
 from basketlab.llm.corpus import read_table
 from basketlab.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from basketlab.llm.words import Sequences, bounds_of
@@ -56,7 +56,7 @@ def test_large_nodes_branch_and_are_tiled_without_losing_links(spark, many_slice
     monkeypatch.setattr(corpus, "MAX_BROADCAST_ROWS", 0)
     base = prose(2, 150)
     rows = [(seed, edited(base, seed, 1 + seed % 14)) for seed in range(200)]
-    found = near_duplicate_groups(documents(spark, rows), 2, Forest(leaf_size=16, rounds=2))
+    found = near_duplicate_groups(documents(spark, rows), 2, Forest(leaf_size=16, passes=2))
     assert rows_of(found) == brute_force(rows, 2)
 
 
@@ -79,8 +79,8 @@ def test_trees_find_pairs_at_the_threshold_as_often_as_planned():
     is_first = owners < pairs
     sides = [set(zip(owners[side] % pairs, nodes[side])) for side in (is_first, ~is_first)]
     missed = 1 - len({pair for pair, _ in sides[0] & sides[1]}) / pairs
-    assert missed == pytest.approx(forest.miss_rate(trees, LEVELS_PER_ROUND), abs=0.05)
-    assert forest.miss_rate(forest.trees, LEVELS_PER_ROUND) < 2e-5
+    assert missed == pytest.approx(forest.miss_rate(trees, LEVELS_PER_PASS), abs=0.05)
+    assert forest.miss_rate(forest.trees, LEVELS_PER_PASS) < 2e-5
 
 
 def test_dropping_keeps_one_row_per_group_with_all_its_columns(spark):

@@ -156,7 +156,7 @@ class _SimilarityJoin:
         arrivals = starts.mapInArrow(descend, "node long, doc_id long")
         sizes = arrivals.groupBy("node").agg(F.count("*").alias("size"))
         shared = materialize(sizes.where(F.col("size") > 1))
-        return materialize(join_summary(arrivals, shared, "node", counted_rows=shared.count()))
+        return materialize(arrivals.join(shared.hint("shuffle_hash"), "node"))
 
     def _hub_visits(self, members: DataFrame) -> DataFrame:
         """At most one visit per set. A node's hub is its member with the most company overall."""
@@ -164,7 +164,7 @@ class _SimilarityJoin:
         ranked = members.withColumn("hub", F.struct(company.alias("company"), "doc_id"))
         hubs = ranked.groupBy("node").agg(F.max("hub").alias("hub"))
         return (
-            join_summary(members, hubs, "node", counted_rows=members.count() // 2)
+            join_summary(members, hubs, "node")
             .where(F.col("doc_id") != F.col("hub.doc_id"))
             .repartition("doc_id")
             .groupBy("doc_id", "hub")
@@ -208,8 +208,7 @@ class _SimilarityJoin:
                 )
                 .where(F.col("unsettled") > 0)
             )
-            most_nodes = members.count() // 2
-            members = materialize(join_summary(placed, mixed, "node", counted_rows=most_nodes))
+            members = materialize(join_summary(placed, mixed, "node"))
             is_large = F.col("unsettled") > self._forest.leaf_size
             if not passes_left or members.where(is_large).isEmpty():
                 yield self._compare_signatures(members, residents)
@@ -277,15 +276,17 @@ def _alike_homes(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[tupl
     seats = (seat for batch in batches for seat in batch.to_pylist())
     for _, tile in groupby(seats, itemgetter("tile")):
         sides = {side: list(rows) for side, rows in groupby(tile, itemgetter("is_guest"))}
-        hosts = sides.get(False, [])
+        hosts, found = sides.get(False, []), set()
         signatures = _signature_matrix(host["signature"] for host in hosts)
-        found = set()
+        stars, homes, settled = (
+            np.array([host[name] for host in hosts], dtype=np.int64)
+            for name in ("star", "home", "settled")
+        )
         for guest in sides.get(True, []):
             agreement = (signatures == _signature_matrix([guest["signature"]])).sum(axis=1)
-            alike = (hosts[number] for number in np.flatnonzero(agreement >= least))
             # Two unsettled sets meet twice, once in each role; one visit is enough.
-            apart = (h for h in alike if h["settled"] or h["star"] > guest["star"])
-            found.update((guest["home"], host["home"]) for host in apart)
+            wanted = (agreement >= least) & ((settled == 1) | (stars > guest["star"]))
+            found.update((guest["home"], home) for home in set(homes[wanted].tolist()))
         yield from found
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketlab.jobs.recommendations import store_recommendations
 from basketlab.jobs.training import assemble_training_set
 from basketlab.modeling.classifier import ReorderModel
+from basketlab.queries import modeling, recommendations
 from basketlab.recommend import recommender
 from basketlab.recommend.recommender import Recommender, one_user
 from basketlab.recommend.stored import StoredRecommendations
@@ -68,3 +69,16 @@ def test_an_added_column_is_trained_on_and_scored(
     assert len(model.features) == 9 and "loyalty" in model.features
     listed = Recommender.load(model.path, store, odd.products).recommend_all()
     assert rows_of(listed.select(loyal, "predicted_class").distinct()) == [(0, 0), (1, 1)]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        modeling.train_and_score_added_features,
+        recommendations.recommend_for_requested_users,
+        recommendations.lookup_stored_recommendations,
+        recommendations.refresh_recommendations_run,
+    ],
+)
+def test_a_shop_without_any_rows_gets_empty_results(spark, empty_folder, query):
+    assert rows_of(query(spark, empty_folder)) == []

@@ -62,11 +62,11 @@ class SourceMix:
     ) -> None:
         self._plan = plan
         draw = random_bits("document", ["doc_id", "source", "text"], plan.seed)
-        self._texts = documents.select(
-            F.struct(draw.alias("draw"), "doc_id").alias("document"), "source", "text"
-        )
+        # One never-null key names a document and sorts it into the seeded order.
+        key = F.concat_ws(":", F.hex(draw), "doc_id").alias("document")
+        self._texts = documents.select(key, "doc_id", "source", "text")
         size = zero_if_null(F.regexp_count("text", F.lit(WORD_PATTERN))).cast("long")
-        sizes = materialize(self._texts.select("document", "source", size.alias("size")).distinct())
+        sizes = materialize(self._texts.withColumn("size", size).drop("text").distinct())
         self._sources = materialize(self._targets(sizes, weigh))
         named = self._sources.withColumnRenamed("source", "name")
         self._sized = sizes.join(named, F.col("source").eqNullSafe(F.col("name")))
@@ -89,7 +89,7 @@ class SourceMix:
         """
         taken = self._taken_pieces().groupBy("document").agg(F.sum("words").alias("taken"))
         return self._sized.join(taken, "document", "left").select(
-            "document.doc_id",
+            "doc_id",
             "size",
             "source_size",
             "target",
@@ -114,11 +114,11 @@ class SourceMix:
             return piece.withField("text", F.array_join(F.slice("words", first, count), ""))
 
         return (
-            self._texts.join(pieces.hint("shuffle_hash"), "document")
-            .dropDuplicates(["document"])
+            self._texts.dropDuplicates(["document"])
+            .join(pieces.hint("shuffle_hash"), "document")
             # The generator keeps the optimizer from splitting the text again for every piece.
             .withColumn("words", F.explode_outer(F.array(spaced_words)))
-            .select("document.doc_id", "source", F.inline_outer(F.transform("pieces", with_text)))
+            .select("doc_id", "source", F.inline_outer(F.transform("pieces", with_text)))
         )
 
     def _targets(self, sizes: DataFrame, weigh: Callable[[Column], Column]) -> DataFrame:

@@ -62,6 +62,17 @@ def test_sources_come_near_their_capped_targets(mix):
     assert "Python" not in plan_of(mix.usage()) + plan_of(mix.excerpts())
 
 
+def test_texts_are_shuffled_once(mix):
+    plan = mix.excerpts()._jdf.queryExecution().executedPlan().executedPlan()
+
+    def shuffles_of_text(step):
+        own = step.nodeName() == "Exchange" and "text" in step.toString()
+        children = [step.children().apply(n) for n in range(step.children().size())]
+        return own + sum(map(shuffles_of_text, children))
+
+    assert shuffles_of_text(plan) == 1
+
+
 def test_shard_quotas_are_those_of_the_highest_quotients(mix):
     targets, seats, quotas = targets_of(ROWS), Counter(), Counter()
     for slot in range(round(sum(targets.values()) / PLAN.block_words)):

@@ -55,8 +55,9 @@ def read_csv_text(spark: SparkSession, path: str, single_line: bool = False) ->
     if single_line or not _has_line_breaks(spark, path):
         return reader.csv(path)
     # Left to detect CRLF line ends, the parser would also rewrite those inside quoted text. Told
-    # that lines end with LF, it leaves the CR on every unquoted last field instead.
-    text = reader.csv(path, multiLine=True, lineSep="\n")
+    # that lines end with LF, it leaves the CR on every unquoted last field instead, and an empty
+    # line is then a lone CR.
+    text = reader.csv(path, multiLine=True, lineSep="\n", comment="\r")
     last = text.columns[-1]
     if not _has_crlf_header(spark, path):
         return text

@@ -85,7 +85,7 @@ def test_real_numbers_may_have_signs_and_exponents(spark, csv_file):
 
 @pytest.mark.parametrize("header", ["first,last", '"first","last"'])
 def test_quoted_line_breaks_survive_in_a_file_with_crlf_line_ends(spark, csv_file, header):
-    path = csv_file(f'{header}\r\n"a\r\nb",plain\r\n"c\nd","e\r\nf"\r\ng,\r\n')
+    path = csv_file(f'{header}\r\n"a\r\nb",plain\r\n"c\nd","e\r\nf"\r\n\r\ng,\r\n\r\n')
     table = read_csv_inferred(spark, path)
     assert table.columns == ["first", "last"]
     assert rows_of(table) == [("a\r\nb", "plain"), ("c\nd", "e\r\nf"), ("g", None)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from basketlab.llm.sieve import MAX_SIEVE_IDS, id_sieve
 from basketlab.llm.words import Sequences
 from basketlab.plans.joins import MAX_BROADCAST_ROWS
 from basketlab.schemas import conform
@@ -95,13 +96,20 @@ def with_text_columns(
 
 
 def join_by_id(documents: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
-    """Join documents to a narrow table on ``doc_id``.
+    """An ``inner``, ``left`` or ``left_anti`` join of documents to a narrow table on ``doc_id``.
 
-    The table is counted first. If it is small the texts stay where they are; otherwise they are
-    shuffled once, and never sorted.
+    The table is counted first, which decides the plan but never the result. If it is small the
+    texts stay where they are. Otherwise a sieve of its ids holds back the texts that cannot match,
+    and only the others are shuffled, unsorted. With more ids than a sieve can tell apart, all are.
     """
-    strategy = "broadcast" if facts.count() <= MAX_BROADCAST_ROWS else "shuffle_hash"
-    return documents.join(facts.hint(strategy), "doc_id", how)
+    count = facts.count()
+    if count <= MAX_BROADCAST_ROWS:
+        return documents.join(F.broadcast(facts), "doc_id", how)
+    may_match = id_sieve(facts, count) if count <= MAX_SIEVE_IDS else F.lit(True)
+    joined = documents.where(may_match).join(facts.hint("shuffle_hash"), "doc_id", how)
+    if how == "inner":
+        return joined
+    return joined.unionByName(documents.where(~may_match), allowMissingColumns=True)
 
 
 def count_buckets(

@@ -195,8 +195,9 @@ class _SimilarityJoin:
 
         A node's unsettled sets are those outside its largest star.
         """
+        stars, count = residents.select("doc_id", "star"), residents.count()
         for passes_left in reversed(range(self._forest.passes)):
-            placed = join_by_id(members, residents.select("doc_id", "star"))
+            placed = join_summary(members, stars, "doc_id", counted_rows=count)
             largest = F.max(F.struct("count", "star"))
             mixed = (
                 placed.groupBy("node", "star")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketlab.llm.corpus import with_text_columns
+from basketlab.llm.html_styles import apply_styles
 from basketlab.llm.html_tree import (
     BLOCKS,
     CELLS,
@@ -34,7 +35,6 @@ _ON_OWN_LINES = BLOCKS | TABLE_PARTS | {"option", "textarea"}
 _INDENTED = frozenset({"blockquote", "dd"})
 
 _WHITE_SPACE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
-_DECLARATION = re.compile(r"(?:^|;)\s*([a-z-]+)\s*:\s*([a-z-]+)")
 _INTEGER = re.compile(r"\s*(-?[0-9]{1,9})")
 
 _CELL_GAP = 2
@@ -48,8 +48,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
     Blocks start new lines, and paragraphs, headings, lists and tables are set off by an empty one.
     List items get bullets or numbers and are indented; table cells are padded into columns.
-    Scripts, styles, closed dialogs and whatever the ``hidden`` attribute or an inline style hides
-    are left out. Style sheets are not applied, and menus and footers are kept.
+    Scripts, styles, closed dialogs and whatever the ``hidden`` attribute, an inline style or a rule
+    in the page's ``<style>`` elements hides are left out. Menus and footers are kept.
 
     Malformed, empty and very long pages are all rendered whole. A null page gives two nulls, and a
     page without a title a null title. There is no shuffle: repeated rows stay repeated and an
@@ -66,6 +66,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render_page(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     body, flow = parse_html(html), _Flow()
+    apply_styles(body)
     flow.add_children(body, _Style())
     titles = (node for node in body.children if isinstance(node, Element) and node.tag == "title")
     if title := next(titles, None):
@@ -179,7 +180,7 @@ class _Flow:
                     column += 1
                 end = min(column + max(_integer(cell, "colspan", 1), 1), _MAX_COLUMNS)
                 free_from_row[column:end] = [number + _integer(cell, "rowspan", 1)] * (end - column)
-                align = _declarations(cell).get("text-align", cell.attributes.get("align", ""))
+                align = cell.style.get("text-align", cell.attributes.get("align", ""))
                 cells.append(_Cell(self.lines_of(cell, cell_style), column, end, align.lower()))
                 column = end
             yield cells
@@ -224,11 +225,10 @@ class _Flow:
 
 def _computed_style(element: Element, style: _Style) -> tuple[str, _Style]:
     """The element's ``display`` value, and the style of its content."""
-    tag, attributes = element.tag, element.attributes
+    tag, attributes, declared = element.tag, element.attributes, element.style
     closed = tag == "dialog" and "open" not in attributes
     if closed or tag in _NEVER_SHOWN or "hidden" in attributes:
         return "none", style
-    declared = _declarations(element)
     if declared.get("visibility") in ("visible", "hidden", "collapse"):
         style = replace(style, visible=declared["visibility"] == "visible")
     if "white-space" in declared or tag in _PREFORMATTED:
@@ -236,11 +236,6 @@ def _computed_style(element: Element, style: _Style) -> tuple[str, _Style]:
     return declared.get("display", "block" if tag in _ON_OWN_LINES else "inline"), style
 
 
-def _declarations(element: Element) -> dict[str, str]:
-    inline_style = element.attributes.get("style")
-    return dict(_DECLARATION.findall(inline_style.lower())) if inline_style else {}
-
-
 def _integer(element: Element, attribute: str, default: int) -> int:
     match = _INTEGER.match(element.attributes.get(attribute, ""))
     return int(match[1]) if match else default

@@ -66,11 +66,12 @@ _ENDLESS_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 @dataclass
 class Element:
-    """A tag with its attributes and its children, which are elements and runs of text."""
+    """A tag with its attributes, its children (elements and runs of text) and its own style."""
 
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
+    style: dict[str, str] = field(default_factory=dict)
 
 
 def parse_html(html: str) -> Element:
@@ -106,6 +107,7 @@ class _TreeBuilder:
 
     def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("html", "head", "body"):
+            self.body.attributes |= attributes
             return
         if tag in _IMPLIED_ENDS:
             self._end(*_IMPLIED_ENDS[tag])

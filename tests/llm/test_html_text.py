@@ -49,6 +49,26 @@ RENDERINGS = {
     "caption and stray text": ("<table><caption>c<tr>s<td>a</table>", "c\ns\na"),
     "nested table": ("<table><td>a<td><table><td>b<td>c</table><td>d</table>", "a  b  c  d"),
 }
+STYLED_BODY = (
+    '<body class=home><div id=top class="x y"><b class=x>1 </b><span><b>2 </b></span></div>'
+    '<b class=y style="display:inline">3 </b><i class=X>4</i>'
+)
+SHOWN_UNDER_SHEET = {
+    ".x{display:none}": "34",
+    "B, .X {color:red; DISPLAY : none}": "3",
+    "b.x, .x.y.z{display:none}": "234",
+    "#top b{display:none}": "34",
+    "#top>b, body > span{display:none}": "234",
+    "html .home > * > * b{display:none}": "134",
+    "b{display:none} b{display:inline}": "1234",
+    "#top .x{display:inline} div.x.y b{display:none}": "134",
+    ".y{display:none !important}": "4",
+    "div{visibility:hidden} span b{visibility:visible}": "234",
+    "@import 'a;b'; /* b{display:none} */ p{content:'{'} i{display:none}": "123",
+    "@media print, i{b{color:red;display:none}} span{display:none}": "134",
+    "b:hover, b + i, [id], :not(a, b, c), i{display:none}": "123",
+    "body{display:none} }} b{display:none": "1234",
+}
 VISIBLE_TAGS = "a b br caption dd div dl h1 h2 li ol p pre span table tbody td th tr ul".split()
 
 
@@ -58,6 +78,24 @@ def test_a_page_renders_as_worked_out_by_hand(case):
     assert render_page(page)[1] == expected
 
 
+@pytest.mark.parametrize("sheet", SHOWN_UNDER_SHEET)
+def test_style_rules_hide_what_they_select(sheet):
+    shown = render_page(f"{STYLED_BODY}<style>{sheet}</style>")[1]
+    assert "".join(shown.split()) == SHOWN_UNDER_SHEET[sheet]
+
+
+def test_style_rules_shape_the_layout_unless_they_are_inactive():
+    inactive = "<style media=print>i{display:none}</style><template><style>b{display:none}</style>"
+    page = f"<style>i{{display:block;white-space:pre}}</style><b>a</b><i>b  c</i>{inactive}"
+    assert render_page(page)[1] == "a\nb  c"
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.sampled_from([*"{};,>*.#@()'\" b", "/*", "*/", "{display:none}"])))
+def test_no_style_sheet_makes_the_renderer_fail(pieces):
+    assert render_page(f"<style>{''.join(pieces)}</style>kept <b><b>a")[1].startswith("kept")
+
+
 @settings(deadline=None, database=None, max_examples=300)
 @given(st.lists(st.tuples(st.sampled_from(["<", "<", "</"]), st.sampled_from(VISIBLE_TAGS))))
 def test_any_soup_of_visible_tags_shows_each_word_once(tags):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import math
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +24,14 @@ LEAKS = (
     " question_overlap: double, answer_overlap: double>>"
 )
 _IMPACT_UNIT = 2**24
+# Soft hyphens and zero-width marks; and the punctuation, symbols and spaces beyond ASCII.
+_INVISIBLE = r"\p{Cf}"
+_WIDER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]"
 
 
 @dataclass(frozen=True)
 class LeakSearch:
-    """Settings of a search. Words are compared without ASCII punctuation and letter case.
+    """Settings of a search. Words are compared without punctuation, case and Unicode form.
 
     Retrieval: the terms are runs of ``term_words`` words. Items are indexed in segments of at most
     ``segment_terms`` terms. Passages are twice as long and overlap by half, so a copied segment
@@ -87,7 +92,12 @@ def _search_part(documents: DataFrame, index: _ItemIndex) -> DataFrame:
 
 
 def _words(strings: pa.Array) -> Sequences:
-    return Texts.of(strings).lower().tokens(WORDS_ONLY)
+    """Each text's words, the same however the text was typeset."""
+    encoded = strings.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    texts = (unicodedata.normalize("NFKC", text.decode(errors="replace")) for text in encoded)
+    folded = pa.array([text.casefold() for text in texts], pa.large_string())
+    visible = pc.replace_substring_regex(folded, _INVISIBLE, "")
+    return Texts.of(pc.replace_substring_regex(visible, _WIDER_SEPARATORS, " ")).tokens(WORDS_ONLY)
 
 
 def _indexes(benchmark: DataFrame, search: LeakSearch) -> Iterator[_ItemIndex]:

@@ -1,6 +1,7 @@
 """Block-max WAND against exhaustive scoring, and leaks that are planted for the tests."""
 
 import math
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -97,3 +98,21 @@ def test_sample_leaks_equal_a_substring_search(spark, medium_folder):
     found = by_id(queries.benchmark_leaks(spark, medium_folder))
     assert found.keys() == texts.keys()
     assert leaked and {doc_id for doc_id, row in found.items() if row.contaminated} == leaked
+
+
+def test_a_copy_is_found_however_it_is_typeset(spark):
+    question, answer = 'Wofür steht "größte Fläche" im fiktiven Café', "für die süße Öde"
+    plain = f"{question} {answer}"
+    copies = [
+        plain,
+        plain.upper(),
+        unicodedata.normalize("NFD", plain),
+        plain.replace('"größte Fläche"', "\u201egrößte Fläche\u201c").replace("fi", "\ufb01"),
+        plain.replace(" ", "\xa0"),
+        plain.replace("e", "\xade").replace("r", "\u200br"),
+    ]
+    texts = documents(spark, enumerate([*copies, plain.replace("ü", "a").replace("ä", "o")]))
+    broken_bytes = texts.where("doc_id = 0").selectExpr("9", "concat(text, string(X'FF'))")
+    benchmark = spark.createDataFrame([(1, question, answer)], ITEM)
+    found = find_leaks(texts.union(broken_bytes), benchmark).select("doc_id", "leaks.shared_words")
+    assert dict(found.collect()) == dict.fromkeys([*range(6), 9], [11]) | {6: []}

@@ -14,7 +14,7 @@ from basketlab.llm.pseudonyms import pseudonymize
 from basketlab.llm.quality_classifier import fit_quality_model
 from basketlab.llm.quality_rules import judge_quality
 from basketlab.llm.secret_scan import GENERIC_RULES, find_secrets
-from basketlab.llm.url_filter import judge_urls
+from basketlab.llm.url_filter import AROUND_DOMAIN, judge_urls
 
 FOLDS = 5
 QUALITY_CUTOFF = 0.3
@@ -126,7 +126,8 @@ parsed AS (
 )
 SELECT p.page_id, p.host, p.path, r.host || r.path AS rule,
        coalesce(r.verdict, CASE WHEN EXISTS (
-           SELECT 1 FROM domains d WHERE ends_with('.' || p.host, '.' || d.host)
+           SELECT 1 FROM domains d
+           WHERE ends_with('.' || regexp_replace(p.host, '{AROUND_DOMAIN}', '', 'g'), '.' || d.host)
        ) THEN 'block' ELSE 'allow' END) AS verdict
 FROM parsed p
 LEFT JOIN rules r ON ends_with('.' || p.host, '.' || r.host) AND starts_with(p.path, r.path)

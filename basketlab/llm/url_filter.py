@@ -16,6 +16,9 @@ from basketlab.plans.staging import materialize
 # A level of this many keys takes 5 MB.
 MAX_KEYS_PER_LEVEL = 4_000_000
 
+# What a URL may put around a domain: a login before it, and a final dot and a port after it.
+AROUND_DOMAIN = r"(?s)^.*@|\.?(:[0-9]*)?\z"
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # A key is one of these marks, then a host and a path. Among equally long rules the last mark wins.
 _ALLOW, _BLOCK, _DOMAIN = "a", "b", "d"
@@ -33,7 +36,8 @@ def judge_urls(
     path goes on to ``?`` or ``#``. A row of ``rules`` (``host``, ``path``, ``verdict`` ``allow`` or
     ``block``) fits its host and all subdomains, if the URL's path starts with its own. The longest
     fitting ``rule``, written as host and path, gives the verdict; at equal length ``block`` wins.
-    Without one, a page is blocked if it lies under a ``host`` of ``blocked_domains``.
+    Without one, a page is blocked if it lies under a ``host`` of ``blocked_domains``. Rules see the
+    host as written, while that list looks past a login, a port and a final dot.
 
     The URLs are read twice and never joined or shuffled: once to build a cascade over all keys
     that they can ask for, and once to probe it. So ``pages`` must give the same rows both times.
@@ -94,11 +98,13 @@ def _entries(rules: DataFrame, blocked_domains: DataFrame) -> DataFrame:
 
 def _possible_keys(shapes: list[tuple[str, int, int]]) -> Column:
     """A page's host and path, cut to each number of labels and of characters that is listed."""
-    keys = [
-        F.concat(F.lit(mark), F.substring_index("host", ".", -labels), F.left("path", F.lit(width)))
-        for mark, labels, width in shapes
-    ]
-    return F.array(*keys).cast("array<string>")
+
+    def key(mark: str, labels: int, width: int) -> Column:
+        host = F.regexp_replace("host", AROUND_DOMAIN, "") if mark == _DOMAIN else F.col("host")
+        path = F.left("path", F.lit(width))
+        return F.concat(F.lit(mark), F.substring_index(host, ".", -labels), path)
+
+    return F.array(*[key(*shape) for shape in shapes]).cast("array<string>")
 
 
 def _in_part(key: Column, part: int, parts: int) -> Column:

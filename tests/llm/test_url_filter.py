@@ -27,6 +27,9 @@ VERDICTS = [
     ("http://example.com/de", "example.com", "/de", None, "allow"),
     ("http://example.com/de/\n1", "example.com", "/de/\n1", "example.com/de/", "block"),
     ("http://w.spam-farm.example.org", "w.spam-farm.example.org", "", None, "block"),
+    ("http://spam-farm.example.org:81/", "spam-farm.example.org:81", "/", None, "block"),
+    ("http://me@spam-farm.example.org.", "me@spam-farm.example.org.", "", None, "block"),
+    ("http://spam-farm.example.org@a.de", "spam-farm.example.org@a.de", "", None, "allow"),
     ("http://spam-farm.example.org/fr/", "spam-farm.example.org", "/fr/", "org/fr/", "allow"),
     (f"http://{LONG_HOST}{LONG_PATH}", LONG_HOST, LONG_PATH, "net/", "block"),
 ]

@@ -12,20 +12,25 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from basketlab.functions.numeric import zero_if_null
 from basketlab.plans.sizing import spread
 from basketlab.plans.staging import materialize
 
 
 @dataclass(frozen=True)
 class TokenLayout:
-    """The id that ends a document, the bytes per id, and how many ids a task reads at once."""
+    """The id that ends a document, the bytes per id, and how many ids a task reads at once.
+
+    The blocks of a file are listed and stitched in stretches of ``stretch_blocks``.
+    """
 
     separator: int
     token_bytes: int = 2
     block_tokens: int = 1 << 20
+    stretch_blocks: int = 4096
 
 
 def list_token_files(spark: SparkSession, location: str) -> DataFrame:
@@ -48,7 +53,8 @@ def count_document_tokens(files: DataFrame, layout: TokenLayout) -> DataFrame:
 
     Blocks are searched independently, so one huge file uses the whole cluster. A prefix scan over
     one summary row per block then tells each block how many documents ended before it and where
-    the last of them did, which completes documents that span any number of blocks.
+    the last of them did, which completes documents that span any number of blocks. The scan has
+    two levels, so that no task sees all blocks of a file.
 
     Adjacent separators give a document of 0 tokens. Tokens after the last separator are a document
     that is not ``terminated``; bytes too few for a token are ignored. An empty file, a null path
@@ -61,28 +67,19 @@ def count_document_tokens(files: DataFrame, layout: TokenLayout) -> DataFrame:
         .agg(F.expr(f"max(length) div {layout.token_bytes}").alias("tokens"))
         .where(F.col("tokens") > 0)
     )
-    offsets = F.sequence(F.lit(0).cast("long"), F.col("tokens") - 1, F.lit(layout.block_tokens))
-    blocks = spread(sizes.withColumn("offset", F.explode(offsets)), "path", "offset")
     scanned = materialize(
-        blocks.mapInArrow(
+        _blocks(sizes, layout).mapInArrow(
             lambda batches: _scan_blocks(batches, layout),
-            "path string, tokens long, offset long, n_ends long, last_end long, ends array<long>",
+            "path string, tokens long, stretch long, offset long,"
+            " n_ends long, last_end long, ends array<long>",
         )
     )
 
-    earlier = Window.partitionBy("path").orderBy("offset")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carries = scanned.select(
-        "path",
-        "offset",
-        F.coalesce(F.sum("n_ends").over(earlier), F.lit(0)).alias("ended_before"),
-        F.coalesce(F.max("last_end").over(earlier), F.lit(-1)).alias("previous_end"),
-    )
     preceding = F.slice(F.concat(F.array("previous_end"), "ends"), 1, F.size("ends"))
     limits = F.posexplode(F.arrays_zip(preceding.alias("after"), F.col("ends").alias("end")))
     start, end = F.col("limits.after") + 1, F.col("limits.end")
     return (
-        scanned.join(carries, ["path", "offset"])
+        scanned.join(_carries(scanned), ["path", "offset"])
         .select("path", "tokens", "ended_before", limits.alias("number", "limits"))
         .select(
             "path",
@@ -94,6 +91,38 @@ def count_document_tokens(files: DataFrame, layout: TokenLayout) -> DataFrame:
     )
 
 
+def _blocks(sizes: DataFrame, layout: TokenLayout) -> DataFrame:
+    """A row per block, with the token at which it starts (``offset``) and its ``stretch`` does."""
+    width, last = layout.block_tokens * layout.stretch_blocks, F.col("tokens") - 1
+    stretches = F.sequence(F.lit(0).cast("long"), last, F.lit(width))
+    last_of_stretch = F.least(last, F.col("stretch") + width - 1)
+    offsets = F.sequence("stretch", last_of_stretch, F.lit(layout.block_tokens))
+    in_stretches = sizes.withColumn("stretch", F.explode(stretches))
+    return spread(in_stretches.withColumn("offset", F.explode(offsets)), "path", "offset")
+
+
+def _carries(scanned: DataFrame) -> DataFrame:
+    """Per block, how many of its file's documents ended before it, and where the last one did."""
+
+    def earlier(order: str, *group: str) -> WindowSpec:
+        return Window.partitionBy(*group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+
+    count, last = F.sum("n_ends"), F.max("last_end")
+    stretches, blocks = earlier("stretch", "path"), earlier("offset", "path", "stretch")
+    before_stretch = (
+        scanned.groupBy("path", "stretch")
+        .agg(count.alias("n_ends"), last.alias("last_end"))
+        .select("path", "stretch", count.over(stretches), last.over(stretches))
+        .toDF("path", "stretch", "carried_count", "carried_end")
+    )
+    return scanned.join(before_stretch, ["path", "stretch"]).select(
+        "path",
+        "offset",
+        (zero_if_null("carried_count") + zero_if_null(count.over(blocks))).alias("ended_before"),
+        F.coalesce(last.over(blocks), "carried_end", F.lit(-1)).alias("previous_end"),
+    )
+
+
 def _scan_blocks(
     batches: Iterator[pa.RecordBatch], layout: TokenLayout
 ) -> Iterator[pa.RecordBatch]:

@@ -18,8 +18,11 @@ FILES = {
 }
 
 
+@pytest.mark.parametrize("stretch_blocks", [3, 4096])
 @pytest.mark.parametrize("token_bytes, block_tokens", [(2, 1), (2, 8), (4, 7), (2, 1 << 20)])
-def test_counts_do_not_depend_on_where_blocks_end(spark, tmp_path, token_bytes, block_tokens):
+def test_counts_do_not_depend_on_where_blocks_end(
+    spark, tmp_path, token_bytes, block_tokens, stretch_blocks
+):
     expected = []
     for name, (lengths, terminated) in FILES.items():
         tokens = []
@@ -30,7 +33,7 @@ def test_counts_do_not_depend_on_where_blocks_end(spark, tmp_path, token_bytes,
         stray_byte = b"" if terminated else b"\x02"
         (tmp_path / name).write_bytes(np.array(tokens, f"<u{token_bytes}").tobytes() + stray_byte)
 
-    layout = TokenLayout(SEPARATOR, token_bytes, block_tokens)
+    layout = TokenLayout(SEPARATOR, token_bytes, block_tokens, stretch_blocks)
     counts = count_document_tokens(list_token_files(spark, str(tmp_path)), layout)
     assert [(path.split("/")[-1], *rest) for path, *rest in rows_of(counts)] == sorted(expected)
 

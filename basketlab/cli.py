@@ -34,7 +34,7 @@ _OPTIONS = {
     "output": {"required": True, "help": "where to store the results"},
     "sample": {"action": "store_true", "help": "look at a twentieth of the order lines"},
     "trees": {"type": int, "help": "number of trees, if not the recipe's"},
-    "partitions": {"type": int, "help": "partitions to train on; about one per million pairs"},
+    "partitions": {"type": int, "help": "fewest partitions to train on; large tables get more"},
     "lists": {"required": True, "help": "path of the stored recommendations"},
     "stop-after": {"type": int, "help": "number of the last stage to run"},
     "users": {"required": True, "type": int, "nargs": "+", "help": "user ids to look up"},

@@ -11,7 +11,7 @@ from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from basketlab.functions.draws import uniform
-from basketlab.modeling import metrics, segments, training_sets
+from basketlab.modeling import classifier, metrics, segments, training_sets
 from basketlab.modeling.classifier import FULL, HOLDOUT, ReorderModel
 from basketlab.operators.features import LAST_ORDER_NUMBER, REORDER_COUNT
 from basketlab.plans.staging import materialize, scratch_scope, shared_folder
@@ -139,6 +139,21 @@ def test_a_fit_depends_neither_on_row_order_nor_on_cores(model, planted, tmp_pat
     assert_same_table(again.predict(planted), model.predict(planted))
 
 
+def test_more_rows_get_more_tasks_and_fewer_checkpoints(planted, tmp_path, monkeypatch):
+    fit, layouts = classifier.GBTClassifier.fit, []
+
+    def recording_fit(learner, rows):
+        layouts.append((rows.count(), rows.rdd.getNumPartitions(), learner.getCheckpointInterval()))
+        return fit(learner, rows)
+
+    monkeypatch.setattr(classifier.GBTClassifier, "fit", recording_fit)
+    monkeypatch.setattr(classifier, "_ROWS_PER_PARTITION", 100)
+    for size in (300, 3000):
+        rows = planted.where(F.col("user_id") < size)
+        ReorderModel.fit(rows, replace(HOLDOUT, trees=1, depth=2), f"{tmp_path}/{size}")
+    assert layouts == [(300, 8, 5), (3000, 30, 25)]
+
+
 def test_a_saved_copy_has_the_same_features_and_scores(spark, model, planted, tmp_path):
     model.save(str(tmp_path))
     copy = ReorderModel(spark, str(tmp_path))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlab.operators.orders import GAP, gap_days
 from basketlab.operators.products import line_totals, named_departments, pooled_reorder_rate
-from basketlab.operators.purchases import lines_with_products, lines_with_users
+from basketlab.operators.purchases import lines_by_user, lines_with_products, lines_with_users
 from basketlab.plans.joins import join_lookup
 from basketlab.plans.medians import aggregate_with_median
 from basketlab.plans.ranking import top_rows_per_group
@@ -63,7 +63,7 @@ def purchase_variety(
 
     Of equally frequent departments the first name wins; lines without a name do not take part.
     """
-    return _variety(lines_with_users(lines, orders), products, departments)
+    return _variety(lines_by_user(lines, orders), products, departments)
 
 
 def customer_profile(

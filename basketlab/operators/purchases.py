@@ -23,12 +23,20 @@ def lines_with_users(
 ) -> DataFrame:
     """Add ``user_id`` and ``order_number``. With ``how="left"`` lines of unknown orders stay.
 
-    ``order_counts``, the exact or sampled ``line_count`` per order, spares a scan for hot orders.
+    ``order_counts``, the exact or estimated ``line_count`` per order, spares a scan for hot orders.
     """
     owners = orders.select("order_id", "user_id", "order_number")
     return join_lookup(lines, owners, "order_id", how, order_counts)
 
 
+def lines_by_user(
+    lines: DataFrame, orders: DataFrame, order_counts: DataFrame | None = None
+) -> DataFrame:
+    """The rows of :func:`lines_with_users`, laid out for a grouping that includes ``user_id``."""
+    owners = orders.select("order_id", "user_id", "order_number")
+    return join_lookup(lines, owners, "order_id", "inner", order_counts, gather_by="user_id")
+
+
 def lines_with_products(lines: DataFrame, products: DataFrame, *columns: str) -> DataFrame:
     """The lines whose product is in ``products``, with the named columns of it."""
     how = "inner" if columns else "left_semi"

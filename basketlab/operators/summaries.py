@@ -48,7 +48,7 @@ class LineSummary:
 
 
 def sales_and_order_sample(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The exact totals per product, and the ``line_count`` per order of a thin sample of lines.
+    """The exact totals per product, and the ``line_count`` per order as a thin sample puts it.
 
     The sample is enough to find the hot orders of a later join, without shuffling all orders.
     """
@@ -61,4 +61,5 @@ def sales_and_order_sample(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         cells.where(F.col(key).isNotNull()).groupBy(key).agg(*totals)
         for key in ("product_id", "order_id")
     )
-    return per_product, per_order
+    estimate = (F.col("line_count") / KEY_SAMPLE_RATE).alias("line_count")
+    return per_product, per_order.select("order_id", estimate)

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketlab.plans.sizing import shuffle_width
+from basketlab.plans.sizing import ROWS_PER_TASK, shuffle_width
+from basketlab.plans.staging import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 KEY_SAMPLE_RATE = 0.002
 
-_FEWEST_SAMPLED_ROWS = 10
+_FEWEST_HOT_ROWS = 10 / KEY_SAMPLE_RATE
 
 
 def join_lookup(
@@ -22,31 +24,58 @@ def join_lookup(
     on: str | list[str],
     how: str = "inner",
     key_counts: DataFrame | None = None,
+    gather_by: str | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row per integer key; any join but a right or full one.
 
     Unless the lookup is small enough for Spark to broadcast, a sample shows which keys would fill
     a task by themselves. Their rows are joined where they lie, to a broadcast of just those keys,
     and only the others are shuffled. Adaptive execution goes by compressed bytes, in which a mass
-    of similar rows looks harmless.
+    of similar rows looks harmless. For the same reason, a large join gets its tasks by row counts.
+
+    ``gather_by`` names an integer column of the lookup by which the result of an inner join is
+    about to be grouped. A shuffle by key scatters those groups, so that combining them before the
+    next shuffle fills a task's memory and saves nothing. A large result is therefore dealt by that
+    column at once, unless one of its values would fill a task.
 
     Sampling scans the keys once more, which a caller can spare by passing ``key_counts``: the keys
-    with their exact or sampled ``line_count``. They affect only the plan, never the result.
+    with their exact or estimated ``line_count``. They affect only the plan, never the result.
     """
-    keys = [on] if isinstance(on, str) else on
-    fingerprint = F.xxhash64(*[F.col(key).cast("long") for key in keys])
-    key_counts = sampled_key_counts(rows, *keys) if key_counts is None else key_counts
-    hot = [] if _fits_broadcast(lookup) else _hot_values(key_counts, fingerprint)
-    if not hot:
+    if fits_broadcast(lookup):
         return rows.join(lookup, on, how)
-    is_hot = fingerprint.isin(hot)
-    in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
-    return rows.where(~is_hot).join(lookup, on, how).unionByName(in_place)
+    keys = [on] if isinstance(on, str) else on
+    if key_counts is None:
+        sample = sampled_key_counts(rows, *keys)
+        key_counts = materialize(sample) if gather_by else sample
+    size, hot = _size_and_hot_values(key_counts, keys)
+    is_large = size > ROWS_PER_TASK
+    needed = math.ceil((size + lookup.count()) / ROWS_PER_TASK) if is_large else 0
+    # Sides that are narrower than the session's shuffles may get shuffled a second time.
+    tasks = max(needed, shuffle_width(rows.sparkSession))
+
+    def shuffled(many: DataFrame) -> DataFrame:
+        if not is_large:
+            return many.join(lookup, on, how)
+        # A task holds only its even share of the lookup, and the rows stream past it unsorted.
+        held = lookup.repartition(tasks, *keys).hint("shuffle_hash")
+        return many.repartition(tasks, *keys).join(held, on, how)
+
+    if hot:
+        is_hot = _fingerprint(keys).isin(hot)
+        in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
+        return shuffled(rows.where(~is_hot)).unionByName(in_place)
+    if gather_by and is_large:
+        owned = key_counts.select(*keys, "line_count").join(lookup.select(*keys, gather_by), keys)
+        _, hot_groups = _size_and_hot_values(owned, [gather_by])
+        if not hot_groups:
+            return shuffled(rows).repartition(tasks, gather_by)
+    return shuffled(rows)
 
 
 def sampled_key_counts(rows: DataFrame, *keys: str) -> DataFrame:
-    """The keys of a thin sample of the rows, each with a ``line_count`` of 1."""
-    return rows.sample(KEY_SAMPLE_RATE, seed=0).select(*keys, F.lit(1).alias("line_count"))
+    """The keys of a thin sample of the rows, each with the ``line_count`` that it stands for."""
+    stands_for = F.lit(1 / KEY_SAMPLE_RATE).alias("line_count")
+    return rows.sample(KEY_SAMPLE_RATE, seed=0).select(*keys, stands_for)
 
 
 def join_summary(
@@ -72,19 +101,23 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """Whether the size that ``explain("cost")`` shows is within the session's threshold."""
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = table.sparkSession._jsparkSession.sessionState().conf()
     return size <= settings.autoBroadcastJoinThreshold()
 
 
-def _hot_values(key_counts: DataFrame, value: Column) -> list[int]:
-    """The values that hold half a task's share of the rows, so at most two per task."""
+def _fingerprint(keys: Iterable[str]) -> Column:
+    return F.xxhash64(*[F.col(key).cast("long") for key in keys])
+
+
+def _size_and_hot_values(key_counts: DataFrame, keys: Iterable[str]) -> tuple[float, list[int]]:
+    """The number of rows, and the fingerprints of keys that hold half a task's share of them."""
     most = 2 * shuffle_width(key_counts.sparkSession)
-    values = key_counts.select(value.alias("value"), "line_count")
+    values = key_counts.select(_fingerprint(keys).alias("value"), "line_count")
     counts = values.rollup("value").agg(F.sum("line_count").alias("count"))
-    largest = counts.where(F.col("count") >= _FEWEST_SAMPLED_ROWS).orderBy(F.desc("count"))
+    largest = counts.where(F.col("count") >= _FEWEST_HOT_ROWS).orderBy(F.desc("count"))
     sampled = dict(largest.take(most + 1))
     total = sampled.pop(None, 0)
-    return [value for value, count in sampled.items() if count * most >= total]
+    return total, [value for value, count in sampled.items() if count * most >= total]

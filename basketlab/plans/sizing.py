@@ -14,6 +14,9 @@ from basketlab.sources.paths import OwnFolder
 # Enough for some ten million rows. For more, give a learner a partition per million rows or two.
 LEARNER_PARTITIONS = 8
 
+# So many narrow rows take a few hundred megabytes to sort or to group.
+ROWS_PER_TASK = 2_000_000
+
 
 def task_count(spark: SparkSession, work: float, work_per_task: int) -> int:
     """Enough tasks to use every core and to give none more than ``work_per_task``."""

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from basketlab.functions.numeric import zero_if_null
 from basketlab.operators.features import LAST_ORDER_NUMBER, REORDER_COUNT, user_product_history
+from basketlab.plans.joins import fits_broadcast, stack
+from basketlab.plans.sizing import spread
 from basketlab.plans.staging import materialize, scratch_scope
 from basketlab.schemas import PAIR_KEYS, USER_PRODUCT_HISTORY
 from basketlab.sources.batch_tables import KeyedTable
-from basketlab.sources.buckets import WantedKeys
+from basketlab.sources.buckets import WantedBuckets, WantedKeys
 from basketlab.sources.feature_store import has_export, read_export
 
 _KEPT = "kept"
@@ -40,19 +41,10 @@ class StoredHistory:
         """Fold in new lines, writing only their pairs. Return false for a batch merged before."""
         if self._table.has(batch_name):
             return False
-        spark, stored = self._table.spark, F.col("stored")
-        merged = {
-            REORDER_COUNT: F.col(REORDER_COUNT) + zero_if_null(stored[REORDER_COUNT]),
-            LAST_ORDER_NUMBER: F.greatest(LAST_ORDER_NUMBER, stored[LAST_ORDER_NUMBER]),
-            "change": F.when(stored.isNull(), "inserted").otherwise("updated"),
-        }
+        spark = self._table.spark
         with scratch_scope(spark):
             news = materialize(user_product_history(lines, orders), spark)
-            earlier = self.read(WantedKeys(news, PAIR_KEYS)).select(
-                *PAIR_KEYS, F.struct(REORDER_COUNT, LAST_ORDER_NUMBER).alias("stored")
-            )
-            changed = news.join(earlier, PAIR_KEYS, "left").withColumns(merged)
-            return self._table.upsert(changed, batch_name)
+            return self._table.upsert(self._added_to_stored(news), batch_name)
 
     def read(self, wanted: WantedKeys | None = None) -> DataFrame:
         """The current history, or that of the ``wanted`` keys, as if rebuilt from all lines."""
@@ -62,3 +54,27 @@ class StoredHistory:
         export = read_export(spark, self._folder, USER_PRODUCT_HISTORY, wanted)
         export = export.select(*USER_PRODUCT_HISTORY.names, F.lit(_KEPT).alias("change"))
         return self._table.laid_over(export, wanted)
+
+    def _added_to_stored(self, news: DataFrame) -> DataFrame:
+        """The pairs of ``news`` with their totals so far.
+
+        A few pairs pick their stored rows where those lie. Many meet them in one shuffle by user.
+        """
+        is_small = fits_broadcast(news.select(PAIR_KEYS))
+        wanted = (WantedKeys if is_small else WantedBuckets)(news, PAIR_KEYS)
+        sides = [
+            news.withColumn("is_new", F.lit(True)),
+            self.read(wanted).drop("change").withColumn("is_new", F.lit(False)),
+        ]
+        return (
+            stack(side if is_small else spread(side, "user_id") for side in sides)
+            .groupBy(*PAIR_KEYS)
+            .agg(
+                F.sum(REORDER_COUNT).alias(REORDER_COUNT),
+                F.max(LAST_ORDER_NUMBER).alias(LAST_ORDER_NUMBER),
+                F.when(F.bool_and("is_new"), "inserted").otherwise("updated").alias("change"),
+                F.bool_or("is_new").alias("in_batch"),
+            )
+            .where("in_batch")
+            .drop("in_batch")
+        )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlab.functions.numeric import sum_or_zero
 from basketlab.operators.orders import GAP, known_orders
-from basketlab.operators.purchases import lines_with_users
+from basketlab.operators.purchases import lines_by_user
 from basketlab.plans.medians import aggregate_with_median
 from basketlab.schemas import PAIR_KEYS, USER_FEATURES
 
@@ -25,7 +25,7 @@ def user_product_history(
     """
     named = lines.where(F.col("product_id").isNotNull())
     return (
-        lines_with_users(named, orders, order_counts=order_counts)
+        lines_by_user(named, orders, order_counts)
         .groupBy(*PAIR_KEYS)
         .agg(
             sum_or_zero("reordered").alias(REORDER_COUNT),

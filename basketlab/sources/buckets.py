@@ -68,5 +68,13 @@ class WantedKeys:
         return table.join(self._rows, self._rows.columns, "left_semi").select(table.columns)
 
 
+class WantedBuckets(WantedKeys):
+    """Limits a read to the buckets of the keys, for a caller that matches the rows by itself."""
+
+    def select_from(self, table: DataFrame) -> DataFrame:
+        """All rows that were read."""
+        return table
+
+
 def _bucket(key: str, count: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(count))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from basketlab.operators.orders import GAP, gap_days
 from basketlab.operators.products import line_totals, named_departments, pooled_reorder_rate
-from basketlab.operators.purchases import lines_by_user, lines_with_products, lines_with_users
+from basketlab.operators.purchases import lines_by_user, lines_with_products
 from basketlab.plans.joins import join_lookup
 from basketlab.plans.medians import aggregate_with_median
 from basketlab.plans.ranking import top_rows_per_group
@@ -99,7 +99,7 @@ def favorite_aisles(
     # The window sees one row per aisle, however many lines the customer has.
     all_aisles = F.sum("line_count").over(Window.partitionBy("user_id"))
     per_aisle = (
-        lines_with_users(shelved, orders)
+        lines_by_user(shelved, orders)
         .groupBy("user_id", "aisle_id")
         .agg(F.count("*").alias("line_count"))
         .withColumn("share", F.col("line_count") / all_aisles)

@@ -15,13 +15,15 @@ from basketlab.operators.baskets import basket_lines
 from basketlab.operators.orders import TRAIN, users_with_order
 from basketlab.operators.purchases import lines_with_users
 from basketlab.plans.exact_draw import among_drawn
-from basketlab.plans.joins import join_summary
+from basketlab.plans.joins import fits_broadcast, join_summary
 from basketlab.plans.staging import materialize
 from basketlab.schemas import LABEL, PAIR_KEYS, require_columns
 from basketlab.sources.feature_store import with_current_names
 
 TRAINING_SPLIT, VALIDATION_SPLIT = "train", "validation"
 
+_LONGEST_LIST = 4096
+
 
 def next_purchases(train_lines: DataFrame, orders: DataFrame) -> DataFrame:
     """The distinct users and products of the train orders."""
@@ -35,8 +37,7 @@ def label_history(history: DataFrame, orders: DataFrame, train_lines: DataFrame)
     It is null for a user without a train order, whose next purchases are unknown.
     """
     labelled = users_with_order(orders, TRAIN).withColumn("miss", F.lit(0))
-    bought = next_purchases(train_lines, orders).withColumn("hit", F.lit(1))
-    with_hits = history.join(bought, PAIR_KEYS, "left")
+    with_hits = _with_hits(history, materialize(next_purchases(train_lines, orders)))
     return join_summary(with_hits, labelled, "user_id", "left").select(
         *history.columns, F.coalesce("hit", "miss").alias(LABEL)
     )
@@ -102,6 +103,21 @@ def feature_values(features: DataFrame, names: Sequence[str]) -> list[Column]:
     ]
 
 
+def _with_hits(history: DataFrame, bought: DataFrame) -> DataFrame:
+    """Add ``hit``: 1 for the pairs in the stored table ``bought``, null for the others.
+
+    Too many pairs for a broadcast come as one list per user, unless a list would be long. The
+    history then stays dealt by user, as the steps before and after this one need it.
+    """
+    per_user = bought.groupBy("user_id")
+    long_lists = per_user.count().where(F.col("count") > _LONGEST_LIST)
+    if fits_broadcast(bought) or not long_lists.isEmpty():
+        return history.join(bought.withColumn("hit", F.lit(1)), PAIR_KEYS, "left")
+    lists = per_user.agg(F.collect_list("product_id").alias("_next_products"))
+    hit = F.when(F.array_contains("_next_products", F.col("product_id")), 1)
+    return history.join(lists, "user_id", "left").select(*history.columns, hit.alias("hit"))
+
+
 def _labelled(history: DataFrame) -> DataFrame:
     require_columns(history, [*PAIR_KEYS, LABEL], "the history to train on")
     return history.where(F.col(LABEL).isNotNull())

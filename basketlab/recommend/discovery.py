@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlab.functions.draws import DEFAULT_SEED
 from basketlab.modeling.factors import best_matches, factorize
 from basketlab.operators.pairs import both_directions, shared_basket_counts
-from basketlab.operators.purchases import lines_with_products, lines_with_users
+from basketlab.operators.purchases import lines_by_user, lines_with_products, lines_with_users
 from basketlab.plans.ranking import top_rows_per_group
 from basketlab.plans.sizing import spread
 from basketlab.plans.staging import materialize
@@ -34,7 +34,7 @@ def cross_sell_suggestions(
     votes = materialize(closest.unionByName(itself, allowMissingColumns=True))
 
     # A customer owns at most the catalog, so their votes are summed in place and never shuffled.
-    owned = lines_with_users(listed, orders).select(PAIR_KEYS).distinct()
+    owned = lines_by_user(listed, orders).select(PAIR_KEYS).distinct()
     candidates = (
         spread(owned, "user_id")
         .sortWithinPartitions("user_id")

@@ -13,7 +13,7 @@ from basketlab.functions.draws import DEFAULT_SEED, uniform
 from basketlab.functions.numeric import dot_product, double_array
 from basketlab.plans.joins import join_lookup, join_summary
 from basketlab.plans.ranking import top_rows_per_group
-from basketlab.plans.sizing import spread
+from basketlab.plans.sizing import ROWS_PER_TASK, spread, task_count
 from basketlab.plans.staging import materialize
 
 RANK = 16
@@ -34,7 +34,20 @@ def factorize(
     The method is the randomized subspace iteration of Halko, Martinsson and Tropp, "Finding
     Structure with Randomness" (2011). It needs only joins and sums that combine before the
     shuffle, whereas ALS gathers all cells of a column, say a best seller's buyers, in one task.
+    The cells are dealt by row once and kept that way, so that the passes need not move them again.
     """
+    row_id = cells.columns[0]
+    tasks = task_count(cells.sparkSession, cells.count(), ROWS_PER_TASK)
+    by_row = cells.repartition(tasks, row_id).sortWithinPartitions(row_id).persist()
+    try:
+        return _iterate_subspace(by_row, rank, passes, seed)
+    finally:
+        by_row.unpersist()
+
+
+def _iterate_subspace(
+    cells: DataFrame, rank: int, passes: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
     row_id, column_id, strength = cells.columns
 
     def row_vectors(basis: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketlab.functions.draws import DEFAULT_SEED
 from basketlab.modeling.factors import best_matches, factorize
 from basketlab.operators.pairs import both_directions, shared_basket_counts
-from basketlab.operators.purchases import lines_by_user, lines_with_products, lines_with_users
+from basketlab.operators.purchases import lines_by_user, lines_with_products
 from basketlab.plans.ranking import top_rows_per_group
 from basketlab.plans.sizing import spread
 from basketlab.plans.staging import materialize
@@ -63,7 +63,7 @@ def taste_recommendations(
     product that nobody has bought scores 0 for everyone.
     """
     strengths = (
-        lines_with_users(lines_with_products(lines, products), orders)
+        lines_by_user(lines_with_products(lines, products), orders)
         .select(*PAIR_KEYS, F.lit(1.0).alias("strength"))
         .distinct()
     )

@@ -41,6 +41,20 @@ def test_a_matrix_of_low_rank_is_factorized_exactly(spark):
     assert sorted(np.linalg.norm(columns, axis=0)) == pytest.approx([0, 0, *singular_values[::-1]])
 
 
+def test_the_passes_of_a_factorization_do_not_fetch_the_cells_again(spark):
+    cells = spark.range(600).selectExpr("id div 6 AS row", "id % 17 AS column", "1D AS strength")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows, columns = factorize(cells.mapInArrow(count, cells.schema), rank=2, passes=2)
+    assert (rows.count(), columns.count()) == (100, 17)
+    assert 600 <= rows_read.value <= 2 * 600
+
+
 @pytest.mark.parametrize("block_size", [4, 1000])
 def test_best_matches_equal_a_full_sort(spark, block_size):
     rng = random.Random(6)

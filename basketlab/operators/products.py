@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketlab.functions.numeric import sum_or_zero
-from basketlab.operators.purchases import lines_with_products, lines_with_users
+from basketlab.operators.purchases import lines_by_user, lines_with_products
 from basketlab.plans.ranking import numbered_report, top_rows
 
 REPORT_LENGTH = 15
@@ -135,7 +135,7 @@ def top_reordered_products(
 def category_reorder_rollup(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Lines, exact buyers and reorder rate per product, aisle and department, and overall."""
     path = ["department_id", "aisle_id", "product_id"]
-    per_buyer = lines_with_users(lines, orders).groupBy("user_id", "product_id").agg(*line_totals())
+    per_buyer = lines_by_user(lines, orders).groupBy("user_id", "product_id").agg(*line_totals())
     level = F.get(F.lit(list(ROLLUP_LEVELS)), F.bit_count(F.grouping_id()))
     return (
         per_buyer.join(products.select(path), "product_id")

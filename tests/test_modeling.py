@@ -154,6 +154,28 @@ def test_more_rows_get_more_tasks_and_fewer_checkpoints(planted, tmp_path, monke
     assert layouts == [(300, 8, 5), (3000, 30, 25)]
 
 
+def test_plain_numbers_are_arranged_and_give_the_model_of_vectors(planted, tmp_path, monkeypatch):
+    arrange, fit, seen = classifier.arranged_for_learning, classifier.GBTClassifier.fit, {}
+
+    def recording_arrange(rows, *layout):
+        seen.update(rows=rows, layout=layout)
+        return arrange(rows, *layout)
+
+    def recording_fit(learner, rows):
+        seen.update(learner=learner, trees=fit(learner, rows))
+        return seen["trees"]
+
+    monkeypatch.setattr(classifier, "arranged_for_learning", recording_arrange)
+    monkeypatch.setattr(classifier.GBTClassifier, "fit", recording_fit)
+    ReorderModel.fit(planted, replace(HOLDOUT, trees=2, depth=3), str(tmp_path))
+    assert {kind for _, kind in seen["rows"].dtypes} == {"bigint", "double", "int"}
+    assembler = classifier.VectorAssembler(inputCols=FEATURES, outputCol="features")
+    with arrange(assembler.transform(seen["rows"]), *seen["layout"]) as vectors:
+        assert fit(seen["learner"], vectors).evaluateEachIteration(vectors) == pytest.approx(
+            seen["trees"].evaluateEachIteration(vectors), rel=1e-12
+        )
+
+
 def test_a_saved_copy_has_the_same_features_and_scores(spark, model, planted, tmp_path):
     model.save(str(tmp_path))
     copy = ReorderModel(spark, str(tmp_path))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from basketlab.operators.features import LAST_ORDER_NUMBER, REORDER_COUNT, user_product_history
 from basketlab.plans.joins import fits_broadcast, stack
+from basketlab.plans.sieve import sieve_of
 from basketlab.plans.sizing import spread
 from basketlab.plans.staging import materialize, scratch_scope
 from basketlab.schemas import PAIR_KEYS, USER_PRODUCT_HISTORY
@@ -58,14 +59,15 @@ class StoredHistory:
     def _added_to_stored(self, news: DataFrame) -> DataFrame:
         """The pairs of ``news`` with their totals so far.
 
-        A few pairs pick their stored rows where those lie. Many meet them in one shuffle by user.
+        A few pairs pick their stored rows where those lie. Many meet them in one shuffle by user,
+        from which a sieve holds back the stored rows that the batch cannot concern.
         """
         is_small = fits_broadcast(news.select(PAIR_KEYS))
         wanted = (WantedKeys if is_small else WantedBuckets)(news, PAIR_KEYS)
-        sides = [
-            news.withColumn("is_new", F.lit(True)),
-            self.read(wanted).drop("change").withColumn("is_new", F.lit(False)),
-        ]
+        stored = self.read(wanted).drop("change")
+        if not is_small:
+            stored = stored.where(sieve_of(news, [F.col(key).cast("long") for key in PAIR_KEYS]))
+        sides = [news.withColumn("is_new", F.lit(True)), stored.withColumn("is_new", F.lit(False))]
         return (
             stack(side if is_small else spread(side, "user_id") for side in sides)
             .groupBy(*PAIR_KEYS)

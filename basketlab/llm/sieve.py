@@ -2,35 +2,14 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The filter takes 32 MB at most. Up to 16 million ids it lets under 1% of the other ids pass, and
-# at this many nearly half.
-MAX_SIEVE_IDS = 1 << 27
-_MAX_WORDS = 1 << 22
-_IDS_PER_WORD = 4
+from basketlab.plans.sieve import MAX_SIEVE_KEYS, key_sieve
 
+MAX_SIEVE_IDS = MAX_SIEVE_KEYS
 
-def id_sieve(listed: DataFrame, count: int) -> Column:
-    """A condition on ``doc_id`` that holds for the ``count`` listed ids and for few others.
-
-    It is never null. An id sets three bits of one 64-bit word, so a test reads memory once.
-    """
-    words = np.zeros(min(count // _IDS_PER_WORD + 1, _MAX_WORDS), dtype=np.int64)
-    digest = F.xxhash64(F.col("doc_id").try_cast("long"))
-    place = (F.shiftrightunsigned(digest, 18) % len(words)).cast("int")
-    bits = _bit(digest, 0).bitwiseOR(_bit(digest, 6)).bitwiseOR(_bit(digest, 12))
-
-    filled = listed.groupBy(place.alias("place")).agg(F.bit_or(bits).alias("bits")).toArrow()
-    words[filled["place"].to_numpy()] = filled["bits"].to_numpy()
-    # Unlike a literal, a subquery's value is not printed into every description of the plan.
-    shared = listed.sparkSession.createDataFrame(pa.table({"words": [words]})).scalar()
-    return F.get(shared, place).bitwiseAND(bits) == bits
 
-
-def _bit(digest: Column, shift: int) -> Column:
-    number = F.shiftright(digest, shift).bitwiseAND(63).cast("int")
-    return F.call_function("shiftleft", F.lit(1).cast("long"), number)
+def id_sieve(listed: DataFrame, count: int) -> Column:
+    """A condition on ``doc_id`` that holds for the ``count`` listed ids and for few others."""
+    return key_sieve(listed, [F.col("doc_id").try_cast("long")], count)

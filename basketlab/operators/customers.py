@@ -81,7 +81,8 @@ def customer_profile(
     if per_order is None:
         per_order = lines.groupBy("order_id").agg(*line_totals())
     owned = materialize(per_order.join(orders.select("order_id", "user_id"), "order_id"))
-    purchases = join_lookup(lines, owned.select("order_id", "user_id"), "order_id", "inner", owned)
+    owners = owned.select("order_id", "user_id")
+    purchases = join_lookup(lines, owners, "order_id", "inner", owned, gather_by="user_id")
     habits = order_habits(orders)
     return (
         habits.join(_variety(purchases, products, departments), "user_id", "left")

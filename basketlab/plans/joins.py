@@ -39,7 +39,8 @@ def join_lookup(
     column at once, unless one of its values would fill a task.
 
     Sampling scans the keys once more, which a caller can spare by passing ``key_counts``: the keys
-    with their exact or estimated ``line_count``. They affect only the plan, never the result.
+    with their exact or estimated ``line_count``, and with ``gather_by`` if that is at hand. They
+    affect only the plan, never the result.
     """
     if fits_broadcast(lookup):
         return rows.join(lookup, on, how)
@@ -65,7 +66,9 @@ def join_lookup(
         in_place = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), on, how)
         return shuffled(rows.where(~is_hot)).unionByName(in_place)
     if gather_by and is_large:
-        owned = key_counts.select(*keys, "line_count").join(lookup.select(*keys, gather_by), keys)
+        owned = key_counts
+        if gather_by not in owned.columns:
+            owned = owned.select(*keys, "line_count").join(lookup.select(*keys, gather_by), keys)
         _, hot_groups = _size_and_hot_values(owned, [gather_by])
         if not hot_groups:
             return shuffled(rows).repartition(tasks, gather_by)

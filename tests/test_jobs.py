@@ -12,6 +12,7 @@ from basketlab.modeling import metrics
 from basketlab.modeling.classifier import FULL, HOLDOUT, ReorderModel
 from basketlab.operators import baskets, products, sampling
 from basketlab.operators.features import REORDER_COUNT, user_features, user_product_history
+from basketlab.plans.sizing import cache_capacity
 from basketlab.plans.staging import materialize
 from basketlab.queries import modeling
 from basketlab.queries.deliveries import UPSERT_DELIVERED_ORDERS_SQL
@@ -196,6 +197,24 @@ def test_the_first_recipe_wins_if_nothing_can_be_measured(spark, tiny_folder, tm
     ]
 
 
+def test_fits_too_large_to_be_cached_together_take_turns(spark, odd_folder, tmp_path, monkeypatch):
+    recipes = [replace(recipe, trees=1, depth=2, partitions=2) for recipe in (FULL, HOLDOUT)]
+    pairs = materialize(modeling.training_set_full(spark, odd_folder))
+    size, fit, events = pairs.where("user_id % 5 != 0").count(), ReorderModel.fit, []
+
+    def recording_fit(rows, recipe, path):
+        events.append((recipe.name, rows.count()))
+        model = fit(rows, recipe, path)
+        events.append((recipe.name, "done"))
+        return model
+
+    assert 2**30 < cache_capacity(spark) < 3 * 2**30
+    monkeypatch.setattr(training, "_CACHED_BYTES_PER_PAIR", 0.6 * cache_capacity(spark) / size)
+    monkeypatch.setattr(ReorderModel, "fit", recording_fit)
+    assert training.compare_recipes(pairs, str(tmp_path), recipes).count() == 2
+    assert events == [("full", size), ("full", "done"), ("holdout", size), ("holdout", "done")]
+
+
 def test_predictions_cover_the_known_products_of_test_users(odd, odd_folder, odd_scoring, tmp_path):
     found = training.predict_withheld_orders(odd.orders, *odd_scoring, str(tmp_path))
     expected = """
